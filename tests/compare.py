@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("trips", "pickup_events", "trip_messages", "demand_history", "prediction_log")
+from tests.samples import TABLES
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -33,6 +33,19 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     ]
 
 
+def records_of(frame: DataFrame) -> list[dict]:
+    """:func:`rows_of` by column name."""
+    return [dict(zip(frame.columns, row, strict=True)) for row in rows_of(frame)]
+
+
+def keyed(frame: DataFrame, key: str) -> dict[object, dict]:
+    """:func:`records_of` by the value of a column that must be unique."""
+    records = records_of(frame)
+    by_key = {record[key]: record for record in records}
+    assert len(by_key) == len(records), f"{key} repeats"
+    return by_key
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in the last digits of a double cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

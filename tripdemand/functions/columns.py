@@ -18,9 +18,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def record(**fields: Column) -> Column:
+    """A struct with these fields."""
+    return F.struct(*named(fields))
+
+
 def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
     """A projection that turns each input row into one output row per mapping."""
-    return F.inline(F.array(*(F.struct(*named(row)) for row in rows)))
+    return F.inline(F.array(*(record(**row) for row in rows)))
 
 
 def computed_once(**columns: Column) -> Column:

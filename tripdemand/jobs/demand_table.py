@@ -85,10 +85,11 @@ class DemandTable:
             files.make_folder(self.spark, f"{folder}/_recorded")
 
     def _loads(self) -> DataFrame:
-        return read_parquet(self.spark, f"{self.path}/loads", "loads", schema(CELL_COUNTS, load=STRING, month=DateType()))
+        columns = schema(CELL_COUNTS, load=STRING, month=DateType())
+        return read_parquet(self.spark, f"{self.path}/loads", "loads", columns)
 
     def _months_touched_by(self, load: str) -> tuple[list[date], list[date]]:
-        """The months in which a load can change a count or a lag, and those together with the months their lags reach."""
+        """The months in which a load can change a count or a lag, and those with the months that their lags reach."""
         steps = (0, *self.grid.lag_steps)
         reached = F.explode(F.array_distinct(F.array(*(self._month(step) for step in steps)))).alias("window_start")
         months = self._loads().where(F.col("load") == load).select(reached).distinct()

@@ -65,7 +65,9 @@ REPORT_GROUPS = (
     ReportGroup("payments", {"tip_pct_by_hour": patterns.tip_percentage_by_hour}),
     ReportGroup("maps", {"pickup_density": spatial.density_grid}, spatial.points_in),
     ReportGroup(
-        "maps", {"dropoff_density": spatial.density_grid}, partial(spatial.points_in, position=cleaning.DROPOFF_POSITION)
+        "maps",
+        {"dropoff_density": spatial.density_grid},
+        partial(spatial.points_in, position=cleaning.DROPOFF_POSITION),
     ),
     ReportGroup("maps", {"map_points": sampling.sample_map_points}, with_row_id),
     ReportGroup("maps", {"trip_endpoints": sampling.sample_endpoints}, with_row_id),

@@ -1,4 +1,4 @@
-"""Tuning, training and batch scoring over the stored feature table."""
+"""Tuning, training, diagnosis and batch scoring over the stored feature table."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdemand.models import store, tuning
+from tripdemand.models import diagnostics, store, tuning
 from tripdemand.models.dataset import TEST, Splits, model_frame
 from tripdemand.models.families import TrainingSet, family_named
 from tripdemand.models.scoring import score
@@ -74,6 +74,16 @@ def train_family(
     )
 
 
+def diagnose_model(
+    spark: SparkSession, features_path: str, model_path: str, bounds: SplitBounds = SPLIT_BOUNDS
+) -> tuple[DataFrame, DataFrame]:
+    """On the validation period: a saved model's features by importance, and its error by quartile of demand."""
+    models = {"saved": store.load_model(spark, model_path)}
+    validation = Splits.of(read_features(spark, features_path), bounds).validation
+    importance = diagnostics.permutation_importance(models, validation).orderBy("importance_rank")
+    return importance.drop("family"), diagnostics.error_by_quantile(models, validation).drop("family").orderBy("bucket")
+
+
 def score_features(
     spark: SparkSession, features_path: str, model_path: str, since: datetime = SPLIT_BOUNDS.test_from
 ) -> DataFrame:

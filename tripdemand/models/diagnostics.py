@@ -22,7 +22,9 @@ _WORSE = {"rmse": 1.0, "mae": 1.0, "r2": -1.0}
 _UNSHUFFLED = -1
 
 
-def _from_random_row(value: Column, row_count: int, key: Sequence[str], seed: int, within: Sequence[str] = ()) -> Column:
+def _from_random_row(
+    value: Column, row_count: int, key: Sequence[str], seed: int, within: Sequence[str] = ()
+) -> Column:
     """``value``, which must not be null, taken from a random other row, so that every row gives exactly once.
 
     Rows are hashed into small rings and each takes from its neighbour. That is one even shuffle and no

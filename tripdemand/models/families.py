@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import math
+import threading
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -29,9 +31,9 @@ log = logging.getLogger(__name__)
 
 Params = Mapping[str, Any]
 
-# A fit is hundreds of short Spark jobs. With fewer rows than this a task costs more to start than
-# to run, and with more than the upper bound its share of the cached input crowds an executor.
-_MIN_ROWS_PER_TASK = 5_000
+# Growing trees takes hundreds of short Spark jobs. With fewer rows than this a task costs more to
+# start than to run, and with more than the upper bound its share of the cached input crowds an executor.
+_MIN_ROWS_PER_TASK = 8_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -83,34 +85,43 @@ def build_estimator(family: str, params: Params | None = None) -> Estimator:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Model frame rows laid out for fitting; any number of models can share one."""
+    """The model frame rows to learn from. Any number of fits can share one, also at the same time."""
 
-    rows: DataFrame
+    frame: DataFrame
     size: int
     varying_features: tuple[str, ...]
+    _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @classmethod
     def of(cls, frame: DataFrame) -> TrainingSet:
-        """Spread the rows evenly over as many tasks as they can keep busy, and store them in a fixed order.
-
-        Trees draw their samples by row order, so the order makes a seeded fit repeatable, also when
-        a lost executor's share has to be read again.
-        """
+        """Count the rows and find the features that are not constant, in one pass."""
         varies = (F.coalesce(F.min(name) < F.max(name), F.lit(False)).alias(name) for name in FEATURES)
         facts = frame.agg(F.count("*").alias("size"), *varies).first()
-        cores = frame.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, facts.size // _MIN_ROWS_PER_TASK), math.ceil(facts.size / _MAX_ROWS_PER_TASK))
-        rows = frame.repartition(tasks, *ZONE_WINDOW).sortWithinPartitions(*ZONE_WINDOW).select(*FEATURES, LABEL)
-        return cls(materialize(rows), facts.size, tuple(name for name in FEATURES if facts[name]))
+        return cls(frame, facts.size, tuple(name for name in FEATURES if facts[name]))
 
     def fit(self, family: str, params: Params | None = None) -> PipelineModel:
         """A pipeline that turns the feature columns into ``prediction``."""
         estimator = build_estimator(family, params)
         if not self.size:
             raise EmptySplitError(f"There are no rows to fit {family} on")
-        # A constant feature repeats the intercept, which would push MLlib off its exact solver.
-        features = self.varying_features if FAMILIES[family].is_linear else FEATURES
-        return Pipeline(stages=[assembler(features or FEATURES), estimator]).fit(self.rows)
+        if FAMILIES[family].is_linear:
+            # A constant feature repeats the intercept, which would push MLlib off its exact solver.
+            return Pipeline(stages=[assembler(self.varying_features or FEATURES), estimator]).fit(self.frame)
+        with self._lock:
+            vectors = self._stored_vectors
+        return PipelineModel([assembler(), estimator.fit(vectors)])
+
+    @cached_property
+    def _stored_vectors(self) -> DataFrame:
+        """The input of the tree families: spread evenly over as many tasks as it keeps busy, in a fixed order.
+
+        Trees draw their samples by row order, so the order makes a seeded fit repeatable, also when a
+        lost executor's share is read again. Storing it also keeps the query plan out of every later task.
+        """
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        tasks = max(1, min(cores, self.size // _MIN_ROWS_PER_TASK), math.ceil(self.size / _MAX_ROWS_PER_TASK))
+        rows = self.frame.repartition(tasks, *ZONE_WINDOW).sortWithinPartitions(*ZONE_WINDOW)
+        return materialize(assembler().transform(rows).select("features", LABEL))
 
     def fit_or_abstain(self, family: str, params: Params | None = None) -> PipelineModel:
         """As :meth:`fit`, but without rows the model predicts nothing, so that reports come out empty."""

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripdemand.functions import measures
-from tripdemand.functions.columns import computed_once
+from tripdemand.functions import measures, sketches
+from tripdemand.functions.columns import computed_once, named, record
 from tripdemand.functions.numbers import bin_index, is_finite
 from tripdemand.operators.cleaning import DROPOFF_TIME, PICKUP_TIME, typed_columns
-from tripdemand.operators.profiling import QUANTILE_ACCURACY
+from tripdemand.operators.literals import literal_table
 from tripdemand.operators.quantiles import Distribution
+from tripdemand.schemas import STRING, schema
 
 # Durations and speeds above these are meter faults; distances and fares are cut at a quantile instead.
 MAX_MINUTES = 180.0
@@ -85,7 +86,7 @@ def speed_histogram(trips: DataFrame, bins: int = 50, max_mph: float = MAX_MPH)
     return _histogram(values.where(_is_up_to(F.col("value"), max_mph)), bins, F.lit(max_mph), {})
 
 
-def measure_quantiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def measure_quantiles(trips: DataFrame) -> DataFrame:
     """Approximate median and 99th percentile of distance, fare, duration and speed, from one pass."""
     miles, fare = F.col("trip_distance"), F.col("fare_amt")
     minutes, mph = measures.duration_minutes(_seconds()), measures.speed_mph(miles, _seconds())
@@ -96,17 +97,21 @@ def measure_quantiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Da
         "speed": F.when(_is_up_to(mph, MAX_MPH), mph),
     }
     summaries = (
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, [0.5, 0.99], accuracy).alias("marks"),
-        )
-        for name, value in plausible.items()
+        record(measure=F.lit(name), size=F.count(name), sketch=sketches.quantile_sketch(name)) for name in plausible
     )
-    return (
+    merged = (
         typed_columns(trips, PICKUP_TIME, DROPOFF_TIME, "trip_distance", "fare_amt")
-        .agg(F.array(*summaries).alias("measures"))
-        .select(F.inline("measures"))
+        .select(sketches.task_group(), *named(plausible))
+        .groupBy("task_group")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+        .groupBy("measure")
+        .agg(F.sum("size").alias("value_count"), sketches.merged_quantiles("sketch", [0.5, 0.99]).alias("marks"))
+    )
+    return (
+        literal_table(trips.sparkSession, [(name,) for name in plausible], schema(measure=STRING))
+        .join(merged, "measure", "left")
+        .fillna(0, ["value_count"])
         .select("measure", "value_count", F.col("marks")[0].alias("median"), F.col("marks")[1].alias("p99"))
     )
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     AtomicType,
@@ -14,17 +16,23 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tripdemand.functions.columns import as_rows, named, quoted
+from tripdemand.functions import sketches
+from tripdemand.functions.columns import as_rows, named, quoted, record
 from tripdemand.functions.numbers import finite_or_null, is_finite, rounded_ratio
 from tripdemand.operators.literals import literal_table
 from tripdemand.operators.quantiles import QUARTILES, Distribution
-from tripdemand.schemas import STRING, schema
-
-# The rank of an approximate quantile is off by at most 1/accuracy of the values.
-QUANTILE_ACCURACY = 2_000
+from tripdemand.schemas import INT, STRING, schema
 
 _ORDERED_AS_TEXT = (StringType, DateType, TimestampType, TimestampNTZType)
 
+_SUMMARY_TYPE = """struct<
+    position: int,
+    non_null_count: bigint,
+    distinct_sketch: binary,
+    numbers: struct<size: bigint, low: double, high: double, mean: double, variance: double, sketch: binary>,
+    text: struct<low: string, high: string>
+>"""
+
 
 def _null_percentage() -> Column:
     return rounded_ratio(F.col("null_count") * 100.0, F.col("total_rows"), 2).alias("null_percentage")
@@ -65,18 +73,16 @@ def duplicate_count(rows: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(rows: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: type, nulls and approximate distinct count, plus statistics that suit the type.
 
     Numbers get their range, approximate quartiles, mean and sample deviation, over finite values.
     Text, dates and times get their smallest and largest value as text.
     """
-    summaries = rows.agg(
-        F.count("*").alias("total_rows"),
-        F.array(*(_summary(field, accuracy) for field in rows.schema)).alias("columns"),
-    )
     return (
-        summaries.select("total_rows", F.inline("columns"))
+        _column_list(rows.sparkSession, rows.schema.fields)
+        .join(_merged_summaries(_partial_summaries(rows)), "position", "left")
+        .fillna(0, ["total_rows", "non_null_count", "distinct_count_approx"])
         .withColumn("null_count", F.col("total_rows") - F.col("non_null_count"))
         .select(
             "column_name",
@@ -86,70 +92,95 @@ def column_profile(rows: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFr
             "null_count",
             _null_percentage(),
             "distinct_count_approx",
-            "numbers.min_value",
-            *(F.col("numbers.quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)),
-            "numbers.max_value",
-            "numbers.mean",
-            "numbers.stddev",
-            "text.*",
+            "min_value",
+            *(F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)),
+            "max_value",
+            "mean",
+            "stddev",
+            "min_text",
+            "max_text",
         )
     )
 
 
-def _summary(field: StructField, accuracy: int) -> Column:
-    """All aggregates of one column, in a struct whose type is the same for every column."""
-    value = quoted(field.name)
-    hashable = value if isinstance(field.dataType, AtomicType) else value.cast("string")
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(hashable)))
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.lit(field.dataType.simpleString()).alias("data_type"),
-        F.count(value).alias("non_null_count"),
-        F.hll_sketch_estimate(sketch).alias("distinct_count_approx"),
-        _number_summary(field, accuracy).alias("numbers"),
-        _text_summary(field).alias("text"),
-    )
+def _column_list(spark: SparkSession, fields: Sequence[StructField]) -> DataFrame:
+    """One row per field, so that a report also lists the columns that have no values."""
+    described = [(position, field.name, field.dataType.simpleString()) for position, field in enumerate(fields)]
+    return literal_table(spark, described, schema(position=INT, column_name=STRING, data_type=STRING))
 
 
-def _number_summary(field: StructField, accuracy: int) -> Column:
-    if not isinstance(field.dataType, NumericType):
-        return F.lit(None).cast(
-            "struct<min_value: double, quartiles: array<double>, max_value: double, mean: double, stddev: double>"
+def _partial_summaries(rows: DataFrame) -> DataFrame:
+    """One row of mergeable statistics per group of tasks and column ``position``.
+
+    Sketches evaluate their arguments without generated code, so these are projected beforehand.
+    """
+    inputs, summaries = {}, []
+    for position, field in enumerate(rows.schema):
+        value, hashed, measured = quoted(field.name), f"hash_{position}", f"value_{position}"
+        is_number = isinstance(field.dataType, NumericType)
+        inputs[hashed] = sketches.fingerprint(value if isinstance(field.dataType, AtomicType) else value.cast("string"))
+        inputs[measured] = finite_or_null(value.cast("double")) if is_number else value
+        summary = record(
+            position=F.lit(position),
+            non_null_count=F.count(hashed),
+            distinct_sketch=F.hll_sketch_agg(hashed),
+            numbers=_number_summary(measured) if is_number else F.lit(None),
+            text=_text_summary(measured) if isinstance(field.dataType, _ORDERED_AS_TEXT) else F.lit(None),
         )
-    value = finite_or_null(quoted(field.name).cast("double"))
-    return F.struct(
-        F.min(value).alias("min_value"),
-        F.percentile_approx(value, list(QUARTILES.values()), accuracy).alias("quartiles"),
-        F.max(value).alias("max_value"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("stddev"),
+        summaries.append(summary.cast(_SUMMARY_TYPE))
+    return (
+        rows.select(sketches.task_group(), *named(inputs))
+        .groupBy("task_group")
+        .agg(F.count("*").alias("total_rows"), F.array(*summaries).alias("summaries"))
+        .select("total_rows", F.inline("summaries"))
     )
 
 
-def _text_summary(field: StructField) -> Column:
-    if not isinstance(field.dataType, _ORDERED_AS_TEXT):
-        return F.lit(None).cast("struct<min_text: string, max_text: string>")
-    value = quoted(field.name)
-    return F.struct(F.min(value).cast("string").alias("min_text"), F.max(value).cast("string").alias("max_text"))
+def _number_summary(name: str) -> Column:
+    aggregates = (F.count, F.min, F.max, F.avg, F.var_pop, sketches.quantile_sketch)
+    return F.struct(*(aggregate(name) for aggregate in aggregates))
+
+
+def _text_summary(name: str) -> Column:
+    return F.struct(F.min(name), F.max(name))
+
+
+def _merged_summaries(partial: DataFrame) -> DataFrame:
+    """One row per column. Its spread is that within the groups of tasks plus that between their means."""
+    size, mean, column = F.col("numbers.size"), F.col("numbers.mean"), Window.partitionBy("position")
+    squares = size * (F.col("numbers.variance") + (mean - F.col("overall_mean")) ** 2)
+    return (
+        partial.withColumn("overall_mean", F.try_divide(F.sum(size * mean).over(column), F.sum(size).over(column)))
+        .groupBy("position")
+        .agg(
+            F.sum("total_rows").alias("total_rows"),
+            F.sum("non_null_count").alias("non_null_count"),
+            sketches.merged_distinct_count("distinct_sketch").alias("distinct_count_approx"),
+            F.min("numbers.low").alias("min_value"),
+            sketches.merged_quantiles("numbers.sketch", QUARTILES.values()).alias("quartiles"),
+            F.max("numbers.high").alias("max_value"),
+            F.first("overall_mean").alias("mean"),
+            F.sqrt(F.try_divide(F.sum(squares), F.sum(size) - 1)).alias("stddev"),
+            F.min("text.low").alias("min_text"),
+            F.max("text.high").alias("max_text"),
+        )
+    )
 
 
 def exact_quartiles(rows: DataFrame) -> DataFrame:
     """Per numeric column: the exact number of finite values, of different ones, and their exact quartiles."""
-    numbers = {
-        field.name: quoted(field.name).cast("double")
-        for field in rows.schema
-        if isinstance(field.dataType, NumericType)
-    }
-    if not numbers:
+    fields = [field for field in rows.schema if isinstance(field.dataType, NumericType)]
+    if not fields:
         raise ValueError("The table has no numeric column")
-    values = rows.select(*named(numbers)).unpivot([], None, "column_name", "value").where(is_finite(F.col("value")))
-    distribution = Distribution.of(values, "value", ["column_name"])
-    sizes = distribution.counts.groupBy("column_name").agg(
+    numbers = F.array(*(quoted(field.name).cast("double") for field in fields))
+    values = rows.select(F.posexplode(numbers).alias("position", "value")).where(is_finite(F.col("value")))
+    distribution = Distribution.of(values, "value", ["position"])
+    sizes = distribution.counts.groupBy("position").agg(
         F.sum("frequency").alias("value_count"), F.count("*").alias("distinct_count")
     )
-    columns = literal_table(rows.sparkSession, [(name,) for name in numbers], schema(column_name=STRING))
     return (
-        columns.join(sizes, "column_name", "left")
-        .join(distribution.quantiles(QUARTILES), "column_name", "left")
+        _column_list(rows.sparkSession, fields)
+        .join(sizes.join(distribution.quantiles(QUARTILES), "position"), "position", "left")
         .fillna(0, ["value_count", "distinct_count"])
+        .drop("position", "data_type")
     )

@@ -23,7 +23,8 @@ def prepare_test_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, output)
 
 
-PREPARE_TEST_EVENTS_SQL = f"WITH {sql.CLEAN_EVENTS} SELECT pickup_datetime, start_lon, start_lat FROM pickups WHERE period"
+PREPARE_TEST_EVENTS_SQL = f"""
+WITH {sql.CLEAN_EVENTS} SELECT pickup_datetime, start_lon, start_lat FROM pickups WHERE period"""
 
 
 def earliest_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,8 @@ def merge_forwarded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_FORWARDED_TRIPS_SQL = f"""
 WITH {sql.CLEAN_EVENTS}, {sql.DEMAND},
 first_load AS (
-    SELECT {sql.DEMAND_KEYS}, count(*) AS trip_count FROM pickups WHERE store_and_forward IS DISTINCT FROM 1 GROUP BY ALL
+    SELECT {sql.DEMAND_KEYS}, count(*) AS trip_count
+    FROM pickups WHERE store_and_forward IS DISTINCT FROM 1 GROUP BY ALL
 ),
 altered AS (SELECT * FROM lagged EXCEPT ({sql.lagged("first_load")}))
 SELECT window_start, cell_x, cell_y, if(first_load.trip_count IS NULL, 'insert', 'update') AS change,

@@ -41,7 +41,8 @@ def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRIPS_BY_MONTH_SQL = f"""
-WITH {sql.TIMED_TRIPS} SELECT strftime(pickup, '%Y-%m') AS pickup_month, count(*) AS trip_count FROM timed GROUP BY ALL"""
+WITH {sql.TIMED_TRIPS}
+SELECT strftime(pickup, '%Y-%m') AS pickup_month, count(*) AS trip_count FROM timed GROUP BY ALL"""
 
 
 def trips_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

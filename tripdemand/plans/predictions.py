@@ -79,7 +79,8 @@ def daily_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_PREDICTION_METRICS_SQL = f"""
 WITH {_LATEST}
-SELECT window_start::DATE AS window_date, count(*) AS row_count, {sql.RMSE}, {sql.MAE}, {sql.R2} FROM latest GROUP BY ALL"""
+SELECT window_start::DATE AS window_date, count(*) AS row_count, {sql.RMSE}, {sql.MAE}, {sql.R2}
+FROM latest GROUP BY ALL"""
 
 
 def prediction_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,10 @@ def trip_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRIP_DUPLICATE_COUNT_SQL = """
-SELECT *, total_rows - distinct_rows AS duplicate_count
-FROM (SELECT (SELECT count(*) FROM trips) AS total_rows, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM trips))"""
+WITH counted AS (
+    SELECT (SELECT count(*) FROM trips) AS total_rows, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM trips)
+)
+SELECT *, total_rows - distinct_rows AS duplicate_count FROM counted"""
 
 
 def trip_duplicate_count_sampled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdemand.jobs.training import train_family
+from tripdemand.models.store import load_model
 from tripdemand.operators.demand import has_lags, window_end
 from tripdemand.plans import inputs, sql
 from tripdemand.schemas import CELL, CELL_WINDOW, ZONE, ZONE_WINDOW
-from tripdemand.settings import TRIGGER_INTERVAL, WARMUP, utc
-from tripdemand.sources.topics import LATEST, FolderTopic
+from tripdemand.settings import PREDICT_FROM, TRIGGER_INTERVAL, WARMUP, utc
+from tripdemand.sources.topics import EARLIEST, LATEST, FolderTopic
 from tripdemand.streaming import counts, features, lateness, replay, scoring
 from tripdemand.streaming.consumer import Consumer, stop_after_batches
 from tripdemand.workspace import new_work_folder
@@ -26,7 +28,8 @@ _LOGGED_COLUMNS = ("window_start", "window_end", *ZONE, "trip_count", "predictio
 
 
 def _number_sql(field: str) -> str:
-    return f"CASE WHEN json_type(body, '$.{field}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (body->>'$.{field}')::DOUBLE END"
+    is_number = f"json_type(body, '$.{field}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_number} THEN (body->>'$.{field}')::DOUBLE END"
 
 
 _PARSED = f"""parsed AS (
@@ -42,22 +45,23 @@ _PARSED = f"""parsed AS (
 
 _BACKLOG = f"{_PARSED}, pickups AS (SELECT * FROM parsed WHERE valid), {sql.DEMAND}"
 
-_JUDGED = f"""{_PARSED},
+_TIMED = f"""{_PARSED},
 deliveries AS (
     SELECT delivery_date, max(max(pickup_datetime) FILTER (valid)) OVER (
         ORDER BY delivery_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ) - INTERVAL 2 HOUR AS watermark
     FROM parsed GROUP BY delivery_date
 ),
-judged AS (
-    SELECT *, coalesce(time_bucket(INTERVAL 15 MINUTE, pickup_datetime) + INTERVAL 15 MINUTE <= watermark, false) AS late
+timed AS (
+    SELECT *,
+        coalesce(time_bucket(INTERVAL 15 MINUTE, pickup_datetime) + INTERVAL 15 MINUTE <= watermark, false) AS late
     FROM parsed JOIN deliveries USING (delivery_date)
 )"""
 
-_UPDATES = f"""{_JUDGED}, updates AS (
+_UPDATES = f"""{_TIMED}, updates AS (
     SELECT * EXCLUDE (added),
         (sum(added) OVER (PARTITION BY window_start, cell_x, cell_y ORDER BY delivery_date))::BIGINT AS trip_count
-    FROM (SELECT delivery_date, {sql.DEMAND_KEYS}, count(*) AS added FROM judged WHERE valid AND NOT late GROUP BY ALL)
+    FROM (SELECT delivery_date, {sql.DEMAND_KEYS}, count(*) AS added FROM timed WHERE valid AND NOT late GROUP BY ALL)
 )"""
 
 _REVISIONS = f"""{_UPDATES}, revisions AS (
@@ -93,7 +97,7 @@ def _day_by_day(spark: SparkSession, data_dir: str, start: replay.Start) -> tupl
 
 
 def _scored_day_by_day(spark: SparkSession, data_dir: str) -> tuple[Consumer, Column]:
-    start = partial(scoring.start_scoring, model=inputs.saved_lag_blend(spark), follow_lags=False)
+    start = partial(scoring.start_scoring, model=inputs.saved_lag_blend(spark), emit=features.Emit.ON_COUNT_CHANGE)
     return _day_by_day(spark, data_dir, start)
 
 
@@ -101,17 +105,13 @@ def _whole_count() -> Column:
     return F.col("trip_count").cast("long").alias("trip_count")
 
 
-def _cell_scores(spark: SparkSession, consumer: Consumer) -> DataFrame:
-    current = scoring.read_current_scores(spark, consumer.output)
-    return current.select(*CELL_WINDOW, _whole_count(), *consumer.grid.lag_columns, "prediction")
-
-
 def stream_decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the message stream into typed pickup events, skipping what is malformed."""
     return counts.read_decoded_events(spark, _all_at_once(spark, data_dir, counts.start_decoding).output)
 
 
-STREAM_DECODE_EVENTS_SQL = f"WITH {_PARSED} SELECT msg_offset, pickup_datetime, start_lon, start_lat FROM parsed WHERE valid"
+STREAM_DECODE_EVENTS_SQL = f"""
+WITH {_PARSED} SELECT msg_offset, pickup_datetime, start_lon, start_lat FROM parsed WHERE valid"""
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,8 @@ def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("window_start", window_end(), *CELL, "trip_count")
 
 
-STREAM_ZONE_DEMAND_SQL = f"WITH {_BACKLOG} SELECT window_start, {sql.WINDOW_END}, cell_x, cell_y, trip_count FROM demand"
+STREAM_ZONE_DEMAND_SQL = f"""
+WITH {_BACKLOG} SELECT window_start, {sql.WINDOW_END}, cell_x, cell_y, trip_count FROM demand"""
 
 
 def stream_demand_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,10 +153,10 @@ def stream_late_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_LATE_MESSAGE_COUNTS_SQL = f"""
-WITH {_JUDGED}
+WITH {_TIMED}
 SELECT delivery_date, watermark, count(*) AS message_count, count(*) FILTER (NOT valid) AS invalid_count,
     count(*) FILTER (valid AND late) AS late_count, count(*) FILTER (valid AND NOT late) AS accepted_count
-FROM judged GROUP BY ALL"""
+FROM timed GROUP BY ALL"""
 
 
 def _streamed_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,6 +228,16 @@ def stream_prediction_revisions(spark: SparkSession, data_dir: str) -> DataFrame
 STREAM_PREDICTION_REVISIONS_SQL = f"WITH {_REVISIONS} SELECT *, prediction - trip_count AS error FROM scored"
 
 
+def stream_final_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One prediction per zone and window, made when the window closes, for readers that cannot handle revisions."""
+    start = partial(scoring.start_scoring, model=inputs.saved_lag_blend(spark), emit=features.Emit.ON_CLOSE)
+    return scoring.read_revisions(spark, _all_at_once(spark, data_dir, start).output).select(*_LOGGED_COLUMNS)
+
+
+STREAM_FINAL_PREDICTIONS_SQL = f"""{STREAM_DEMAND_SCORING_SQL}
+    AND window_start + INTERVAL 135 MINUTE <= (SELECT max(pickup_datetime) FROM pickups)"""
+
+
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring stream's own report on each day's batch: windows scored, their MAE, and windows skipped."""
     consumer, delivery_date = _scored_day_by_day(spark, data_dir)
@@ -260,14 +271,25 @@ SELECT delivery_date,
 FROM scored QUALIFY position <= 10"""
 
 
+def _scored_in_two_runs(
+    spark: SparkSession, data_dir: str, second_run_at: datetime, starting_offsets: str, predict_from: datetime
+) -> DataFrame:
+    """Start scoring when the topic holds what arrived before ``second_run_at``, then again when it holds the rest."""
+    folder = new_work_folder(spark, "stream")
+    topic = replay.new_topic(spark, folder)
+    consumer = replay.backlog_consumer(topic, folder, starting_offsets)
+    messages, model = inputs.messages(spark, data_dir), load_model(spark, inputs.saved_lag_blend(spark))
+    is_earlier = F.col("arrived_at") < F.lit(second_run_at)
+    for arrived in (is_earlier, ~is_earlier):
+        topic.append(messages.where(arrived))
+        scoring.start_scoring(spark, consumer, model, predict_from).awaitTermination()
+    current = scoring.read_current_scores(spark, consumer.output)
+    return current.select(*CELL_WINDOW, _whole_count(), *consumer.grid.lag_columns, "prediction")
+
+
 def stream_scoring_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score up to a stop, resume from the checkpoint for the rest, and return the final predictions."""
-    start = partial(scoring.start_scoring, model=inputs.saved_lag_blend(spark))
-    after_restart = (F.col("arrived_at") >= F.lit(RESTART_AT)).cast("int")
-    done = replay.replay_deliveries(
-        inputs.messages(spark, data_dir), after_restart, new_work_folder(spark, "stream"), start
-    )
-    return _cell_scores(spark, done.consumer)
+    return _scored_in_two_runs(spark, data_dir, RESTART_AT, EARLIEST, PREDICT_FROM)
 
 
 STREAM_SCORING_RESTART_SQL = f"""
@@ -286,15 +308,7 @@ pickups AS (
 
 def stream_scoring_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join a running topic at its end, and predict once the stream itself has supplied both lags."""
-    folder = new_work_folder(spark, "stream")
-    topic = replay.new_topic(spark, folder)
-    consumer = replay.backlog_consumer(topic, folder, LATEST)
-    messages, model = inputs.messages(spark, data_dir), inputs.saved_lag_blend(spark)
-    before_joining = F.col("arrived_at") < F.lit(JOIN_AT)
-    for arrived in (before_joining, ~before_joining):
-        topic.append(messages.where(arrived))
-        scoring.start_scoring(spark, consumer, model, predict_from=JOIN_AT + WARMUP).awaitTermination()
-    return _cell_scores(spark, consumer)
+    return _scored_in_two_runs(spark, data_dir, JOIN_AT, LATEST, JOIN_AT + WARMUP)
 
 
 STREAM_SCORING_FROM_LATEST_SQL = f"""

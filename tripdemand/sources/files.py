@@ -35,6 +35,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on a disk or network mount, rather than in HDFS or an object store."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files and folders that match a glob."""
+    system, location = _locate(spark, pattern)
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(location) or ())
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     system.mkdirs(location)

@@ -66,12 +66,10 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return complete_events(read_parquet(spark, path, "pickup events"))
 
 
-def write_events(events: DataFrame, path: str, file_count: int | None = None) -> None:
-    """Overwrite the event folder with ``file_count`` even files, or without a shuffle if that is ``None``."""
+def write_events(events: DataFrame, path: str, file_count: int = 0) -> DataFrame:
+    """Overwrite the event folder with that many even files, or for 0 without a shuffle, and return it as stored."""
     stored = events.select(*schemas.EVENTS.names)
-    if file_count is not None:
-        stored = stored.repartition(file_count)
-    stored.write.mode("overwrite").parquet(path)
+    return overwrite(stored.repartition(file_count) if file_count else stored, path)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

@@ -20,8 +20,15 @@ from tripdemand.sources.topics import LATEST, Topic, check_starting_offsets
 
 EPOCH = "epoch_id"
 
+# Takes a batch's rows and its number. A batch that failed is handed over again under the same number.
+BatchHandler = Callable[[DataFrame, int], None]
+
 _POLL_SECONDS = 0.1
 
+# On a mounted disk Spark's default checkpoint writer starts several shell commands for each file that
+# it renames. This one uses the operating system's own rename, which is just as atomic there.
+_PLAIN_RENAME = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 def start_query(
     spark: SparkSession,
@@ -40,6 +47,8 @@ def start_query(
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
         "spark.sql.streaming.noDataMicroBatches.enabled": str(run_when_idle).lower(),
     }
+    if files.is_mounted(spark, checkpoint):
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAME
     schedule = {"availableNow": True} if trigger is None else {"processingTime": interval_text(trigger)}
     with temporary_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**schedule).start()
@@ -79,8 +88,8 @@ class Consumer:
         writer = stream.writeStream.format("parquet").option("path", files.make_folder(spark, self.output))
         return start_query(spark, writer, self.checkpoint, self.trigger, run_when_idle)
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Give ``handle`` the new or changed rows of each batch, with the batch's number."""
+    def for_each_batch(self, stream: DataFrame, handle: BatchHandler, closed_only: bool = False) -> StreamingQuery:
+        """Give ``handle`` the new or changed rows of each batch, or else the windows that the batch has closed."""
         spark = stream.sparkSession
         is_resuming = files.exists(spark, f"{self.checkpoint}/offsets/[0-9]*")
         if not is_resuming and files.exists(spark, self.epoch_folder("*")):
@@ -89,8 +98,8 @@ class Consumer:
                 "again and replace them, so resume from their checkpoint or choose another output folder."
             )
         files.make_folder(spark, self.output)
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-        return start_query(spark, writer, self.checkpoint, self.trigger)
+        writer = stream.writeStream.outputMode("append" if closed_only else "update").foreachBatch(handle)
+        return start_query(spark, writer, self.checkpoint, self.trigger, run_when_idle=closed_only)
 
     def epoch_folder(self, epoch: int | str) -> str:
         return f"{self.output}/{EPOCH}={epoch}"

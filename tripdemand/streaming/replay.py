@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,43 +28,37 @@ def new_topic(spark: SparkSession, folder: str) -> FolderTopic:
 
 
 def consume_backlog(spark: SparkSession, topic: FolderTopic, folder: str, start: Start) -> Consumer:
-    """Run a stream over everything in a topic. All messages come together, so none is late."""
+    """Run a stream over all waiting messages as one batch. Another call with the same folder resumes it."""
     consumer = backlog_consumer(topic, folder)
     start(spark, consumer).awaitTermination()
     return consumer
 
 
-@dataclass(frozen=True)
-class Replay:
-    """A finished replay: its consumer, and the key of the delivery that each batch took."""
+def replay_deliveries(messages: DataFrame, key: Column, folder: str, start: Start) -> tuple[Consumer, list[int]]:
+    """Feed archived messages to a running stream in ascending groups of ``key``, one batch per group.
 
-    consumer: Consumer
-    deliveries: tuple[int, ...]
-
-    def delivery(self) -> Column:
-        """The delivery that a stored row came from, by its ``epoch_id``."""
-        return F.get(F.lit(list(self.deliveries)).cast("array<bigint>"), F.col(EPOCH).cast("int"))
-
-
-def replay_deliveries(messages: DataFrame, key: Column, folder: str, start: Start) -> Replay:
-    """Feed archived messages to a stream in ascending groups of ``key``, one batch per group.
-
-    The stream is stopped while a group is put in place and then resumes from its checkpoint, so it
-    never sees half a group, even on a store where moving a folder is not atomic.
+    Returns the consumer and the keys in order. A group appears through one rename of its folder, so
+    ``folder`` needs atomic renames, as any stream's checkpoint does.
     """
     spark = messages.sparkSession
     topic = new_topic(spark, folder)
-    consumer = backlog_consumer(topic, folder)
-    deliveries = []
-    for delivered in topic.deliver(messages, key):
-        start(spark, consumer).awaitTermination()
-        deliveries.append(delivered)
-    if not deliveries:
-        start(spark, consumer).awaitTermination()
-    return Replay(consumer, tuple(deliveries))
+    consumer = replace(backlog_consumer(topic, folder), trigger=timedelta(0))
+    delivered = []
+    query = start(spark, consumer)
+    try:
+        for group in topic.deliver(messages, key):
+            query.processAllAvailable()
+            delivered.append(group)
+    finally:
+        query.stop()
+    return consumer, delivered
 
 
 def replay_days(messages: DataFrame, folder: str, start: Start) -> tuple[Consumer, Column]:
-    """Replay one date of arrival at a time. Returns the consumer and the ``delivery_date`` of its stored rows."""
-    replay = replay_deliveries(messages, F.unix_date(F.to_date("arrived_at")), folder, start)
-    return replay.consumer, F.date_from_unix_date(replay.delivery().cast("int")).alias("delivery_date")
+    """Replay one date of arrival at a time.
+
+    Returns the consumer and, for streams that run one batch per delivery, the ``delivery_date`` of an ``epoch_id``.
+    """
+    consumer, days = replay_deliveries(messages, F.unix_date(F.to_date("arrived_at")), folder, start)
+    day = F.get(F.lit(days).cast("array<int>"), F.col(EPOCH).cast("int"))
+    return consumer, F.date_from_unix_date(day).alias("delivery_date")
