@@ -148,8 +148,9 @@ def learnable_history() -> list[dict]:
     """A month of complete rows whose demand follows the first lag, and less so the second and the rush hours."""
     chance, rows = random.Random(1), []
     for hours in range(31 * 24):
+        start = at("00:00", 1) + timedelta(hours=hours)
         for lon in (-73.99, -73.98, -73.97):
-            row = history_row(at("00:00", 1) + 4 * hours * QUARTER, 0, chance.randint(1, 99), chance.randint(1, 99), lon)
+            row = history_row(start, 0, chance.randint(1, 99), chance.randint(1, 99), lon)
             expected = 0.8 * row["lag_1"] + 0.1 * row["lag_2"] + 5 * row["is_rush_hour"]
             rows.append(row | {"trip_count": max(1, round(chance.gauss(expected, 2)))})
     return rows

@@ -36,6 +36,9 @@ Params = Mapping[str, Any]
 _MIN_ROWS_PER_TASK = 8_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
+# From fewer rows than this a tree of a forest may draw none at all, and would then predict zero.
+_MIN_ROWS_TO_RESAMPLE = 25
+
 
 @dataclass(frozen=True)
 class Family:
@@ -107,6 +110,8 @@ class TrainingSet:
         if FAMILIES[family].is_linear:
             # A constant feature repeats the intercept, which would push MLlib off its exact solver.
             return Pipeline(stages=[assembler(self.varying_features or FEATURES), estimator]).fit(self.frame)
+        if isinstance(estimator, RandomForestRegressor) and self.size < _MIN_ROWS_TO_RESAMPLE:
+            estimator.setBootstrap(False)
         with self._lock:
             vectors = self._stored_vectors
         return PipelineModel([assembler(), estimator.fit(vectors)])

@@ -126,4 +126,4 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Keys and values as UTF-8 bytes."""
-    return messages.select(F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
+    return messages.select(F.col("msg_key").cast("binary"), F.col("msg_value").cast("binary")).toDF("key", "value")
