@@ -1,36 +1,41 @@
 """Every query whose result is stated in SQL, against DuckDB running that SQL over the same files."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
-from tripdemand.plans import backtests, demand, distributions, maps, patterns, predictions, quality, streams, training
-
-STATED = {
-    getattr(module, name.removesuffix("_SQL").lower()): statement
-    for module in (quality, patterns, distributions, maps, demand, training, predictions, streams, backtests)
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL")
-}
-
+from tripdemand.plans import demand, streams
+from tripdemand.plans.catalog import named_queries, statement_of
 
-def _name(query):
-    return query.__name__
+CASES = [
+    pytest.param(tables, query, marks=marks)
+    for tables, marks in (("awkward_tables", ()), ("empty_tables", ()), ("standard_tables", pytest.mark.slow))
+    for query in named_queries().values()
+    if statement_of(query) and (tables, query) != ("empty_tables", demand.publish_event_messages)
+]
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("query", STATED, ids=_name)
-def test_standard_tables(spark, standard_tables, query):
-    assert_matches_sql(query(spark, standard_tables), STATED[query], standard_tables)
+def compare(spark, query, folder):
+    assert_matches_sql(query(spark, folder), statement_of(query), folder)
 
 
-@pytest.mark.parametrize("query", STATED, ids=_name)
-def test_awkward_tables(spark, awkward_tables, query):
-    assert_matches_sql(query(spark, awkward_tables), STATED[query], awkward_tables)
+@pytest.fixture(scope="class")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side because each leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (tables, query): pool.submit(compare, spark, query, request.getfixturevalue(tables))
+        for tables, query in ((case["tables"], case["query"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", [query for query in STATED if query is not demand.publish_event_messages], ids=_name)
-def test_empty_tables(spark, empty_tables, query):
-    assert_matches_sql(query(spark, empty_tables), STATED[query], empty_tables)
+class TestEveryQuery:
+    @pytest.mark.parametrize(("tables", "query"), CASES)
+    def test_equals_its_sql(self, comparisons, tables, query):
+        comparisons[tables, query].result()
 
 
 def test_publishing_an_empty_table_is_an_error(spark, empty_tables):
@@ -38,7 +43,7 @@ def test_publishing_an_empty_table_is_an_error(spark, empty_tables):
         demand.publish_event_messages(spark, empty_tables)
 
 
-@pytest.mark.parametrize("query", [demand.build_demand_features, streams.stream_lag_features], ids=_name)
+@pytest.mark.parametrize("query", [demand.build_demand_features, streams.stream_lag_features])
 def test_results_do_not_depend_on_the_time_zone_that_the_session_had(spark, awkward_tables, query):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    assert_matches_sql(query(spark, awkward_tables), STATED[query], awkward_tables)
+    compare(spark, query, awkward_tables)

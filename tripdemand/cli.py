@@ -17,6 +17,7 @@ from tripdemand.models import tuning
 from tripdemand.models.families import FAMILIES
 from tripdemand.operators import predictions
 from tripdemand.operators.cleaning import clean_trips
+from tripdemand.plans.catalog import named_queries
 from tripdemand.session import create_session
 from tripdemand.settings import Period, SplitBounds, utc
 from tripdemand.sources import files, tables
@@ -152,7 +153,14 @@ def backtest(spark: SparkSession, args: Namespace) -> None:
     log.info("Finished: %s", forecast.run_forecast(spark, args.trips, args.output, args.family, _period(args)))
 
 
+def run_query(spark: SparkSession, args: Namespace) -> None:
+    """Store the result of one named query over a data folder, and show its first rows."""
+    tables.overwrite(named_queries()[args.name](spark, args.data), args.output).show()
+
+
 _OPTIONS = {
+    "name": dict(required=True, choices=list(named_queries()), metavar="NAME", help="one of %(choices)s"),
+    "data": dict(required=True, help="folder that holds the tables as <table>.parquet"),
     "trips": dict(required=True, help="Parquet files of raw trips: a file, a folder or a glob"),
     "events": dict(required=True, help="folder of pickup events"),
     "features": dict(required=True, help="folder of the training table"),
@@ -200,6 +208,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     evaluate: ("predictions", "latest-only"),
     export_frames: ("predictions", "output", "latest-only"),
     backtest: ("trips", "output", "family", "test-from", "test-until"),
+    run_query: ("name", "data", "output"),
 }
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType
 
 from tripdemand.functions.numbers import all_of
 from tripdemand.operators.demand import count_demand, with_lags
-from tripdemand.schemas import CELL_COUNTS, CELL_WINDOW, LONG, STRING, schema
+from tripdemand.schemas import CELL, CELL_COUNTS, CELL_WINDOW, LONG, STRING, schema
 from tripdemand.settings import GRID, Grid
 from tripdemand.sources import files
 from tripdemand.sources.tables import read_parquet, replace_partitions
@@ -48,14 +48,9 @@ class DemandTable:
         """
         self._record(events, load)
         months, months_with_lags = self._months_touched_by(load)
-        totals = (
-            self._loads()
-            .where(F.col("month").isin(months_with_lags))
-            .groupBy(*CELL_WINDOW)
-            .agg(F.sum("trip_count").alias("trip_count"))
-        )
-        rebuilt = with_lags(totals, self.grid).withColumn("month", self._month()).where(F.col("month").isin(months))
-        compared = materialize(self._with_change(rebuilt, self.read().where(F.col("month").isin(months))))
+        counts = self._loads().where(F.col("month").isin(months_with_lags))
+        stored = self.read().where(F.col("month").isin(months))
+        compared = materialize(self._rebuilt(counts, stored).where(F.col("month").isin(months)))
 
         changes = compared.where(F.col("change").isNotNull())
         if not changes.isEmpty():
@@ -96,9 +91,19 @@ class DemandTable:
         pairs = months.select("window_start", self._month(-max(steps))).collect()
         return [month for month, _ in pairs], sorted({month for pair in pairs for month in pair})
 
-    def _with_change(self, rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
-        """``rebuilt`` with ``change``: insert, update, or null for a row that is stored as it is."""
-        before = stored.select(*CELL_WINDOW, F.struct(*self._values).alias("before"))
-        unchanged = all_of(F.col(name).eqNullSafe(F.col("before")[name]) for name in self._values)
-        change = F.when(F.col("before").isNull(), "insert").when(~unchanged, "update")
-        return rebuilt.join(before, list(CELL_WINDOW), "left").withColumn("change", change).drop("before")
+    def _rebuilt(self, counts: DataFrame, stored: DataFrame) -> DataFrame:
+        """The rows that the loads' ``counts`` add up to, with their ``change`` from ``stored`` or null for none.
+
+        Both sides are aggregated already, so one shuffle by cell serves the sum, the comparison and the lags.
+        """
+        before = {name: f"{name}_before" for name in self._values}
+        unchanged = all_of(F.col(name).eqNullSafe(F.col(earlier)) for name, earlier in before.items())
+        change = F.when(F.col(before["trip_count"]).isNull(), "insert").when(~unchanged, "update")
+        totals = (
+            counts.unionByName(stored.withColumnsRenamed(before), allowMissingColumns=True)
+            .repartition(*CELL)
+            .groupBy(*CELL_WINDOW)
+            .agg(F.sum("trip_count").alias("trip_count"), *(F.max(name).alias(name) for name in before.values()))
+        )
+        columns = (*CELL_WINDOW, *self._values, self._month().alias("month"), change.alias("change"))
+        return with_lags(totals, self.grid).select(*columns)

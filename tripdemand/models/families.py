@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -47,16 +47,13 @@ class Family:
     estimator: type[Estimator]
     fixed: Params
     defaults: Params
-    is_linear: bool = False
+    is_iterative: bool = True
 
 
 FAMILIES = {
-    "linear": Family(LinearRegression, {"maxIter": 50}, {"regParam": 0.1, "elasticNetParam": 0.0}, is_linear=True),
+    "linear": Family(LinearRegression, {"maxIter": 50}, {"regParam": 0.1, "elasticNetParam": 0.0}, is_iterative=False),
     "poisson": Family(
-        GeneralizedLinearRegression,
-        {"family": "poisson", "link": "log", "maxIter": 50},
-        {"regParam": 0.1},
-        is_linear=True,
+        GeneralizedLinearRegression, {"family": "poisson", "link": "log", "maxIter": 50}, {"regParam": 0.1}
     ),
     "decision_tree": Family(DecisionTreeRegressor, {"seed": SEED}, {"maxDepth": 12, "minInstancesPerNode": 1}),
     # Caching node ids gives the same forest without shipping all its trees to the executors at every level.
@@ -92,33 +89,44 @@ class TrainingSet:
 
     frame: DataFrame
     size: int
-    varying_features: tuple[str, ...]
+    features: tuple[str, ...]
     _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @classmethod
     def of(cls, frame: DataFrame) -> TrainingSet:
-        """Count the rows and find the features that are not constant, in one pass."""
-        varies = (F.coalesce(F.min(name) < F.max(name), F.lit(False)).alias(name) for name in FEATURES)
+        """Count the rows and find the features that vary, in one pass.
+
+        A constant feature offers a tree no split, and in a linear model it repeats the intercept,
+        which would push MLlib off its exact solver.
+        """
+        varies = ((F.min(name) < F.max(name)).alias(name) for name in FEATURES)
         facts = frame.agg(F.count("*").alias("size"), *varies).first()
-        return cls(frame, facts.size, tuple(name for name in FEATURES if facts[name]))
+        return cls(frame, facts.size, tuple(name for name in FEATURES if facts[name]) or FEATURES)
 
     def fit(self, family: str, params: Params | None = None) -> PipelineModel:
         """A pipeline that turns the feature columns into ``prediction``."""
         estimator = build_estimator(family, params)
         if not self.size:
             raise EmptySplitError(f"There are no rows to fit {family} on")
-        if FAMILIES[family].is_linear:
-            # A constant feature repeats the intercept, which would push MLlib off its exact solver.
-            return Pipeline(stages=[assembler(self.varying_features or FEATURES), estimator]).fit(self.frame)
         if isinstance(estimator, RandomForestRegressor) and self.size < _MIN_ROWS_TO_RESAMPLE:
             estimator.setBootstrap(False)
         with self._lock:
-            vectors = self._stored_vectors
-        return PipelineModel([assembler(), estimator.fit(vectors)])
+            vectors = self._stored_vectors if FAMILIES[family].is_iterative else self._vectors(self.frame)
+        return PipelineModel([assembler(self.features), estimator.fit(vectors)])
+
+    def fit_or_abstain(self, family: str, params: Params | None = None) -> PipelineModel:
+        """As :meth:`fit`, but without rows the model predicts nothing, so that reports come out empty."""
+        if self.size:
+            return self.fit(family, params)
+        log.warning("There are no rows to fit %s on, so nothing will be predicted", family)
+        return abstaining_model()
+
+    def _vectors(self, rows: DataFrame) -> DataFrame:
+        return assembler(self.features).transform(rows).select("features", LABEL)
 
     @cached_property
     def _stored_vectors(self) -> DataFrame:
-        """The input of the tree families: spread evenly over as many tasks as it keeps busy, in a fixed order.
+        """The input of fits with many passes: spread evenly over as many tasks as it keeps busy, in a fixed order.
 
         Trees draw their samples by row order, so the order makes a seeded fit repeatable, also when a
         lost executor's share is read again. Storing it also keeps the query plan out of every later task.
@@ -126,11 +134,4 @@ class TrainingSet:
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
         tasks = max(1, min(cores, self.size // _MIN_ROWS_PER_TASK), math.ceil(self.size / _MAX_ROWS_PER_TASK))
         rows = self.frame.repartition(tasks, *ZONE_WINDOW).sortWithinPartitions(*ZONE_WINDOW)
-        return materialize(assembler().transform(rows).select("features", LABEL))
-
-    def fit_or_abstain(self, family: str, params: Params | None = None) -> PipelineModel:
-        """As :meth:`fit`, but without rows the model predicts nothing, so that reports come out empty."""
-        if self.size:
-            return self.fit(family, params)
-        log.warning("There are no rows to fit %s on, so nothing will be predicted", family)
-        return abstaining_model()
+        return materialize(self._vectors(rows))

@@ -102,7 +102,8 @@ def cross_validate(
         held_out = predict(model, rows.where(F.col("fold") == fold))
         return held_out.agg(*accuracy_metrics("mae", actual=LABEL)).first().mae
 
-    runs = list(product(settings, folds))
+    # The costliest families come last in the grids. Starting with them leaves the short fits to fill the gaps.
+    runs = list(product(reversed(settings), folds))
     errors = dict(zip(runs, run_concurrently(spark, held_out_error, runs), strict=True))
     return [
         Trial(family, value, grids[family].params(value), tuple(errors[(family, value), fold] for fold in folds))

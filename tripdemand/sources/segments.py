@@ -11,6 +11,11 @@ from tripdemand.sources import files
 
 SEGMENT = "segment"
 
+# Rows in time order would leave each segment in one or two files, and so to one or two reading tasks.
+# Files are therefore cut to give every core several, but not so small that opening them is the main cost.
+_FILES_PER_CORE = 16
+_MIN_ROWS_PER_FILE = 20_000
+
 
 def next_segment(spark: SparkSession, folder: str) -> int:
     """The number that the folder's next segment will get. Segments count from 1."""
@@ -20,8 +25,10 @@ def next_segment(spark: SparkSession, folder: str) -> int:
 def staged_segments(rows: DataFrame, key: Column, parent: str) -> Iterator[tuple[int, str]]:
     """Divide ``rows`` by a whole-number key in one parallel write, then yield each key and its folder, ascending."""
     spark = rows.sparkSession
+    rows_per_file = max(_MIN_ROWS_PER_FILE, rows.count() // (_FILES_PER_CORE * spark.sparkContext.defaultParallelism))
     with files.staging_folder(spark, parent) as staging:
-        rows.withColumn(SEGMENT, key).write.mode("append").partitionBy(SEGMENT).parquet(staging)
+        writer = rows.withColumn(SEGMENT, key).write.option("maxRecordsPerFile", rows_per_file)
+        writer.mode("append").partitionBy(SEGMENT).parquet(staging)
         for value in files.partition_values(spark, staging, SEGMENT):
             yield value, f"{staging}/{SEGMENT}={value}"
 
