@@ -17,5 +17,5 @@ def ridge(train: pd.DataFrame, penalty: float) -> Callable[[pd.DataFrame], np.nd
     centre = features.mean(axis=0)
     centred = features - centre
     shrinkage = penalty / demand.std() * np.diag(features.var(axis=0))
-    weights = np.linalg.solve(centred.T @ centred / len(demand) + shrinkage, centred.T @ demand / len(demand))
+    weights = np.linalg.solve(centred.T @ centred + len(demand) * shrinkage, centred.T @ (demand - demand.mean()))
     return lambda rows: (rows[varying].to_numpy(float) - centre) @ weights + demand.mean()

@@ -105,6 +105,20 @@ def test_a_reader_that_takes_one_file_at_a_time_loses_nothing_as_late(spark, tmp
     assert_same_rows(rows_of(counts.current_counts(updates)), rows_of(count_demand(read_events(spark, source))))
 
 
+def test_kafka_gets_all_events_in_ascending_slices_shorter_than_the_allowed_lateness(spark, tmp_path, monkeypatch):
+    moments = [at("00:00") + timedelta(seconds=second) for second in range(0, 7 * 3600, 599)]
+    slices = []
+
+    def record(_, sent):
+        slices.append(sorted(pickup for pickup, _, _ in decoded(spark, [row.msg_value for row in sent.collect()])))
+
+    monkeypatch.setattr(topics.KafkaTopic, "send", record)
+    source = samples.write(tmp_path / "events", EVENTS, map(event, reversed(moments)), files=3)
+    publish_events(spark, source, topics.KafkaTopic("broker:9092", "trips"), limit=0)
+    assert [pickup for sent in slices for pickup in sent] == moments
+    assert max(sent[-1] - sent[0] for sent in slices) < timedelta(hours=2)
+
+
 def test_kafka_records_carry_utf8_and_come_back_as_messages(spark):
     records = topics.to_kafka_records(samples.columns(spark, msg_key=["-74.0:40.7"], msg_value=["señal"]))
     assert rows_of(records) == [(b"-74.0:40.7", "señal".encode())]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripdemand.models import diagnostics, store, tuning
 from tripdemand.models.dataset import TEST, Splits, model_frame
 from tripdemand.models.families import TrainingSet, family_named
-from tripdemand.models.scoring import score
+from tripdemand.models.scoring import score, spread_for
 from tripdemand.models.selection import select_model
 from tripdemand.schemas import ZONE, require_columns
 from tripdemand.settings import SPLIT_BOUNDS, SplitBounds
@@ -90,5 +90,5 @@ def score_features(
     """A saved model's predictions and errors for the stored windows from ``since`` on."""
     model = store.load_model(spark, model_path)
     frame = model_frame(require_columns(read_features(spark, features_path), ["window_end"]))
-    scored = score(model, frame.where(F.col("window_start") >= F.lit(since)))
+    scored = score(model, spread_for(frame.where(F.col("window_start") >= F.lit(since)), model))
     return scored.select("window_start", "window_end", *ZONE, "trip_count", "prediction", "error", "abs_error")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -70,8 +71,8 @@ class Splits:
         return self.rows.agg(*sizes, refit).unpivot([], None, "split", "row_count")
 
 
-def assembler(features: tuple[str, ...] = FEATURES) -> VectorAssembler:
-    """The first stage of every fitted model: the features in order, neither scaled nor encoded."""
+def assembler(features: Iterable[str] = FEATURES) -> VectorAssembler:
+    """The stage that gives a model its input: the named features in order, neither scaled nor encoded."""
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 

@@ -5,41 +5,47 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Transformer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripdemand.functions.accuracy import accuracy_metrics
 from tripdemand.models.dataset import FEATURES, LABEL
-from tripdemand.models.scoring import predict
+from tripdemand.models.scoring import predict, spread_for
 from tripdemand.operators.predictions import accuracy_by_demand
 from tripdemand.schemas import ZONE_WINDOW
 from tripdemand.settings import SEED
 
-ROWS_PER_RING = 1_000
+ROWS_PER_RING = 250
+_RINGS_PER_TASK = 2_000
 
 # For each metric, the direction in which a worse model moves it.
 _WORSE = {"rmse": 1.0, "mae": 1.0, "r2": -1.0}
 _UNSHUFFLED = -1
 
 
-def _from_random_row(
-    value: Column, row_count: int, key: Sequence[str], seed: int, within: Sequence[str] = ()
-) -> Column:
-    """``value``, which must not be null, taken from a random other row, so that every row gives exactly once.
+def _with_donor(rows: DataFrame, columns: Sequence[str], key: Sequence[str], seed: int, repeats: int = 1) -> DataFrame:
+    """Each row once per ``repeat``, with ``donor``: the columns of a random other row. Every row gives exactly once.
 
     Rows are hashed into small rings and each takes from its neighbour. That is one even shuffle and no
     join, and the outcome depends on the keys and the seed but not on how the input is ordered or divided.
     """
-    ring = F.pmod(F.xxhash64(F.lit(seed), *within, *key), F.lit(max(1, row_count // ROWS_PER_RING)))
-    seating = Window.partitionBy(*within, ring).orderBy(F.xxhash64(*key, *within, F.lit(seed)), *key)
-    first_seat = F.first(value).over(seating.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return F.coalesce(F.lead(value).over(seating), first_seat)
+    rings = max(1, rows.count() // ROWS_PER_RING)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    seating = Window.partitionBy("repeat", "ring").orderBy(F.xxhash64(*key, "repeat", F.lit(seed)), *key)
+    gift = F.struct(*columns)
+    from_first_seat = F.first(gift).over(seating.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        rows.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+        .withColumn("ring", F.pmod(F.xxhash64(F.lit(seed), "repeat", *key), F.lit(rings)))
+        .repartition(max(cores, rings * repeats // _RINGS_PER_TASK), "repeat", "ring")
+        .select(*rows.columns, "repeat", F.coalesce(F.lead(gift).over(seating), from_first_seat).alias("donor"))
+    )
 
 
 def permute_column(rows: DataFrame, column: str, key: Sequence[str] = ZONE_WINDOW, seed: int = SEED) -> DataFrame:
     """Add ``<column>_permuted``: the same values, dealt out at random across all rows."""
-    donor = _from_random_row(F.struct(column), rows.count(), key, seed)
-    return rows.withColumn(f"{column}_permuted", donor[column])
+    dealt = F.col("donor")[column].alias(f"{column}_permuted")
+    return _with_donor(rows, [column], key, seed).select(*rows.columns, dealt)
 
 
 def _predictions_by_family(models: Mapping[str, Transformer], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -51,15 +57,13 @@ def _predictions_by_family(models: Mapping[str, Transformer], rows: DataFrame, k
 
 def _shuffled_variants(frame: DataFrame, repeats: int, seed: int) -> DataFrame:
     """Each row once per repeat and feature with that feature shuffled, and once as it is."""
-    donor = _from_random_row(F.struct(*FEATURES), frame.count(), ZONE_WINDOW, seed, within=["repeat"])
     first_variant = F.when(F.col("repeat") == 1, _UNSHUFFLED).otherwise(0)
     swapped = (
         F.when(F.col("variant") == index, F.col("donor")[name]).otherwise(F.col(name)).alias(name)
         for index, name in enumerate(FEATURES)
     )
     return (
-        frame.select("window_start", *FEATURES, LABEL, F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("repeat"))
-        .withColumn("donor", donor)
+        _with_donor(frame.select("window_start", *FEATURES, LABEL), FEATURES, ZONE_WINDOW, seed, repeats)
         .withColumn("variant", F.explode(F.sequence(first_variant, F.lit(len(FEATURES) - 1))))
         .select("repeat", "variant", LABEL, *swapped)
     )
@@ -99,4 +103,5 @@ def permutation_importance(
 
 def error_by_quantile(models: Mapping[str, Transformer], frame: DataFrame, buckets: int = 4) -> DataFrame:
     """Each model's error from the quietest to the busiest share of ``frame``."""
-    return accuracy_by_demand(_predictions_by_family(models, frame, ["trip_count"]), buckets, groups=["family"])
+    predictions = _predictions_by_family(models, spread_for(frame, *models.values()), ["trip_count"])
+    return accuracy_by_demand(predictions, buckets, groups=["family"])

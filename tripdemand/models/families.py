@@ -10,7 +10,8 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -21,6 +22,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripdemand.functions.columns import record
 from tripdemand.models.baselines import abstaining_model
 from tripdemand.models.dataset import FEATURES, LABEL, assembler
 from tripdemand.schemas import ZONE_WINDOW
@@ -47,11 +49,10 @@ class Family:
     estimator: type[Estimator]
     fixed: Params
     defaults: Params
-    is_iterative: bool = True
 
 
 FAMILIES = {
-    "linear": Family(LinearRegression, {"maxIter": 50}, {"regParam": 0.1, "elasticNetParam": 0.0}, is_iterative=False),
+    "linear": Family(LinearRegression, {"maxIter": 50}, {"regParam": 0.1, "elasticNetParam": 0.0}),
     "poisson": Family(
         GeneralizedLinearRegression, {"family": "poisson", "link": "log", "maxIter": 50}, {"regParam": 0.1}
     ),
@@ -89,7 +90,7 @@ class TrainingSet:
 
     frame: DataFrame
     size: int
-    features: tuple[str, ...]
+    feature_means: Mapping[str, float]
     _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @classmethod
@@ -99,20 +100,23 @@ class TrainingSet:
         A constant feature offers a tree no split, and in a linear model it repeats the intercept,
         which would push MLlib off its exact solver.
         """
-        varies = ((F.min(name) < F.max(name)).alias(name) for name in FEATURES)
-        facts = frame.agg(F.count("*").alias("size"), *varies).first()
-        return cls(frame, facts.size, tuple(name for name in FEATURES if facts[name]) or FEATURES)
+        described = (record(mean=F.avg(name), varies=F.min(name) < F.max(name)).alias(name) for name in FEATURES)
+        facts = frame.agg(F.count("*").alias("size"), *described).first()
+        features = [name for name in FEATURES if facts[name].varies] or FEATURES
+        return cls(frame, facts.size, {name: facts[name].mean for name in features})
 
     def fit(self, family: str, params: Params | None = None) -> PipelineModel:
         """A pipeline that turns the feature columns into ``prediction``."""
         estimator = build_estimator(family, params)
         if not self.size:
             raise EmptySplitError(f"There are no rows to fit {family} on")
+        if isinstance(estimator, LinearRegression):
+            return self._fit_centred(estimator)
         if isinstance(estimator, RandomForestRegressor) and self.size < _MIN_ROWS_TO_RESAMPLE:
             estimator.setBootstrap(False)
         with self._lock:
-            vectors = self._stored_vectors if FAMILIES[family].is_iterative else self._vectors(self.frame)
-        return PipelineModel([assembler(self.features), estimator.fit(vectors)])
+            vectors = self._stored_vectors
+        return PipelineModel([assembler(self.feature_means), estimator.fit(vectors)])
 
     def fit_or_abstain(self, family: str, params: Params | None = None) -> PipelineModel:
         """As :meth:`fit`, but without rows the model predicts nothing, so that reports come out empty."""
@@ -121,8 +125,16 @@ class TrainingSet:
         log.warning("There are no rows to fit %s on, so nothing will be predicted", family)
         return abstaining_model()
 
-    def _vectors(self, rows: DataFrame) -> DataFrame:
-        return assembler(self.features).transform(rows).select("features", LABEL)
+    def _fit_centred(self, estimator: LinearRegression) -> PipelineModel:
+        """Fit straight from the table, on features less their means.
+
+        The solution is the same, but the solver sums raw products, and these lose half their digits
+        to longitudes that differ only in the second decimal.
+        """
+        centred = {f"{name}_centred": f"{name} - ({mean!r}D)" for name, mean in self.feature_means.items()}
+        columns = ", ".join(f"{value} AS {name}" for name, value in centred.items())
+        centring = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+        return Pipeline(stages=[centring, assembler(centred), estimator]).fit(self.frame)
 
     @cached_property
     def _stored_vectors(self) -> DataFrame:
@@ -134,4 +146,4 @@ class TrainingSet:
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
         tasks = max(1, min(cores, self.size // _MIN_ROWS_PER_TASK), math.ceil(self.size / _MAX_ROWS_PER_TASK))
         rows = self.frame.repartition(tasks, *ZONE_WINDOW).sortWithinPartitions(*ZONE_WINDOW)
-        return materialize(self._vectors(rows))
+        return materialize(assembler(self.feature_means).transform(rows).select("features", LABEL))

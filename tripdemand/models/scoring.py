@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripdemand.functions.accuracy import prediction_errors
+from tripdemand.schemas import ZONE_WINDOW
+
+
+def _is_ensemble(model: Transformer) -> bool:
+    if isinstance(model, PipelineModel):
+        return any(map(_is_ensemble, model.stages))
+    return isinstance(model, GBTRegressionModel | RandomForestRegressionModel)
+
+
+def spread_for(table: DataFrame, *models: Transformer) -> DataFrame:
+    """Rows of a stored table, divided among all cores if the models are costly and its files are too few for that.
+
+    A tree ensemble takes a minute over the rows that a few megabytes of Parquet hold.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if any(map(_is_ensemble, models)) and len(table.inputFiles()) < cores:
+        return table.repartition(cores, *ZONE_WINDOW)
+    return table
 
 
 def predict(model: Transformer, rows: DataFrame, name: str = "prediction") -> DataFrame:

@@ -22,7 +22,7 @@ from tripdemand.models.families import (
     build_estimator,
     family_named,
 )
-from tripdemand.models.scoring import predict
+from tripdemand.models.scoring import predict, spread_for
 from tripdemand.operators.literals import literal_table
 from tripdemand.schemas import DOUBLE, LONG, STRING, schema
 from tripdemand.session import run_concurrently
@@ -67,7 +67,7 @@ def _fit_and_measure(family: str, params: Params, training: TrainingSet, measure
     seconds = time.perf_counter() - started
     log.info("Fitted %s on %d rows in %.1f s", family, training.size, seconds)
 
-    per_split = predict(model, measured).groupBy("split").agg(*accuracy_metrics(*METRICS.names))
+    per_split = predict(model, spread_for(measured, model)).groupBy("split").agg(*accuracy_metrics(*METRICS.names))
     metrics = {row.split: {name: row[name] for name in METRICS.names} for row in per_split.collect()}
     return Candidate(family, {**family_named(family).defaults, **params}, model, seconds, metrics)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tripdemand.functions.accuracy import accuracy_metrics
-from tripdemand.models.dataset import FEATURES, LABEL
+from tripdemand.models.dataset import LABEL
 from tripdemand.models.families import EmptySplitError, Params, TrainingSet, build_estimator
 from tripdemand.models.scoring import predict
 from tripdemand.models.selection import error_order
@@ -25,7 +25,6 @@ from tripdemand.operators.literals import literal_table
 from tripdemand.schemas import DOUBLE, STRING, schema
 from tripdemand.session import run_concurrently
 from tripdemand.settings import VALIDATION_FROM, utc
-from tripdemand.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -73,9 +72,7 @@ def _folded(frame: DataFrame, fold_ends: Sequence[datetime]) -> DataFrame:
         raise ValueError("Cross-validation needs at least two fold ends, in ascending order")
     start = F.col("window_start")
     fold = sum((start >= F.lit(end)).cast("int") for end in fold_ends[:-1])
-    rows = materialize(
-        frame.where(start < F.lit(fold_ends[-1])).select("window_start", *FEATURES, LABEL, fold.alias("fold"))
-    )
+    rows = frame.where(start < F.lit(fold_ends[-1])).withColumn("fold", fold)
     filled = set(rows.agg(F.collect_set("fold")).first()[0])
     empty = [f"{end:%Y-%m-%d %H:%M}" for index, end in enumerate(fold_ends) if index not in filled]
     if empty:

@@ -10,6 +10,7 @@ from tripdemand.functions.times import TIME_FORMAT, TIMELINE_FORMAT
 from tripdemand.operators.ordering import number_rows
 from tripdemand.schemas import ZONE
 from tripdemand.settings import GRID, Grid
+from tripdemand.workspace import broadcast_if_small
 
 ENTRY_FIELDS = ("lon", "lat", "real", "pred")
 
@@ -49,7 +50,7 @@ def demand_frames(predictions: DataFrame, entries_per_part: int = ENTRIES_PER_PA
     frames = numbered.groupBy("window_start").agg(F.min("number").alias("first_number"), _shown_mae())
     index = F.col("number") - F.col("first_number")
     return (
-        numbered.join(frames, "window_start")
+        numbered.join(broadcast_if_small(frames), "window_start")
         .groupBy("window_start", "mae", (index - index % entries_per_part + 1).alias("first_position"))
         .agg(F.sort_array(F.collect_list(F.struct(*ENTRY_FIELDS))).alias("entries"))
         .select(F.date_format("window_start", TIME_FORMAT).alias("frame_time"), "mae", "first_position", "entries")

@@ -58,7 +58,8 @@ class Distribution:
         """Per group and name, the smallest value with at least that share of the values at or below it."""
         counts = self.counts.withColumn("_place", F.struct(*self.groups, "range_id"))
         within_range = F.sum("frequency").over(Window.partitionBy("_place").orderBy("value"))
-        searched = counts.join(self._ranges_to_search(probabilities), "_place").withColumn(
+        ranges = self._ranges_to_search(probabilities)
+        searched = counts.join(ranges if self.groups else F.broadcast(ranges), "_place").withColumn(
             "_at_or_below", F.col("_below_range") + within_range
         )
         return searched.groupBy(*self.groups).agg(

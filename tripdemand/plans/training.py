@@ -10,7 +10,7 @@ from tripdemand.models import diagnostics
 from tripdemand.models.baselines import baseline_metrics
 from tripdemand.models.dataset import FEATURES, LABEL, Splits, feature_arrays
 from tripdemand.models.families import TrainingSet
-from tripdemand.models.scoring import predict
+from tripdemand.models.scoring import predict, spread_for
 from tripdemand.models.store import load_model
 from tripdemand.operators import demand
 from tripdemand.operators.predictions import top_predictions
@@ -98,7 +98,8 @@ FROM guesses WHERE split <> 'train' AND prediction IS NOT NULL GROUP BY ALL"""
 def _fit_and_predict(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     splits = _splits(spark, data_dir)
     model = TrainingSet.of(splits.train).fit_or_abstain(family)
-    return predict(model, splits.train_validation).select(*ZONE_WINDOW, "split", "trip_count", "prediction")
+    predicted = predict(model, spread_for(splits.train_validation, model))
+    return predicted.select(*ZONE_WINDOW, "split", "trip_count", "prediction")
 
 
 def fit_linear_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,8 @@ def refit_top_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty test windows in which boosted trees, fitted on all earlier ones, expect the most demand."""
     splits = _splits(spark, data_dir)
     model = TrainingSet.of(splits.train_validation).fit_or_abstain("gbt")
-    return top_predictions(predict(model, splits.test).select(*ZONE_WINDOW, "trip_count", "prediction"))
+    predicted = predict(model, spread_for(splits.test, model))
+    return top_predictions(predicted.select(*ZONE_WINDOW, "trip_count", "prediction"))
 
 
 def saved_model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,11 @@ def create_session(name: str) -> SparkSession:
     return configure(SparkSession.builder.appName(name).getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and put the earlier values back afterwards, one thread at a time."""

@@ -53,11 +53,15 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names, without their folder, of everything that matches a glob."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]:
     """The numbers ``n`` of the subfolders named ``column=n``, ascending."""
-    system, location = _locate(spark, f"{folder}/{column}=*")
-    names = (status.getPath().getName() for status in system.globStatus(location) or ())
-    return sorted(int(name.partition("=")[2]) for name in names)
+    return sorted(int(name.partition("=")[2]) for name in names(spark, f"{folder}/{column}=*"))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -68,11 +72,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def stamp_files(spark: SparkSession, folder: str, epoch_millis: int) -> None:
-    """Set the modification time of the files in a folder."""
-    system, location = _locate(spark, folder)
-    for status in system.listStatus(location):
-        system.setTimes(status.getPath(), epoch_millis, -1)
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set a file's modification time."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, epoch_millis, -1)
 
 
 @contextmanager

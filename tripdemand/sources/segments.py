@@ -1,7 +1,12 @@
-"""Adding rows to a folder that a stream watches, in a chosen order and in whole segments."""
+"""Adding rows to a folder that a stream watches, in whole segments and in a chosen order.
+
+A segment is written out of sight and then appears through one rename, so the folder needs atomic
+renames, as a stream's checkpoint does.
+"""
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Iterator
 
@@ -11,8 +16,9 @@ from tripdemand.sources import files
 
 SEGMENT = "segment"
 
-# Rows in time order would leave each segment in one or two files, and so to one or two reading tasks.
-# Files are therefore cut to give every core several, but not so small that opening them is the main cost.
+# Spark names a file after the task that wrote it and its number among that task's files.
+_PART_NAME = re.compile(r"part-(\d+)-.*c(\d+)\.")
+
 _FILES_PER_CORE = 16
 _MIN_ROWS_PER_FILE = 20_000
 
@@ -22,26 +28,41 @@ def next_segment(spark: SparkSession, folder: str) -> int:
     return max(files.partition_values(spark, folder, SEGMENT), default=0) + 1
 
 
+def even_file_size(rows: DataFrame) -> int:
+    """Rows per file such that all cores can share in reading a segment, even one that a single task wrote."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(_MIN_ROWS_PER_FILE, rows.count() // (_FILES_PER_CORE * cores))
+
+
 def staged_segments(rows: DataFrame, key: Column, parent: str) -> Iterator[tuple[int, str]]:
     """Divide ``rows`` by a whole-number key in one parallel write, then yield each key and its folder, ascending."""
     spark = rows.sparkSession
-    rows_per_file = max(_MIN_ROWS_PER_FILE, rows.count() // (_FILES_PER_CORE * spark.sparkContext.defaultParallelism))
     with files.staging_folder(spark, parent) as staging:
-        writer = rows.withColumn(SEGMENT, key).write.option("maxRecordsPerFile", rows_per_file)
+        writer = rows.withColumn(SEGMENT, key).write.option("maxRecordsPerFile", even_file_size(rows))
         writer.mode("append").partitionBy(SEGMENT).parquet(staging)
         for value in files.partition_values(spark, staging, SEGMENT):
             yield value, f"{staging}/{SEGMENT}={value}"
 
 
 def append_segments(rows: DataFrame, key: Column, folder: str) -> Iterator[int]:
-    """Make ``rows`` visible in ``folder`` one key at a time, and yield each key once its rows are there.
+    """Make ``rows`` visible in ``folder`` one key at a time, and yield each key once its rows are there."""
+    for value, staged in staged_segments(rows, key, folder):
+        _reveal(rows.sparkSession, staged, folder)
+        yield value
 
-    A stream that limits its batches takes files by age, so each segment is stamped later than the one before.
-    """
-    spark = rows.sparkSession
+
+def append_segment(rows: DataFrame, folder: str, rows_per_file: int = 0) -> None:
+    """Make all ``rows`` visible in ``folder`` at once. If they are sorted, a stream takes their files in that order."""
+    with files.staging_folder(rows.sparkSession, folder) as staging:
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{staging}/rows")
+        _reveal(rows.sparkSession, f"{staging}/rows", folder)
+
+
+def _reveal(spark: SparkSession, staged: str, folder: str) -> None:
+    """Move a segment into place. A stream takes files by age, so each is stamped later than the one before."""
+    names = files.names(spark, f"{staged}/part-*")
     stamp = 0
-    for number, (value, staged) in enumerate(staged_segments(rows, key, folder), start=next_segment(spark, folder)):
+    for name in sorted(names, key=lambda name: [int(number) for number in _PART_NAME.match(name).groups()]):
         stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-        files.stamp_files(spark, staged, stamp)
-        files.move(spark, staged, f"{folder}/{SEGMENT}={number}")
-        yield value
+        files.set_modified(spark, f"{staged}/{name}", stamp)
+    files.move(spark, staged, f"{folder}/{SEGMENT}={next_segment(spark, folder)}")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tripdemand.schemas import LONG, MESSAGES, schema
 from tripdemand.session import configure
-from tripdemand.sources import files
-from tripdemand.sources.segments import SEGMENT, append_segments, next_segment, staged_segments
+from tripdemand.sources import files, segments
+from tripdemand.sources.segments import SEGMENT
 from tripdemand.sources.tables import read_messages, stream_parquet
 from tripdemand.workspace import shared_folder
 
@@ -33,9 +33,9 @@ class Topic(Protocol):
         """A stream of the messages. ``starting_offsets`` counts only until ``checkpoint`` holds a position."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Append rows of ``position``, ``slice``, ``msg_key`` and ``msg_value``.
+        """Append rows of ``position``, ``slice``, ``msg_key`` and ``msg_value`` that are sorted by position.
 
-        Each slice is written in parallel, and no reader sees one before all lower slices are complete.
+        They are written in parallel, yet no reader gets a slice ahead of a lower one.
         """
 
 
@@ -57,26 +57,26 @@ class FolderTopic:
         note = f"{checkpoint}/subscription.json"
         if files.exists(spark, note):
             return files.read_json(spark, note)["first_segment"]
-        first = next_segment(spark, self.path) if starting_offsets == LATEST else 0
+        first = segments.next_segment(spark, self.path) if starting_offsets == LATEST else 0
         files.write_json(spark, note, {"first_segment": first})
         return first
 
     def publish(self, messages: DataFrame) -> None:
         offset = F.col("position") + self._last_offset(messages.sparkSession)
         stamped = messages.withColumns({"msg_offset": offset, "arrived_at": F.current_timestamp()})
-        self.append(stamped, F.col("slice"))
+        segments.append_segment(stamped.select(*MESSAGES.names), self.path)
 
-    def append(self, messages: DataFrame, key: Column | None = None) -> list[int]:
-        """:meth:`deliver` without pauses; without a key, all messages become visible at once."""
-        return list(self.deliver(messages, F.lit(0) if key is None else key))
+    def append(self, messages: DataFrame) -> None:
+        """Append whole messages, such as archived ones, all at once."""
+        segments.append_segment(messages.select(*MESSAGES.names), self.path, segments.even_file_size(messages))
 
     def deliver(self, messages: DataFrame, key: Column) -> Iterator[int]:
         """Append whole messages in ascending groups of ``key``, pausing after each to yield its key."""
         keyed = messages.select(*MESSAGES.names, key.alias(SEGMENT))
-        return append_segments(keyed, F.col(SEGMENT), self.path)
+        return segments.append_segments(keyed, F.col(SEGMENT), self.path)
 
     def _last_offset(self, spark: SparkSession) -> int:
-        last = next_segment(spark, self.path) - 1
+        last = segments.next_segment(spark, self.path) - 1
         if not last:
             return 0
         return read_messages(spark, f"{self.path}/{SEGMENT}={last}").agg(F.max("msg_offset")).first()[0]
@@ -108,10 +108,14 @@ class KafkaTopic:
         return from_kafka_records(records)
 
     def publish(self, messages: DataFrame) -> None:
+        """Send one slice after the other. Spark's Kafka writer may repeat messages when a task is retried."""
         spark = messages.sparkSession
-        for _, staged in staged_segments(messages, F.col("slice"), shared_folder(spark)):
-            records = to_kafka_records(spark.read.schema(messages.schema).parquet(staged))
-            records.write.format("kafka").options(**self.writer_options()).mode("append").save()
+        for _, staged in segments.staged_segments(messages, F.col("slice"), shared_folder(spark)):
+            self.send(spark.read.schema(messages.schema).parquet(staged))
+
+    def send(self, messages: DataFrame) -> None:
+        """Write keys and values from all tasks at once, in no particular order."""
+        to_kafka_records(messages).write.format("kafka").options(**self.writer_options()).mode("append").save()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tripdemand.functions.times import interval_text
 from tripdemand.schemas import LONG, schema
-from tripdemand.session import temporary_settings
+from tripdemand.session import is_local, temporary_settings
 from tripdemand.settings import ALLOWED_LATENESS, GRID, TRIGGER_INTERVAL, Grid
 from tripdemand.sources import files
 from tripdemand.sources.tables import read_parquet
@@ -24,6 +24,7 @@ EPOCH = "epoch_id"
 BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.1
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # On a mounted disk Spark's default checkpoint writer starts several shell commands for each file that
 # it renames. This one uses the operating system's own rename, which is just as atomic there.
@@ -47,6 +48,9 @@ def start_query(
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
         "spark.sql.streaming.noDataMicroBatches.enabled": str(run_when_idle).lower(),
     }
+    if is_local(spark) and spark.conf.get(_STATE_PARTITIONS, None) is None:
+        # A stream cannot coalesce partitions, and each of Spark's default 200 would write files in every batch.
+        settings[_STATE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     if files.is_mounted(spark, checkpoint):
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAME
     schedule = {"availableNow": True} if trigger is None else {"processingTime": interval_text(trigger)}

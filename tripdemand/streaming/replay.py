@@ -37,8 +37,7 @@ def consume_backlog(spark: SparkSession, topic: FolderTopic, folder: str, start:
 def replay_deliveries(messages: DataFrame, key: Column, folder: str, start: Start) -> tuple[Consumer, list[int]]:
     """Feed archived messages to a running stream in ascending groups of ``key``, one batch per group.
 
-    Returns the consumer and the keys in order. A group appears through one rename of its folder, so
-    ``folder`` needs atomic renames, as any stream's checkpoint does.
+    Returns the consumer, and the keys in the order of its batches.
     """
     spark = messages.sparkSession
     topic = new_topic(spark, folder)

@@ -7,15 +7,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripdemand.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session falls back to a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tripdemand-")
     if not context.getCheckpointDir():
@@ -32,3 +36,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage; partitions and row order stay fixed from then on."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
+    """One side of a join, stored and counted. Only a small one is broadcast; a large one is left to be shuffled."""
+    stored = materialize(narrow_rows)
+    return stored.hint("broadcast") if stored.count() <= MAX_BROADCAST_ROWS else stored
