@@ -93,6 +93,14 @@ def test_a_second_publication_continues_the_offsets(spark, tmp_path):
     assert [(offset, pickup.hour) for offset, pickup, _, _ in sent] == [(1, 1), (2, 5), (3, 1), (4, 5), (5, 9)]
 
 
+def test_an_archive_cannot_be_published_to(spark, tmp_path):
+    archive = samples.write(tmp_path / "archive", MESSAGES, samples.messages([payload(at("01:00"))]))
+    source = samples.write(tmp_path / "events", EVENTS, [event(at("02:00"))])
+    with pytest.raises(FileExistsError, match="outside any segment"):
+        publish_events(spark, source, topics.FolderTopic(archive))
+    assert [path.name for path in Path(archive).iterdir()] == ["part-0.parquet"]
+
+
 def test_a_reader_that_takes_one_file_at_a_time_loses_nothing_as_late(spark, tmp_path, many_partitions):
     moments = [at("00:00") + timedelta(seconds=second) for second in (*range(0, 6 * 3600, 97), 7199, 14_399)]
     source = samples.write(tmp_path / "events", EVENTS, map(event, reversed(moments)), files=3)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import signal
+import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -22,7 +24,7 @@ from tripdemand.session import create_session
 from tripdemand.settings import Period, SplitBounds, utc
 from tripdemand.sources import files, tables
 from tripdemand.sources.topics import LATEST, STARTING_OFFSETS, FolderTopic, KafkaTopic, Topic
-from tripdemand.streaming.consumer import Consumer
+from tripdemand.streaming.consumer import Consumer, run_until
 from tripdemand.streaming.features import Emit
 from tripdemand.streaming.lateness import start_lateness_monitor
 from tripdemand.streaming.scoring import start_scoring
@@ -56,11 +58,14 @@ def _consumer(args: Namespace) -> Consumer:
 
 
 def _run_until_stopped(query: StreamingQuery) -> None:
+    """Wait for a stream. Ctrl-C or a termination signal stops it, and its next start resumes from the checkpoint."""
+    interrupted = threading.Event()
+    handlers = {kind: signal.signal(kind, lambda *_: interrupted.set()) for kind in (signal.SIGINT, signal.SIGTERM)}
     try:
-        query.awaitTermination()
-    except KeyboardInterrupt:
-        log.info("Stopping; the next start resumes from the checkpoint")
-        query.stop()
+        run_until(query, interrupted.is_set)
+    finally:
+        for kind, handler in handlers.items():
+            signal.signal(kind, handler)
 
 
 def explore(spark: SparkSession, args: Namespace) -> None:

@@ -74,10 +74,12 @@ class DemandTable:
             raise ValueError(f"A load's name may hold letters, digits, dots, dashes and underscores: {load!r}")
         files.make_folder(self.spark, self._table_path)
         folder = f"{self.path}/loads/load={load}"
-        if not files.exists(self.spark, f"{folder}/_recorded"):
-            counts = count_demand(events, self.grid).withColumn("month", self._month())
-            counts.write.mode("overwrite").partitionBy("month").parquet(folder)
-            files.make_folder(self.spark, f"{folder}/_recorded")
+        if files.exists(self.spark, f"{folder}/_recorded"):
+            log.info("Load %s is recorded already, so its events are not read again", load)
+            return
+        counts = count_demand(events, self.grid).withColumn("month", self._month())
+        counts.write.mode("overwrite").partitionBy("month").parquet(folder)
+        files.make_folder(self.spark, f"{folder}/_recorded")
 
     def _loads(self) -> DataFrame:
         columns = schema(CELL_COUNTS, load=STRING, month=DateType())

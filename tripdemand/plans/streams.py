@@ -17,7 +17,7 @@ from tripdemand.schemas import CELL, CELL_WINDOW, ZONE, ZONE_WINDOW
 from tripdemand.settings import PREDICT_FROM, TRIGGER_INTERVAL, WARMUP, utc
 from tripdemand.sources.topics import EARLIEST, LATEST, FolderTopic
 from tripdemand.streaming import counts, features, lateness, replay, scoring
-from tripdemand.streaming.consumer import Consumer, stop_after_batches
+from tripdemand.streaming.consumer import Consumer, has_committed, run_until
 from tripdemand.workspace import new_work_folder
 
 # Moments in the archive at which a consumer is restarted, and at which a new one joins.
@@ -203,7 +203,8 @@ def live_topic_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     backlog = replay.backlog_consumer(_archive(data_dir), new_work_folder(spark, "stream"))
     consumer = replace(backlog, trigger=TRIGGER_INTERVAL)
-    stop_after_batches(scoring.start_scoring(spark, consumer, inputs.saved_lag_blend(spark)), 1)
+    query = scoring.start_scoring(spark, consumer, inputs.saved_lag_blend(spark))
+    run_until(query, lambda: has_committed(query))
     return scoring.read_current_scores(spark, consumer.output).select(*_LOGGED_COLUMNS)
 
 

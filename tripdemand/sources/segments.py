@@ -60,6 +60,8 @@ def append_segment(rows: DataFrame, folder: str, rows_per_file: int = 0) -> None
 
 def _reveal(spark: SparkSession, staged: str, folder: str) -> None:
     """Move a segment into place. A stream takes files by age, so each is stamped later than the one before."""
+    if files.exists(spark, f"{folder}/*.parquet"):
+        raise FileExistsError(f"{folder} holds files outside any segment, which readers would overlook beside one")
     names = files.names(spark, f"{staged}/part-*")
     stamp = 0
     for name in sorted(names, key=lambda name: [int(number) for number in _PART_NAME.match(name).groups()]):

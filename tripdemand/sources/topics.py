@@ -41,7 +41,7 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as ``segment=<n>`` folders. Parquet files outside any segment, such as an archive, come first."""
+    """A topic kept as ``segment=<n>`` folders, or an archive of plain Parquet files, which can only be read."""
 
     path: str
     max_files_per_batch: int | None = None

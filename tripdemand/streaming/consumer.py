@@ -58,16 +58,21 @@ def start_query(
         return writer.option("checkpointLocation", checkpoint).trigger(**schedule).start()
 
 
-def stop_after_batches(query: StreamingQuery, batches: int) -> None:
-    """Let an endless query commit that many batches and then stop it. A failure of the query is raised."""
-    committed: set[int] = set()
+def run_until(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
+    """Wait until a query ends or ``is_done()``, and leave it stopped. A failure of the query is raised."""
     try:
-        while len(committed) < batches and not query.awaitTermination(_POLL_SECONDS):
-            committed |= {report.batchId for report in query.recentProgress if "addBatch" in report.durationMs}
+        while not query.awaitTermination(_POLL_SECONDS):
+            if is_done():
+                break
     finally:
         query.stop()
 
 
+def has_committed(query: StreamingQuery) -> bool:
+    """Whether a query has finished a batch since it was started."""
+    return any("addBatch" in report.durationMs for report in query.recentProgress)
+
+
 @dataclass(frozen=True)
 class Consumer:
     """One consumer of a topic, with its own output and checkpoint folders."""
