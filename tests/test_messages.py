@@ -18,6 +18,7 @@ from tripdemand.settings import Period, utc
 from tripdemand.sources import topics
 from tripdemand.sources.tables import read_events, read_messages
 from tripdemand.streaming import counts, replay
+from tripdemand.streaming.consumer import last_revisions
 
 
 def decoded(spark, values):
@@ -110,7 +111,7 @@ def test_a_reader_that_takes_one_file_at_a_time_loses_nothing_as_late(spark, tmp
     consumer = replay.consume_backlog(spark, topic, str(tmp_path), counts.start_count_updates)
     updates = counts.read_count_updates(spark, consumer.output)
     assert updates.select("epoch_id").distinct().count() >= 3
-    assert_same_rows(rows_of(counts.current_counts(updates)), rows_of(count_demand(read_events(spark, source))))
+    assert_same_rows(rows_of(last_revisions(updates)), rows_of(count_demand(read_events(spark, source))))
 
 
 def test_kafka_gets_all_events_in_ascending_slices_shorter_than_the_allowed_lateness(spark, tmp_path, monkeypatch):

@@ -45,13 +45,6 @@ def test_rows_are_numbered_without_gaps_across_tasks(spark):
     assert sorted(rows_of(numbered)) == list(enumerate(sorted(values, reverse=True), start=1))
 
 
-def test_a_table_of_equal_rows_is_not_numbered_in_one_task(spark):
-    equal = spark.range(0, 7_000, numPartitions=14).select((F.col("id") < 0).alias("x"))
-    numbered = ordering.number_rows(equal, ["x"], "position")
-    assert max(size for _, size in rows_of(numbered.groupBy(F.spark_partition_id()).count())) <= 2_000
-    assert sorted(position for position, _ in rows_of(numbered)) == list(range(1, 7_001))
-
-
 def test_tied_counts_share_a_rank_and_leave_a_gap(spark):
     counts = samples.columns(spark, label=list("abcd"), size=[9, 5, 5, 1])
     ranked = ordering.rank_by_count(counts, "size", "rank")

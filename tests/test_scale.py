@@ -13,7 +13,7 @@ from tripdemand.operators.demand import demand_features
 from tripdemand.operators.messages import decode_events
 from tripdemand.operators.quantiles import QUARTILES, Distribution
 from tripdemand.plans import demand, distributions, inputs, maps, patterns, predictions, quality, training
-from tripdemand.session import run_concurrently, temporary_settings
+from tripdemand.session import SHUFFLE_PARTITIONS, fixed_partitions, run_concurrently, temporary_settings
 
 
 @pytest.fixture
@@ -70,6 +70,29 @@ def test_results_as_large_as_their_input_never_meet_in_one_task(spark, awkward_t
     assert "SinglePartition" not in plan_of(query(spark, awkward_tables))
 
 
+def test_a_table_of_equal_rows_is_not_numbered_in_one_task(spark):
+    equal = spark.range(0, 9_000, numPartitions=18).select((F.col("id") < 0).alias("x"))
+    numbered = ordering.number_rows(equal, ["x"], "position")
+    assert max(size for _, size in rows_of(numbered.groupBy(F.spark_partition_id()).count())) <= 3_500
+    assert sorted(position for position, _ in rows_of(numbered)) == list(range(1, 9_001))
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_up_to_a_checked_size(spark, plan_of, monkeypatch, limit, join):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", limit)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert join in plan_of(spark.range(100).join(workspace.broadcast_if_small(spark.range(10)), "id"))
+
+
+def test_fixed_partitions_follow_the_session_or_else_the_machines(spark, monkeypatch):
+    with temporary_settings(spark, {SHUFFLE_PARTITIONS: "11"}):
+        assert fixed_partitions(spark) == 11
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+        assert fixed_partitions(spark) == spark.sparkContext.defaultParallelism
+        monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+        assert fixed_partitions(spark) >= 200
+
+
 def test_positions_and_quantiles_are_right_when_tasks_fail_and_are_retried(spark, many_partitions):
     def fail_at_first(batches):
         yield from batches

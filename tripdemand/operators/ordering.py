@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripdemand.session import fixed_partitions
 from tripdemand.workspace import materialize
 
 # monotonically_increasing_id() holds the partition above this bit and the row's index in it below.
@@ -18,11 +19,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
     Rows are sorted into ranges and numbered within each, then shifted by the size of the ranges
     before. Ties are broken by input partition, so a large group of equal rows spreads over several
-    ranges, and does so in the same way when a task is retried.
+    ranges, and does so in the same way when a task is retried. The number of ranges is fixed, because
+    equal rows compress to almost nothing, and Spark would merge theirs again.
     """
     ordered = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order, "_origin")
+        .repartitionByRange(fixed_partitions(rows.sparkSession), *order, "_origin")
+        .sortWithinPartitions(*order)
         .select(*rows.columns, F.monotonically_increasing_id().alias("_id"))
     ).withColumn("_range", F.shiftright("_id", _PARTITION_SHIFT))
 

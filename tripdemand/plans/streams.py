@@ -17,7 +17,7 @@ from tripdemand.schemas import CELL, CELL_WINDOW, ZONE, ZONE_WINDOW
 from tripdemand.settings import PREDICT_FROM, TRIGGER_INTERVAL, WARMUP, utc
 from tripdemand.sources.topics import EARLIEST, LATEST, FolderTopic
 from tripdemand.streaming import counts, features, lateness, replay, scoring
-from tripdemand.streaming.consumer import Consumer, has_committed, run_until
+from tripdemand.streaming.consumer import Consumer, has_committed, last_revisions, run_until
 from tripdemand.workspace import new_work_folder
 
 # Moments in the archive at which a consumer is restarted, and at which a new one joins.
@@ -117,7 +117,7 @@ WITH {_PARSED} SELECT msg_offset, pickup_datetime, start_lon, start_lat FROM par
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running pickup count of every zone and quarter hour, once the stream has caught up."""
     consumer = _all_at_once(spark, data_dir, counts.start_count_updates)
-    totals = counts.current_counts(counts.read_count_updates(spark, consumer.output))
+    totals = last_revisions(counts.read_count_updates(spark, consumer.output))
     return totals.select("window_start", window_end(), *CELL, "trip_count")
 
 

@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -41,6 +43,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle that Spark cannot, or must not, coalesce afterwards.
+
+    That is the session's own setting if it has one. Spark's default is far too many for one machine,
+    and too few for a large cluster.
+    """
+    chosen = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if chosen is not None:
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and put the earlier values back afterwards, one thread at a time."""

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripdemand.functions.times import interval_text
-from tripdemand.schemas import LONG, schema
-from tripdemand.session import is_local, temporary_settings
+from tripdemand.schemas import CELL_WINDOW, LONG, schema
+from tripdemand.session import SHUFFLE_PARTITIONS, fixed_partitions, temporary_settings
 from tripdemand.settings import ALLOWED_LATENESS, GRID, TRIGGER_INTERVAL, Grid
 from tripdemand.sources import files
 from tripdemand.sources.tables import read_parquet
@@ -24,7 +25,6 @@ EPOCH = "epoch_id"
 BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.1
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # On a mounted disk Spark's default checkpoint writer starts several shell commands for each file that
 # it renames. This one uses the operating system's own rename, which is just as atomic there.
@@ -47,10 +47,8 @@ def start_query(
         # older. These queries have at most one, and so get the same rule however batches are timed.
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
         "spark.sql.streaming.noDataMicroBatches.enabled": str(run_when_idle).lower(),
+        SHUFFLE_PARTITIONS: str(fixed_partitions(spark)),
     }
-    if is_local(spark) and spark.conf.get(_STATE_PARTITIONS, None) is None:
-        # A stream cannot coalesce partitions, and each of Spark's default 200 would write files in every batch.
-        settings[_STATE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     if files.is_mounted(spark, checkpoint):
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAME
     schedule = {"availableNow": True} if trigger is None else {"processingTime": interval_text(trigger)}
@@ -121,3 +119,10 @@ class Consumer:
 def read_epochs(spark: SparkSession, output: str, columns: StructType) -> DataFrame:
     """Everything stored by :meth:`Consumer.write_epoch`, with its ``epoch_id``."""
     return read_parquet(spark, output, "stream output", schema(columns, epoch_id=LONG))
+
+
+def last_revisions(stored: DataFrame) -> DataFrame:
+    """The newest row of each cell and window in :func:`read_epochs`. No batch stores one twice, so none tie."""
+    columns = stored.drop(EPOCH).columns
+    newest = (F.max_by(name, EPOCH).alias(name) for name in columns if name not in CELL_WINDOW)
+    return stored.groupBy(*CELL_WINDOW).agg(*newest).select(*columns)

@@ -46,6 +46,7 @@ def start_decoding(spark: SparkSession, consumer: Consumer) -> StreamingQuery:
 
 
 def read_decoded_events(spark: SparkSession, output: str) -> DataFrame:
+    """What :func:`start_decoding` has stored."""
     return read_parquet(spark, output, "decoded events", schema(schema(msg_offset=LONG), EVENTS))
 
 
@@ -55,18 +56,15 @@ def start_count_updates(spark: SparkSession, consumer: Consumer) -> StreamingQue
 
 
 def read_count_updates(spark: SparkSession, output: str) -> DataFrame:
+    """What :func:`start_count_updates` has stored, with the batch of each total."""
     return read_epochs(spark, output, CELL_COUNTS)
 
 
-def current_counts(updates: DataFrame) -> DataFrame:
-    """The last total of every cell and window. Totals only rise, so it is also the largest."""
-    return updates.groupBy(*CELL_WINDOW).agg(F.max("trip_count").alias("trip_count"))
-
-
 def start_closed_windows(spark: SparkSession, consumer: Consumer) -> StreamingQuery:
     """Store each window's total once, when the window closes."""
     return consumer.append_rows(topic_counts(spark, consumer), run_when_idle=True)
 
 
 def read_closed_windows(spark: SparkSession, output: str) -> DataFrame:
+    """What :func:`start_closed_windows` has stored."""
     return read_parquet(spark, output, "closed windows", CELL_COUNTS)

@@ -25,15 +25,14 @@ _STORED = schema(ACCOUNT, newest_pickup=TIMESTAMP)
 
 
 def account_for(
-    messages: DataFrame, newest_before: Column, lateness: timedelta = ALLOWED_LATENESS, grid: Grid = GRID
+    parsed: DataFrame, newest_before: Column, lateness: timedelta = ALLOWED_LATENESS, grid: Grid = GRID
 ) -> DataFrame:
-    """One row for a batch of messages, given the newest valid pickup of all batches before it, or null."""
+    """One row for a batch of parsed messages, given the newest valid pickup of all batches before it, or null."""
     valid = F.col("is_valid")
     watermark = newest_before - F.lit(lateness)
     closed = F.coalesce(window_end(grid) <= watermark, F.lit(False))
     return (
-        parse_messages(messages)
-        .withColumn("window_start", floor_time(F.col("pickup_datetime"), grid.window))
+        parsed.withColumn("window_start", floor_time(F.col("pickup_datetime"), grid.window))
         .withColumn("closed", closed)
         .agg(
             F.count("*").alias("message_count"),
@@ -49,15 +48,17 @@ def account_for(
 def start_lateness_monitor(spark: SparkSession, consumer: Consumer) -> StreamingQuery:
     """Store one account per batch. Each hands the newest pickup seen so far on to the next."""
 
-    def record(messages: DataFrame, epoch: int) -> None:
+    def record(parsed: DataFrame, epoch: int) -> None:
         newest = F.lit(None).cast("timestamp")
         if epoch > 0:
-            previous = messages.sparkSession.read.schema(_STORED).parquet(consumer.epoch_folder(epoch - 1))
+            previous = parsed.sparkSession.read.schema(_STORED).parquet(consumer.epoch_folder(epoch - 1))
             newest = previous.select("newest_pickup").scalar()
-        consumer.write_epoch(account_for(messages, newest, consumer.lateness, consumer.grid), epoch)
+        consumer.write_epoch(account_for(parsed, newest, consumer.lateness, consumer.grid), epoch)
 
-    return consumer.for_each_batch(consumer.messages(spark).select("msg_value"), record)
+    stream = parse_messages(consumer.messages(spark)).select("is_valid", "pickup_datetime")
+    return consumer.for_each_batch(stream, record)
 
 
 def read_accounts(spark: SparkSession, output: str) -> DataFrame:
+    """What :func:`start_lateness_monitor` has stored."""
     return read_epochs(spark, output, ACCOUNT)
