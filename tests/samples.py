@@ -222,6 +222,7 @@ def _awkward_trips(chance: random.Random) -> list[dict]:
         *(trip(start_lon=lon, start_lat=lat) for lon, lat in borders),
         trip(seconds=-600, trip_distance=-2.0),
         trip(seconds=3600, trip_distance=100.0),
+        trip(datetime.min, store_and_forward=1.0),
         {},
     ]
     return rows + [trip(at("01:05"))] * (len(rows) // 2)
@@ -261,7 +262,8 @@ def _awkward_log(chance: random.Random) -> list[dict]:
         )
         for _ in range(200)
     ]
-    return [*rows, revision(9, at("12:00", 30), 5, 4), *[rows[0]] * 100]
+    strays = [revision(9, at("12:00", 30), 5, 4), revision(9, datetime(1, 6, 1), 1, 1)]
+    return [*rows, *strays, *[rows[0]] * 100]
 
 
 def write_awkward_tables(folder: Path) -> str:

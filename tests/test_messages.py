@@ -89,7 +89,9 @@ def test_publishing_fails_clearly_without_a_source_or_without_events(spark, tmp_
 def test_a_second_publication_continues_the_offsets(spark, tmp_path):
     source = samples.write(tmp_path / "events", EVENTS, [event(at(f"{hour:02}:00")) for hour in (9, 1, 5)])
     topic = topics.FolderTopic(f"{tmp_path}/topic")
-    assert [publish_events(spark, source, topic, limit) for limit in (2, 0)] == [2, 3]
+    assert publish_events(spark, source, topic, limit=2) == 2
+    topic.append(samples.table(spark, MESSAGES, []))
+    assert publish_events(spark, source, topic, limit=0) == 3
     sent = sorted(rows_of(messages.decode_events(read_messages(spark, topic.path))))
     assert [(offset, pickup.hour) for offset, pickup, _, _ in sent] == [(1, 1), (2, 5), (3, 1), (4, 5), (5, 9)]
 

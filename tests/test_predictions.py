@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.samples import LOG, at, revision
 from tripdemand.jobs.maps import export_frames, read_frames
 from tripdemand.operators import frames, predictions
+from tripdemand.plans.predictions import stream_upsert_predictions
 from tripdemand.streaming import upsert
 
 
@@ -92,6 +93,12 @@ def test_upserts_resume_ignore_older_revisions_and_leave_other_dates_alone(spark
     assert sorted(Path(table, "window_date=2009-01-28").iterdir()) == other_date
 
 
+def test_a_log_can_be_replayed_whatever_its_batch_numbers(spark, tmp_path):
+    rows = [revision(epoch, at("08:00"), 1, 1) for epoch in (2**63 - 1, 0, -(2**63))]
+    merged = stream_upsert_predictions(spark, samples.write_tables(tmp_path, prediction_log=rows))
+    assert rows_of(merged.select("epoch_id")) == [(2**63 - 1,)]
+
+
 def test_an_upsert_that_dies_while_swapping_a_date_loses_nothing_when_retried(spark, tmp_path):
     table, pending = tmp_path / "table", f"{tmp_path}/pending"
     table.mkdir()

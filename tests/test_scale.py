@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tripdemand import workspace
+from tripdemand.functions.times import on_days
 from tripdemand.operators import cleaning, ordering
 from tripdemand.operators.demand import demand_features
 from tripdemand.operators.messages import decode_events
@@ -70,6 +71,13 @@ def test_results_as_large_as_their_input_never_meet_in_one_task(spark, awkward_t
     assert "SinglePartition" not in plan_of(query(spark, awkward_tables))
 
 
+def test_a_choice_of_days_prunes_partitions(spark, plan_of, tmp_path):
+    days = spark.range(3).withColumn("day", F.date_from_unix_date(F.col("id").cast("int")))
+    days.write.partitionBy("day").parquet(f"{tmp_path}/table")
+    chosen = spark.read.parquet(f"{tmp_path}/table").where(on_days("day", [1]))
+    assert re.search(r"PartitionFilters: \[[^]]*unix_date", plan_of(chosen)) and chosen.first().id == 1
+
+
 def test_a_table_of_equal_rows_is_not_numbered_in_one_task(spark):
     equal = spark.range(0, 9_000, numPartitions=18).select((F.col("id") < 0).alias("x"))
     numbered = ordering.number_rows(equal, ["x"], "position")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import signal
 import threading
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -46,7 +46,14 @@ def _bounds(args: Namespace) -> SplitBounds:
 
 
 def _topic(args: Namespace) -> Topic:
-    return KafkaTopic(args.brokers, args.topic) if args.brokers else FolderTopic(args.topic)
+    return KafkaTopic(args.brokers, args.topic, dict(args.kafka_option)) if args.brokers else FolderTopic(args.topic)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError(f"{text!r} is not of the form key=value")
+    return key, value
 
 
 def _trigger(args: Namespace) -> timedelta | None:
@@ -175,6 +182,7 @@ _OPTIONS = {
     "checkpoint": dict(required=True, help="folder in which the stream keeps its progress"),
     "topic": dict(required=True, help="Kafka topic; without --brokers, a folder that stands in for one"),
     "brokers": dict(help="Kafka bootstrap servers"),
+    "kafka-option": dict(type=_setting, action="append", default=[], help="key=value for Spark's Kafka connector"),
     "load": dict(required=True, help="name of the load; merging the same name again changes nothing"),
     "params": dict(help="JSON file written by tune; the default parameters apply if there is none"),
     "grids": dict(help='JSON file such as {"gbt": {"parameter": "maxDepth", "values": [3, 6]}}'),
@@ -193,8 +201,9 @@ _OPTIONS = {
     "latest-only": dict(action="store_true", help="use only the latest revision of each zone and window"),
 }
 
+_TOPIC = ("topic", "brokers", "kafka-option")
 _SCHEDULE = ("checkpoint", "trigger-seconds", "once")
-_CONSUMER = ("topic", "brokers", "starting-offsets", "output", *_SCHEDULE)
+_CONSUMER = (*_TOPIC, "starting-offsets", "output", *_SCHEDULE)
 
 _COMMANDS: dict[Command, tuple[str, ...]] = {
     explore: ("trips", "output"),
@@ -206,7 +215,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     diagnose: ("features", "model", "validation-from", "test-from"),
     score_batch: ("features", "model", "output", "test-from"),
     prepare_events: ("trips", "output", "test-from", "test-until", "files"),
-    publish: ("events", "topic", "brokers", "limit"),
+    publish: ("events", *_TOPIC, "limit"),
     score_stream: (*_CONSUMER, "model", "predict-from", "emit"),
     monitor_lateness: _CONSUMER,
     upsert: ("predictions", "output", *_SCHEDULE),

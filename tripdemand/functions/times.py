@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -37,6 +38,11 @@ def in_period(moment: Column, period: Period) -> Column:
     return (moment >= F.lit(period.start)) & (moment < F.lit(period.end))
 
 
+def on_days(date: Column | str, days: Iterable[int]) -> Column:
+    """Whether a date is among ``days``, counted from 1970. Numbers, unlike Python's dates, hold any stray year."""
+    return F.unix_date(date).isin(list(days))
+
+
 def floor_time(moment: Column, length: timedelta) -> Column:
     """The start of the tumbling window of that length in which ``moment`` lies."""
     seconds = F.unix_seconds(moment)

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 import re
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tripdemand.functions.numbers import all_of
+from tripdemand.functions.times import on_days
 from tripdemand.operators.demand import count_demand, with_lags
 from tripdemand.schemas import CELL, CELL_COUNTS, CELL_WINDOW, LONG, STRING, schema
 from tripdemand.settings import GRID, Grid
@@ -48,9 +48,9 @@ class DemandTable:
         """
         self._record(events, load)
         months, months_with_lags = self._months_touched_by(load)
-        counts = self._loads().where(F.col("month").isin(months_with_lags))
-        stored = self.read().where(F.col("month").isin(months))
-        compared = materialize(self._rebuilt(counts, stored).where(F.col("month").isin(months)))
+        counts = self._loads().where(on_days("month", months_with_lags))
+        stored = self.read().where(on_days("month", months))
+        compared = materialize(self._rebuilt(counts, stored).where(on_days("month", months)))
 
         changes = compared.where(F.col("change").isNotNull())
         if not changes.isEmpty():
@@ -85,13 +85,13 @@ class DemandTable:
         columns = schema(CELL_COUNTS, load=STRING, month=DateType())
         return read_parquet(self.spark, f"{self.path}/loads", "loads", columns)
 
-    def _months_touched_by(self, load: str) -> tuple[list[date], list[date]]:
+    def _months_touched_by(self, load: str) -> tuple[set[int], set[int]]:
         """The months in which a load can change a count or a lag, and those with the months that their lags reach."""
         steps = (0, *self.grid.lag_steps)
         reached = F.explode(F.array_distinct(F.array(*(self._month(step) for step in steps)))).alias("window_start")
         months = self._loads().where(F.col("load") == load).select(reached).distinct()
-        pairs = months.select("window_start", self._month(-max(steps))).collect()
-        return [month for month, _ in pairs], sorted({month for pair in pairs for month in pair})
+        pairs = months.select(F.unix_date("window_start"), F.unix_date(self._month(-max(steps)))).collect()
+        return {month for month, _ in pairs}, {month for pair in pairs for month in pair}
 
     def _rebuilt(self, counts: DataFrame, stored: DataFrame) -> DataFrame:
         """The rows that the loads' ``counts`` add up to, with their ``change`` from ``stored`` or null for none.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripdemand.functions.numbers import quantile_bucket
 from tripdemand.jobs.maps import export_frames, read_frames
 from tripdemand.operators import frames, predictions
 from tripdemand.plans import inputs, sql
@@ -63,7 +64,8 @@ def stream_upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     log = inputs.prediction_log(spark, data_dir)
     first, last = log.agg(F.min("epoch_id"), F.max("epoch_id")).first()
     if first is not None:
-        delivery = F.width_bucket("epoch_id", F.lit(first), F.lit(last + 1), LOG_DELIVERIES)
+        cuts = (first + (last - first) * index // LOG_DELIVERIES for index in range(1, LOG_DELIVERIES))
+        delivery = quantile_bucket(F.col("epoch_id"), map(F.lit, cuts))
         for _ in append_segments(log, delivery, arriving):
             start_upsert(spark, arriving, table, f"{folder}/checkpoint").awaitTermination()
     return read_current_table(spark, table).drop("window_date")

@@ -76,10 +76,12 @@ class FolderTopic:
         return segments.append_segments(keyed, F.col(SEGMENT), self.path)
 
     def _last_offset(self, spark: SparkSession) -> int:
-        last = segments.next_segment(spark, self.path) - 1
-        if not last:
-            return 0
-        return read_messages(spark, f"{self.path}/{SEGMENT}={last}").agg(F.max("msg_offset")).first()[0]
+        """The highest offset in the newest segment that has messages; 0 for an empty topic."""
+        for segment in reversed(files.partition_values(spark, self.path, SEGMENT)):
+            (offset,) = read_messages(spark, f"{self.path}/{SEGMENT}={segment}").agg(F.max("msg_offset")).first()
+            if offset is not None:
+                return offset
+        return 0
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
 from tripdemand.functions.accuracy import prediction_errors
+from tripdemand.functions.times import on_days
 from tripdemand.operators.predictions import REVISION_ORDER, current_predictions
 from tripdemand.schemas import DOUBLE, LONG, PREDICTION_LOG, TIMESTAMP, ZONE_WINDOW, schema
 from tripdemand.sources import files
@@ -34,8 +35,8 @@ def read_current_table(spark: SparkSession, path: str) -> DataFrame:
 def _merged_dates(revisions: DataFrame, table: str) -> DataFrame:
     """The whole new content of the dates that ``revisions`` touch; other dates are not read."""
     window_date = F.to_date("window_start")
-    dates = revisions.agg(F.collect_set(window_date)).first()[0]
-    stored = read_current_table(revisions.sparkSession, table).where(F.col("window_date").isin(dates))
+    days = [day for (day,) in revisions.select(F.unix_date(window_date)).distinct().collect()]
+    stored = read_current_table(revisions.sparkSession, table).where(on_days("window_date", days))
     columns = (*ZONE_WINDOW, *REVISION_ORDER)
     winners = current_predictions(stored.select(*columns).unionByName(revisions.select(*columns)))
     return winners.withColumns({**prediction_errors(), "window_date": window_date})
