@@ -28,7 +28,7 @@ def model_frame(table: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Splits:
-    """A model frame divided by time, so that no model is judged on windows earlier than those it learned from.
+    """A model frame divided by time, so that no model is measured on windows earlier than those it learned from.
 
     Each split is a plain range of ``window_start``, which reaches the Parquet scan.
     """

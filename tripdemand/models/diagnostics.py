@@ -15,7 +15,7 @@ from tripdemand.operators.predictions import accuracy_by_demand
 from tripdemand.schemas import ZONE_WINDOW
 from tripdemand.settings import SEED
 
-ROWS_PER_RING = 250
+_ROWS_PER_RING = 250
 _RINGS_PER_TASK = 2_000
 
 # For each metric, the direction in which a worse model moves it.
@@ -29,7 +29,7 @@ def _with_donor(rows: DataFrame, columns: Sequence[str], key: Sequence[str], see
     Rows are hashed into small rings and each takes from its neighbour. That is one even shuffle and no
     join, and the outcome depends on the keys and the seed but not on how the input is ordered or divided.
     """
-    rings = max(1, rows.count() // ROWS_PER_RING)
+    rings = max(1, rows.count() // _ROWS_PER_RING)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     seating = Window.partitionBy("repeat", "ring").orderBy(F.xxhash64(*key, "repeat", F.lit(seed)), *key)
     gift = F.struct(*columns)

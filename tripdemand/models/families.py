@@ -69,10 +69,11 @@ DEFAULT_PARAMS = {name: family.defaults for name, family in FAMILIES.items()}
 
 
 class EmptySplitError(ValueError):
-    """A period that a model must learn from, or be judged on, has no complete rows."""
+    """A period that a model must learn from, or be measured on, has no complete rows."""
 
 
 def family_named(name: str) -> Family:
+    """Look a family up, or fail listing the known ones."""
     if name not in FAMILIES:
         raise ValueError(f"Unknown model family {name!r}; choose from {', '.join(FAMILIES)}")
     return FAMILIES[name]
@@ -128,8 +129,8 @@ class TrainingSet:
     def _fit_centred(self, estimator: LinearRegression) -> PipelineModel:
         """Fit straight from the table, on features less their means.
 
-        The solution is the same, but the solver sums raw products, and these lose half their digits
-        to longitudes that differ only in the second decimal.
+        The solution is the same but far more precise. The solver sums products of raw values, in which
+        the small differences between longitudes near -74 would all but drown.
         """
         centred = {f"{name}_centred": f"{name} - ({mean!r}D)" for name, mean in self.feature_means.items()}
         columns = ", ".join(f"{value} AS {name}" for name, value in centred.items())

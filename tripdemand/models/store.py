@@ -27,16 +27,19 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str, **facts: An
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The pipeline that :func:`save_model` saved."""
     if not files.exists(spark, f"{path}/metadata"):
         raise FileNotFoundError(f"No saved model found at {path}")
     return PipelineModel.load(path)
 
 
 def read_metadata(spark: SparkSession, model_path: str) -> dict[str, Any]:
+    """The facts that were saved with a model."""
     return files.read_json(spark, files.require(spark, _metadata_path(model_path), "model metadata"))
 
 
 def write_params(spark: SparkSession, path: str, params: Mapping[str, Params]) -> None:
+    """Store parameters by family as the JSON file that :func:`read_params` takes."""
     files.write_json(spark, path, {family: dict(values) for family, values in params.items()})
 
 

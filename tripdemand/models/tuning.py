@@ -1,7 +1,7 @@
 """Cross-validation over blocks of time.
 
 Neighbouring windows share their lags, so folds drawn row by row would let a model see nearly the very
-rows that it is judged on. Each fold is therefore one unbroken period.
+rows that it is measured on. Each fold is therefore one unbroken period.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from tripdemand.functions import measures, sketches
 from tripdemand.functions.columns import computed_once, named, record
 from tripdemand.functions.numbers import bin_index, is_finite
 from tripdemand.operators.cleaning import DROPOFF_TIME, PICKUP_TIME, typed_columns
-from tripdemand.operators.literals import literal_table
+from tripdemand.operators.literals import fill_slots, literal_table
 from tripdemand.operators.quantiles import Distribution
 from tripdemand.schemas import STRING, schema
 
@@ -107,13 +107,10 @@ def measure_quantiles(trips: DataFrame) -> DataFrame:
         .select(F.inline("summaries"))
         .groupBy("measure")
         .agg(F.sum("size").alias("value_count"), sketches.merged_quantiles("sketch", [0.5, 0.99]).alias("marks"))
-    )
-    return (
-        literal_table(trips.sparkSession, [(name,) for name in plausible], schema(measure=STRING))
-        .join(merged, "measure", "left")
-        .fillna(0, ["value_count"])
         .select("measure", "value_count", F.col("marks")[0].alias("median"), F.col("marks")[1].alias("p99"))
     )
+    names = literal_table(trips.sparkSession, [(name,) for name in plausible], schema(measure=STRING))
+    return fill_slots(names, merged, "measure", "value_count")
 
 
 def fare_by_distance(trips: DataFrame, last_mile: int = 50) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small constant tables."""
+"""Small constant tables, and reports that must list every one of their rows."""
 
 from __future__ import annotations
 
@@ -18,3 +18,12 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructT
         for row in rows
     )
     return spark.range(0, 1, numPartitions=1).select(as_rows(literals))
+
+
+def fill_slots(slots: DataFrame, found: DataFrame, key: str, *counts: str) -> DataFrame:
+    """Every slot in its order, with what was found for it; the ``counts`` of the others are zero.
+
+    ``found`` must be aggregated by ``key``. It is then about as small as ``slots``, and safe to broadcast.
+    """
+    filled = slots.join(F.broadcast(found), key, "left").fillna(0, list(counts))
+    return filled.select(*slots.columns, *found.drop(key).columns)

@@ -11,7 +11,7 @@ from tripdemand.functions.measures import tip_percentage
 from tripdemand.functions.numbers import finite_or_null, is_finite
 from tripdemand.functions.times import MONTH_FORMAT, floor_time
 from tripdemand.operators.cleaning import PICKUP_TIME, typed_columns
-from tripdemand.operators.literals import literal_table
+from tripdemand.operators.literals import fill_slots, literal_table
 from tripdemand.operators.ordering import rank_by_count
 from tripdemand.schemas import INT, STRING, schema
 
@@ -35,16 +35,10 @@ def _rolled_up(hourly: DataFrame, key: Column) -> DataFrame:
     return hourly.groupBy(key).agg(F.sum("trip_count").alias("trip_count"))
 
 
-def _zero_filled(slots: DataFrame, counts: DataFrame, key: str) -> DataFrame:
-    """Every slot with its count. ``counts`` has at most one row per slot and one for null."""
-    filled = F.coalesce("trip_count", F.lit(0)).alias("trip_count")
-    return slots.join(F.broadcast(counts), key, "left").select(*slots.columns, filled)
-
-
 def trips_by_hour(hourly: DataFrame) -> DataFrame:
     """Pickups in each of the 24 hours of the day, from :func:`hourly_pickups`."""
     hours = hourly.sparkSession.range(0, 24, numPartitions=1).select(F.col("id").cast("int").alias("hour"))
-    return _zero_filled(hours, _rolled_up(hourly, F.hour("pickup_hour").alias("hour")), "hour").orderBy("hour")
+    return fill_slots(hours, _rolled_up(hourly, F.hour("pickup_hour").alias("hour")), "hour", "trip_count")
 
 
 def trips_by_weekday(hourly: DataFrame) -> DataFrame:
@@ -55,7 +49,7 @@ def trips_by_weekday(hourly: DataFrame) -> DataFrame:
         schema(day_order=INT, day_name=STRING, dayofweek=INT),
     )
     counts = _rolled_up(hourly, F.dayofweek("pickup_hour").alias("dayofweek"))
-    return _zero_filled(week, counts, "dayofweek").orderBy("day_order")
+    return fill_slots(week, counts, "dayofweek", "trip_count")
 
 
 def trips_by_month(hourly: DataFrame) -> DataFrame:

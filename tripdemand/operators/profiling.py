@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 from tripdemand.functions import sketches
 from tripdemand.functions.columns import as_rows, named, quoted, record
 from tripdemand.functions.numbers import finite_or_null, is_finite, rounded_ratio
-from tripdemand.operators.literals import literal_table
+from tripdemand.operators.literals import fill_slots, literal_table
 from tripdemand.operators.quantiles import QUARTILES, Distribution
 from tripdemand.schemas import INT, STRING, schema
 
@@ -59,6 +59,7 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 def rank_nulls(profile: DataFrame) -> DataFrame:
     """:func:`null_profile` from null counts that are known already, as in a :func:`column_profile`."""
+    # The window sees one row per column.
     rank = F.rank().over(Window.orderBy(F.desc("null_count")))
     ranked = profile.select("column_name", "total_rows", "null_count", _null_percentage(), rank.alias("null_rank"))
     return ranked.orderBy("null_rank", "column_name")
@@ -79,10 +80,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
     Numbers get their range, approximate quartiles, mean and sample deviation, over finite values.
     Text, dates and times get their smallest and largest value as text.
     """
+    columns, summaries = _column_list(rows.sparkSession, rows.schema), _merged_summaries(_partial_summaries(rows))
     return (
-        _column_list(rows.sparkSession, rows.schema.fields)
-        .join(_merged_summaries(_partial_summaries(rows)), "position", "left")
-        .fillna(0, ["total_rows", "non_null_count", "distinct_count_approx"])
+        fill_slots(columns, summaries, "position", "total_rows", "non_null_count", "distinct_count_approx")
         .withColumn("null_count", F.col("total_rows") - F.col("non_null_count"))
         .select(
             "column_name",
@@ -103,7 +103,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def _column_list(spark: SparkSession, fields: Sequence[StructField]) -> DataFrame:
+def _column_list(spark: SparkSession, fields: Iterable[StructField]) -> DataFrame:
     """One row per field, so that a report also lists the columns that have no values."""
     described = [(position, field.name, field.dataType.simpleString()) for position, field in enumerate(fields)]
     return literal_table(spark, described, schema(position=INT, column_name=STRING, data_type=STRING))
@@ -178,9 +178,6 @@ def exact_quartiles(rows: DataFrame) -> DataFrame:
     sizes = distribution.counts.groupBy("position").agg(
         F.sum("frequency").alias("value_count"), F.count("*").alias("distinct_count")
     )
-    return (
-        _column_list(rows.sparkSession, fields)
-        .join(sizes.join(distribution.quantiles(QUARTILES), "position"), "position", "left")
-        .fillna(0, ["value_count", "distinct_count"])
-        .drop("position", "data_type")
-    )
+    found = sizes.join(distribution.quantiles(QUARTILES), "position")
+    columns = _column_list(rows.sparkSession, fields)
+    return fill_slots(columns, found, "position", "value_count", "distinct_count").drop("position", "data_type")

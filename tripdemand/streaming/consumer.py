@@ -43,7 +43,7 @@ def start_query(
     ``run_when_idle`` adds a batch whenever the watermark has moved, for queries that emit on that event.
     """
     settings = {
-        # To support chains of stateful operators, Spark judges lateness by a watermark that is one batch
+        # To support chains of stateful operators, Spark decides lateness by a watermark that is one batch
         # older. These queries have at most one, and so get the same rule however batches are timed.
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
         "spark.sql.streaming.noDataMicroBatches.enabled": str(run_when_idle).lower(),

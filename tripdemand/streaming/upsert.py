@@ -35,6 +35,7 @@ def read_current_table(spark: SparkSession, path: str) -> DataFrame:
 def _merged_dates(revisions: DataFrame, table: str) -> DataFrame:
     """The whole new content of the dates that ``revisions`` touch; other dates are not read."""
     window_date = F.to_date("window_start")
+    # One number per calendar day, however large the batch.
     days = [day for (day,) in revisions.select(F.unix_date(window_date)).distinct().collect()]
     stored = read_current_table(revisions.sparkSession, table).where(on_days("window_date", days))
     columns = (*ZONE_WINDOW, *REVISION_ORDER)
