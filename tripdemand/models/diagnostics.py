@@ -15,6 +15,7 @@ from tripdemand.operators.predictions import accuracy_by_demand
 from tripdemand.schemas import ZONE_WINDOW
 from tripdemand.settings import SEED
 
+# Rings are small enough that even a few thousand rows keep all cores busy.
 _ROWS_PER_RING = 250
 _RINGS_PER_TASK = 2_000
 
