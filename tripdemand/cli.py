@@ -107,7 +107,8 @@ def tune(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Compare the model families, then refit, test and save the best."""
-    training.train_best_model(spark, args.features, args.model, args.params, _bounds(args)).show(_SHOWN_ROWS)
+    comparison = training.train_best_model(spark, args.features, args.model, args.params, _bounds(args), args.families)
+    comparison.show(_SHOWN_ROWS)
 
 
 def diagnose(spark: SparkSession, args: Namespace) -> None:
@@ -188,6 +189,7 @@ _OPTIONS = {
     "grids": dict(help='JSON file such as {"gbt": {"parameter": "maxDepth", "values": [3, 6]}}'),
     "fold-ends": dict(type=utc, nargs="+", default=tuning.DEFAULT_FOLD_ENDS, help="the time at which each fold ends"),
     "family": dict(choices=list(FAMILIES), default="gbt", help="default: %(default)s"),
+    "families": dict(choices=list(FAMILIES), nargs="+", default=list(FAMILIES), help="default: all"),
     "validation-from": dict(type=utc, default=settings.VALIDATION_FROM, help="default: %(default)s"),
     "test-from": dict(type=utc, default=settings.TEST_PERIOD.start, help="included; default: %(default)s"),
     "test-until": dict(type=utc, default=settings.TEST_PERIOD.end, help="excluded; default: %(default)s"),
@@ -211,7 +213,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     build_features: ("trips", "output"),
     merge_load: ("trips", "output", "load"),
     tune: ("features", "output", "grids", "fold-ends"),
-    train: ("features", "model", "params", "validation-from", "test-from"),
+    train: ("features", "model", "params", "families", "validation-from", "test-from"),
     diagnose: ("features", "model", "validation-from", "test-from"),
     score_batch: ("features", "model", "output", "test-from"),
     prepare_events: ("trips", "output", "test-from", "test-until", "files"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripdemand.models import diagnostics, store, tuning
 from tripdemand.models.dataset import TEST, Splits, model_frame
-from tripdemand.models.families import TrainingSet, family_named
+from tripdemand.models.families import FAMILIES, TrainingSet, with_defaults
 from tripdemand.models.scoring import score, spread_for
 from tripdemand.models.selection import select_model
 from tripdemand.schemas import ZONE, require_columns
@@ -40,9 +40,11 @@ def train_best_model(
     model_path: str,
     params_path: str | None = None,
     bounds: SplitBounds = SPLIT_BOUNDS,
+    families: Sequence[str] = tuple(FAMILIES),
 ) -> DataFrame:
-    """Compare the families, save the refitted winner with its metadata, and return the comparison."""
-    params = store.read_params(spark, params_path)
+    """Compare the ``families``, save the refitted winner with its metadata, and return the comparison."""
+    tuned = store.read_params(spark, params_path)
+    params = {family: with_defaults(family, tuned.get(family)) for family in families}
     selection = select_model(Splits.of(read_features(spark, features_path), bounds), params)
     final = selection.final
     store.save_model(
@@ -65,7 +67,7 @@ def train_family(
     spark: SparkSession, features_path: str, model_path: str, family: str, until: datetime = SPLIT_BOUNDS.test_from
 ) -> None:
     """Fit a family that is already chosen on all windows before ``until``, and save it with its metadata."""
-    params = family_named(family).defaults
+    params = with_defaults(family)
     frame = model_frame(read_features(spark, features_path))
     training = TrainingSet.of(frame.where(F.col("window_start") < F.lit(until)))
     model = training.fit_or_abstain(family, params)

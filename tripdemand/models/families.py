@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 import math
 import threading
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -33,13 +32,12 @@ log = logging.getLogger(__name__)
 
 Params = Mapping[str, Any]
 
-# Growing trees takes hundreds of short Spark jobs. With fewer rows than this a task costs more to
-# start than to run, and with more than the upper bound its share of the cached input crowds an executor.
-_MIN_ROWS_PER_TASK = 8_000
+# Growing trees takes hundreds of short Spark jobs, in which starting a task costs about as much as this
+# many rows do. With more rows than the upper bound, a task's share of the cached input crowds an executor.
+_TASK_COST_IN_ROWS = 2_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
-# From fewer rows than this a tree of a forest may draw none at all, and would then predict zero.
-_MIN_ROWS_TO_RESAMPLE = 25
+_CENTRED = "_centred"
 
 
 @dataclass(frozen=True)
@@ -79,10 +77,29 @@ def family_named(name: str) -> Family:
     return FAMILIES[name]
 
 
+def with_defaults(family: str, params: Params | None = None) -> Params:
+    """``params`` laid over the family's defaults."""
+    return {**family_named(family).defaults, **(params or {})}
+
+
 def build_estimator(family: str, params: Params | None = None) -> Estimator:
     """The family's estimator with ``params`` laid over its defaults."""
     spec = family_named(family)
-    return spec.estimator(labelCol=LABEL, **{**spec.fixed, **spec.defaults, **(params or {})})
+    return spec.estimator(labelCol=LABEL, **{**spec.fixed, **with_defaults(family, params)})
+
+
+def unused_features(model: PipelineModel) -> list[str]:
+    """The features that a fit left out because they were constant in its training rows."""
+    for stage in model.stages:
+        if isinstance(stage, VectorAssembler):
+            used = {name.removesuffix(_CENTRED) for name in stage.getInputCols()}
+            return [name for name in FEATURES if name not in used]
+    return []
+
+
+def task_count(rows: int) -> int:
+    """Into how many tasks a fit divides its rows. Trees sample per task, so the cluster must have no say in it."""
+    return max(1, math.isqrt(rows // _TASK_COST_IN_ROWS), math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
 @dataclass(frozen=True)
@@ -92,32 +109,35 @@ class TrainingSet:
     frame: DataFrame
     size: int
     feature_means: Mapping[str, float]
+    label_range: tuple[float, float]
+    _vectors: dict[Sequence[str], DataFrame] = field(default_factory=dict, init=False, repr=False)
     _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @classmethod
     def of(cls, frame: DataFrame) -> TrainingSet:
-        """Count the rows and find the features that vary, in one pass.
-
-        A constant feature offers a tree no split, and in a linear model it repeats the intercept,
-        which would push MLlib off its exact solver.
-        """
+        """Count the rows, and find the range of the label and the means of the features that vary, in one pass."""
         described = (record(mean=F.avg(name), varies=F.min(name) < F.max(name)).alias(name) for name in FEATURES)
-        facts = frame.agg(F.count("*").alias("size"), *described).first()
+        labels = F.struct(F.min(LABEL), F.max(LABEL)).alias("labels")
+        facts = frame.agg(F.count("*").alias("size"), labels, *described).first()
         features = [name for name in FEATURES if facts[name].varies] or FEATURES
-        return cls(frame, facts.size, {name: facts[name].mean for name in features})
+        return cls(frame, facts.size, {name: facts[name].mean for name in features}, tuple(facts.labels))
 
     def fit(self, family: str, params: Params | None = None) -> PipelineModel:
-        """A pipeline that turns the feature columns into ``prediction``."""
+        """A pipeline that turns the feature columns into ``prediction``.
+
+        Trees get all features. The two linear families give a constant one the weight zero by leaving it out:
+        it would repeat the intercept, and push MLlib off its exact solver.
+        """
         estimator = build_estimator(family, params)
         if not self.size:
             raise EmptySplitError(f"There are no rows to fit {family} on")
         if isinstance(estimator, LinearRegression):
             return self._fit_centred(estimator)
-        if isinstance(estimator, RandomForestRegressor) and self.size < _MIN_ROWS_TO_RESAMPLE:
-            estimator.setBootstrap(False)
-        with self._lock:
-            vectors = self._stored_vectors
-        return PipelineModel([assembler(self.feature_means), estimator.fit(vectors)])
+        features = tuple(self.feature_means) if isinstance(estimator, GeneralizedLinearRegression) else FEATURES
+        stages = [assembler(features), estimator.fit(self._stored_vectors(features))]
+        if isinstance(estimator, RandomForestRegressor):
+            stages.append(self._within_label_range())
+        return PipelineModel(stages)
 
     def fit_or_abstain(self, family: str, params: Params | None = None) -> PipelineModel:
         """As :meth:`fit`, but without rows the model predicts nothing, so that reports come out empty."""
@@ -132,19 +152,25 @@ class TrainingSet:
         The solution is the same but far more precise. The solver sums products of raw values, in which
         the small differences between longitudes near -74 would all but drown.
         """
-        centred = {f"{name}_centred": f"{name} - ({mean!r}D)" for name, mean in self.feature_means.items()}
+        centred = {name + _CENTRED: f"{name} - ({mean!r}D)" for name, mean in self.feature_means.items()}
         columns = ", ".join(f"{value} AS {name}" for name, value in centred.items())
         centring = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
         return Pipeline(stages=[centring, assembler(centred), estimator]).fit(self.frame)
 
-    @cached_property
-    def _stored_vectors(self) -> DataFrame:
-        """The input of fits with many passes: spread evenly over as many tasks as it keeps busy, in a fixed order.
+    def _within_label_range(self) -> SQLTransformer:
+        """Keeps a forest among the counts it has seen. A tree that happened to draw no row at all predicts zero."""
+        low, high = self.label_range
+        bounded = f"least(greatest(prediction, {low!r}D), {high!r}D)"
+        return SQLTransformer(statement=f"SELECT * EXCEPT (prediction), {bounded} AS prediction FROM __THIS__")
+
+    def _stored_vectors(self, features: Sequence[str]) -> DataFrame:
+        """The input of fits with many passes: spread evenly over the tasks, in a fixed order.
 
         Trees draw their samples by row order, so the order makes a seeded fit repeatable, also when a
         lost executor's share is read again. Storing it also keeps the query plan out of every later task.
         """
-        cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, self.size // _MIN_ROWS_PER_TASK), math.ceil(self.size / _MAX_ROWS_PER_TASK))
-        rows = self.frame.repartition(tasks, *ZONE_WINDOW).sortWithinPartitions(*ZONE_WINDOW)
-        return materialize(assembler(self.feature_means).transform(rows).select("features", LABEL))
+        with self._lock:
+            if features not in self._vectors:
+                rows = self.frame.repartition(task_count(self.size), *ZONE_WINDOW).sortWithinPartitions(*ZONE_WINDOW)
+                self._vectors[features] = materialize(assembler(features).transform(rows).select("features", LABEL))
+            return self._vectors[features]

@@ -20,7 +20,7 @@ from tripdemand.models.families import (
     Params,
     TrainingSet,
     build_estimator,
-    family_named,
+    with_defaults,
 )
 from tripdemand.models.scoring import predict, spread_for
 from tripdemand.operators.literals import literal_table
@@ -69,7 +69,7 @@ def _fit_and_measure(family: str, params: Params, training: TrainingSet, measure
 
     per_split = predict(model, spread_for(measured, model)).groupBy("split").agg(*accuracy_metrics(*METRICS.names))
     metrics = {row.split: {name: row[name] for name in METRICS.names} for row in per_split.collect()}
-    return Candidate(family, {**family_named(family).defaults, **params}, model, seconds, metrics)
+    return Candidate(family, with_defaults(family, params), model, seconds, metrics)
 
 
 def compare_models(splits: Splits, params: Mapping[str, Params] = DEFAULT_PARAMS) -> list[Candidate]:

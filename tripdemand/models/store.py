@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from tripdemand.models.dataset import FEATURES, LABEL
-from tripdemand.models.families import DEFAULT_PARAMS, Params, family_named
+from tripdemand.models.families import DEFAULT_PARAMS, Params, unused_features, with_defaults
 from tripdemand.sources import files
 
 
@@ -23,7 +23,8 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str, **facts: An
     The file lies inside the model's folder, so it can never describe an earlier model.
     """
     model.write().overwrite().save(path)
-    files.write_json(spark, _metadata_path(path), {**facts, "features": list(FEATURES), "label": LABEL})
+    inputs = {"features": list(FEATURES), "unused_features": unused_features(model), "label": LABEL}
+    files.write_json(spark, _metadata_path(path), {**facts, **inputs})
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
@@ -44,10 +45,10 @@ def write_params(spark: SparkSession, path: str, params: Mapping[str, Params]) -
 
 
 def read_params(spark: SparkSession, path: str | None) -> Mapping[str, Params]:
-    """The families to compare and their parameters: those in the file if there is one, else the defaults."""
+    """The parameters of every family: its defaults, overlaid with what the file says if there is one."""
     if path is None or not files.exists(spark, path):
         return DEFAULT_PARAMS
     stored = files.read_json(spark, path)
     if not isinstance(stored, dict) or not stored:
         raise ValueError(f"{path} must map at least one model family to its parameters")
-    return {family: {**family_named(family).defaults, **values} for family, values in stored.items()}
+    return DEFAULT_PARAMS | {family: with_defaults(family, values) for family, values in stored.items()}

@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType
 
 from tripdemand.functions.accuracy import accuracy_metrics
 from tripdemand.models.dataset import LABEL
-from tripdemand.models.families import EmptySplitError, Params, TrainingSet, build_estimator
+from tripdemand.models.families import EmptySplitError, Params, TrainingSet, build_estimator, with_defaults
 from tripdemand.models.scoring import predict
 from tripdemand.models.selection import error_order
 from tripdemand.operators.literals import literal_table
@@ -29,23 +29,30 @@ from tripdemand.settings import VALIDATION_FROM, utc
 
 @dataclass(frozen=True)
 class SearchGrid:
-    """The values to try for one MLlib parameter, and other parameters to hold while doing so."""
+    """The values to try for one MLlib parameter.
+
+    ``held`` parameters apply to the search and to training afterwards; ``search_only`` ones just make trials cheap.
+    """
 
     parameter: str
     values: Sequence[float]
     held: Params = field(default_factory=dict)
+    search_only: Params = field(default_factory=dict)
 
     def params(self, value: float) -> Params:
         return {**self.held, self.parameter: value}
 
+    def trial_params(self, value: float) -> Params:
+        return {**self.params(value), **self.search_only}
+
 
 # Ensembles are kept small while searching, because every setting is fitted once per fold.
 DEFAULT_GRIDS = {
     "linear": SearchGrid("regParam", (0.1, 10.0)),
     "poisson": SearchGrid("regParam", (0.1, 10.0)),
     "decision_tree": SearchGrid("maxDepth", (6, 12)),
-    "random_forest": SearchGrid("maxDepth", (6, 12), {"numTrees": 20}),
-    "gbt": SearchGrid("maxDepth", (3, 6), {"maxIter": 20, "stepSize": 0.1}),
+    "random_forest": SearchGrid("maxDepth", (6, 12), search_only={"numTrees": 20}),
+    "gbt": SearchGrid("maxDepth", (3, 6), held={"stepSize": 0.1}, search_only={"maxIter": 20}),
 }
 
 # The three weeks of the training period.
@@ -54,7 +61,7 @@ DEFAULT_FOLD_ENDS = (utc("2009-01-08"), utc("2009-01-15"), VALIDATION_FROM)
 
 @dataclass(frozen=True)
 class Trial:
-    """One setting of one family, with its MAE on each fold after fitting on the others."""
+    """One setting of one family, the ``params`` to train it with, and its MAE on each fold, fitted on the others."""
 
     family: str
     setting: float
@@ -88,14 +95,14 @@ def cross_validate(
     """Try every setting on every fold of a model frame. Rows from the last fold's end on have no influence."""
     settings = [(family, value) for family, grid in grids.items() for value in grid.values]
     for family, value in settings:
-        build_estimator(family, grids[family].params(value))
+        build_estimator(family, grids[family].trial_params(value))
 
     spark, rows, folds = frame.sparkSession, _folded(frame, fold_ends), range(len(fold_ends))
     training = run_concurrently(spark, lambda fold: TrainingSet.of(rows.where(F.col("fold") != fold)), folds)
 
     def held_out_error(run: tuple[tuple[str, float], int]) -> float:
         (family, value), fold = run
-        model = training[fold].fit(family, grids[family].params(value))
+        model = training[fold].fit(family, grids[family].trial_params(value))
         held_out = predict(model, rows.where(F.col("fold") == fold))
         return held_out.agg(*accuracy_metrics("mae", actual=LABEL)).first().mae
 
@@ -103,7 +110,12 @@ def cross_validate(
     runs = list(product(reversed(settings), folds))
     errors = dict(zip(runs, run_concurrently(spark, held_out_error, runs), strict=True))
     return [
-        Trial(family, value, grids[family].params(value), tuple(errors[(family, value), fold] for fold in folds))
+        Trial(
+            family,
+            value,
+            with_defaults(family, grids[family].params(value)),
+            tuple(errors[(family, value), fold] for fold in folds),
+        )
         for family, value in settings
     ]
 
