@@ -10,7 +10,13 @@ from tests.compare import assert_same_rows, rows_of
 from tests.samples import LOG, at, revision
 from tripdemand.jobs.maps import export_frames, read_frames
 from tripdemand.operators import frames, predictions
-from tripdemand.plans.predictions import stream_upsert_predictions
+from tripdemand.plans.predictions import (
+    daily_prediction_metrics,
+    evaluate_stream_output,
+    prediction_error_by_hour,
+    stream_upsert_predictions,
+)
+from tripdemand.plans.training import baseline_model_metrics
 from tripdemand.streaming import upsert
 
 
@@ -39,6 +45,20 @@ def test_constant_demand_has_no_r2(spark):
     assert predictions.evaluate_predictions(rows).first().r2 is None
 
 
+@pytest.mark.parametrize(
+    "query", [evaluate_stream_output, daily_prediction_metrics, prediction_error_by_hour, baseline_model_metrics]
+)
+def test_constant_demand_has_no_r2_however_it_is_partitioned(spark, tmp_path, many_partitions, query):
+    sizes = {at(f"{hour:02}:00", 27 + hour % 5): 49 + hour**2 for hour in range(24)}
+    zones = [(start, -74 + zone / 100) for start, size in sizes.items() for zone in range(size)]
+    folder = samples.write_tables(
+        tmp_path,
+        prediction_log=[revision(1, start, 1, 2, lon) for start, lon in zones],
+        demand_history=[samples.history_row(start, 1, 2, 2, lon) for start, lon in zones[:147]],
+    )
+    assert set(rows_of(query(spark, folder).select("r2"))) == {(None,)}
+
+
 def test_the_error_of_a_frame_is_that_of_the_values_shown(spark):
     rows = log(spark, revision(1, at("08:00"), 10, 10.04), revision(1, at("08:00"), 20, 20.14, lon=-73.98))
     assert rows_of(frames.window_mae(rows)) == [(at("08:00"), 2, 0.05)]

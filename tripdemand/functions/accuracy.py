@@ -25,7 +25,8 @@ def accuracy_metrics(*names: str, actual: str = "trip_count") -> list[Column]:
         "bias": F.avg(errors["error"]),
         "mae": F.avg(errors["abs_error"]),
         "rmse": F.sqrt(squared_error),
-        "r2": 1.0 - F.try_divide(squared_error, F.var_pop(actual)),
+        # Merging the tasks' variances of a constant leaves rounding noise, not zero.
+        "r2": F.when(F.min(actual) < F.max(actual), 1.0 - F.try_divide(squared_error, F.var_pop(actual))),
     }
     unknown = [name for name in names if name not in known]
     if unknown:

@@ -25,10 +25,11 @@ def current_predictions(log: DataFrame) -> DataFrame:
 
 def latest_predictions(log: DataFrame) -> DataFrame:
     """:func:`current_predictions` with their errors and the number of batches that revised each."""
-    per_batch = best_per_key(log.select(*ZONE_WINDOW, *REVISION_ORDER), (*ZONE_WINDOW, "epoch_id"), REVISION_ORDER[1:])
+    # Only the batches that run while a window is open can revise it, which bounds this set.
+    batches = F.size(F.collect_set("epoch_id")).cast("long")
     return (
-        per_batch.groupBy(*ZONE_WINDOW)
-        .agg(F.max(F.struct(*REVISION_ORDER)).alias("latest"), F.count("*").alias("revision_count"))
+        log.groupBy(*ZONE_WINDOW)
+        .agg(F.max(F.struct(*REVISION_ORDER)).alias("latest"), batches.alias("revision_count"))
         .select(*ZONE_WINDOW, "latest.*", "revision_count")
         .withColumns(prediction_errors())
         .select(*ZONE_WINDOW, *REVISION_ORDER, "error", "abs_error", "revision_count")

@@ -78,4 +78,5 @@ LAG_BLEND = "(75e-2 * lag_1 + 25e-2 * lag_2)"
 BIAS = "avg(prediction - trip_count) AS bias"
 MAE = "avg(abs(prediction - trip_count)) AS mae"
 RMSE = "sqrt(avg((prediction - trip_count) ^ 2)) AS rmse"
-R2 = "1 - avg((prediction - trip_count) ^ 2) / nullif(var_pop(trip_count), 0) AS r2"
+R2 = """CASE WHEN min(trip_count) < max(trip_count)
+    THEN 1 - avg((prediction - trip_count) ^ 2) / var_pop(trip_count) END AS r2"""
