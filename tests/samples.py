@@ -49,7 +49,10 @@ TABLES = {
     "prediction_log": LOG,
 }
 
-UNREADABLE_TIMES = ("", "soon", "2009-02-30 08:00:00", "2009-01-27 25:00:00", "27/01/2009 08:00", "08:15", "2009")
+UNREADABLE_TIMES = (
+    *("", "soon", "2009-02-30 08:00:00", "2009-01-27 25:00:00", "27/01/2009 08:00", "08:15", "2009"),
+    *("2009-01-27 08:00:00 PST", "2009-01-27 8", "2009-01-27 8:0:0", "2009-01-27T"),
+)
 
 
 def at(clock: str, day: int = 27) -> datetime:
@@ -177,6 +180,11 @@ INVALID_VALUES = (
     payload(at("01:00"), note="cut off here")[:-5],
     payload(at("01:00")) + " and more",
     payload(at("01:00")) + "}",
+    payload(at("01:00")) + "]",
+    payload(at("01:00")) + ',"x":1',
+    payload(at("01:00")) + ',"complete":true} junk',
+    'null,"payload":' + payload(at("01:00")),
+    payload(at("01:00"), speed=NAN),
     payload(at("01:00")).upper(),
     payload(at("01:00")).replace('"', "'"),
     json.dumps({"event": json.loads(payload(at("01:00")))}),

@@ -17,6 +17,8 @@ KEPT = {
     "just far enough": trip(trip_distance=0.11),
     "failed odometer": trip(trip_distance=NAN),
     "exactly three hours": trip(seconds=10_800),
+    "three hours in whole seconds": trip(seconds=10_800.5),
+    "half a second": trip(seconds=0.5),
     "south-west corner": trip(start_lon=-74.3, start_lat=40.5),
     "north-east corner": trip(start_lon=-73.7, start_lat=40.9),
     "first second of the period": trip(at("00:00")),
@@ -44,10 +46,10 @@ def test_cleaning_rules_and_that_copies_stay(spark, case):
 def test_the_audit_counts_failures_alone_and_survivors_in_turn(spark):
     trips = samples.table(spark, TRIPS, (KEPT | DROPPED).values())
     assert rows_of(cleaning.audit_cleaning(trips, TEST_PERIOD)) == [
-        (1, "distance", 2, 15),
-        (2, "time_order", 3, 12),
-        (3, "area", 2, 10),
-        (4, "duration", 2, 9),
+        (1, "distance", 2, 17),
+        (2, "time_order", 3, 14),
+        (3, "area", 2, 12),
+        (4, "duration", 2, 11),
         (5, "period", 2, len(KEPT)),
     ]
 

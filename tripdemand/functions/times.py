@@ -20,18 +20,19 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIMELINE_FORMAT = "MM-dd HH:mm"
 MONTH_FORMAT = "yyyy-MM"
 
+# An ISO date, optionally with a time to the minute or finer and its offset from UTC.
+ISO_TIME = r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)?"
+
 CALENDAR_FEATURES = ("hour", "dayofweek", "is_weekend", "is_rush_hour", "is_late_night")
 
 
 def parse_time(text: Column) -> Column:
     """ISO text, with a space or a ``T`` and any outer spaces, as a timestamp; null if unreadable.
 
-    The text must open with a whole date: a plain cast would take ``2009`` for New Year's Day
-    and ``08:15`` for a time on the day the job runs.
+    The whole text must have that shape: a plain cast would take ``2009`` for New Year's Day,
+    ``08:15`` for a time on the day the job runs, and a trailing ``PST`` for a time zone.
     """
-    trimmed = F.trim(text)
-    opens_with_date = (F.substring(trimmed, 5, 1) == "-") & (F.substring(trimmed, 8, 1) == "-")
-    return F.when(opens_with_date, trimmed.try_cast("timestamp"))
+    return F.when(text.rlike(rf"\A *{ISO_TIME} *\z"), text.try_cast("timestamp"))
 
 
 def in_period(moment: Column, period: Period) -> Column:

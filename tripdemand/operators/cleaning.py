@@ -70,12 +70,11 @@ def normalize_trips(trips: DataFrame) -> DataFrame:
 def _conditions(rules: CleaningRules, period: Period | None) -> dict[str, Column]:
     """The cleaning rules by name. A NaN distance passes: the odometer failed, but the pickup took place."""
     pickup, dropoff = F.col(PICKUP_TIME), F.col(DROPOFF_TIME)
-    longest_micros = int(rules.max_duration.total_seconds() * 1_000_000)
     conditions = {
         "distance": F.col("trip_distance") > rules.min_miles,
         "time_order": dropoff > pickup,
         "area": in_box(F.col("start_lon"), F.col("start_lat"), rules.area),
-        "duration": F.unix_micros(dropoff) - F.unix_micros(pickup) <= longest_micros,
+        "duration": measures.elapsed_seconds(pickup, dropoff) <= int(rules.max_duration.total_seconds()),
     }
     if period is not None:
         conditions["period"] = in_period(pickup, period)

@@ -70,11 +70,14 @@ def with_payload(messages: DataFrame) -> DataFrame:
 
     ``from_json`` ignores text after an object and may salvage fields from a broken one. So the value
     is parsed inside an envelope, whose last field is reached only if the value ends where it should.
+    A value could add fields to that envelope or close it, so it must also pass as the one element of an array.
     """
     text = F.concat(F.lit('{"payload":'), F.col("msg_value"), F.lit(',"complete":true}'))
     envelope = F.from_json(text, _ENVELOPE, {"allowSingleQuotes": "false"})
-    payload = F.when(F.col("envelope.complete"), F.col("envelope.payload"))
-    return messages.select("*", computed_once(envelope=envelope)).select(*messages.columns, payload.alias("payload"))
+    elements = F.json_array_length(F.concat(F.lit("["), F.col("msg_value"), F.lit("]")))
+    parsed = messages.select("*", computed_once(envelope=envelope, elements=elements))
+    payload = F.when(F.col("envelope.complete") & (F.col("elements") == 1), F.col("envelope.payload"))
+    return parsed.select(*messages.columns, payload.alias("payload"))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from tripdemand.functions.times import ISO_TIME
+
 
 def in_utc(column: str) -> str:
     return f"make_timestamp(epoch_us({column}))"
 
 
 def parsed_time(text: str) -> str:
-    return f"CASE WHEN trim({text}) LIKE '____-__-__%' THEN try_cast(trim({text}) AS TIMESTAMP) END"
+    return f"CASE WHEN regexp_full_match(trim({text}), '{ISO_TIME}') THEN try_cast(trim({text}) AS TIMESTAMP) END"
 
 
 def lagged(counts: str) -> str:
@@ -35,7 +37,7 @@ CHECKED_TRIPS = f"""{TIMED_TRIPS}, checked AS (
         coalesce(trip_distance > 1e-1, false) AS distance,
         coalesce(dropoff > pickup, false) AS time_order,
         coalesce(start_lon BETWEEN -743e-1 AND -737e-1 AND start_lat BETWEEN 405e-1 AND 409e-1, false) AS area,
-        coalesce(dropoff <= pickup + INTERVAL 180 MINUTE, false) AS duration,
+        coalesce(seconds <= 180 * 60, false) AS duration,
         coalesce(pickup >= TIMESTAMP '2009-01-27' AND pickup < TIMESTAMP '2009-02-01', false) AS period
     FROM timed
 )"""

@@ -32,6 +32,10 @@ def _number_sql(field: str) -> str:
     return f"CASE WHEN {is_number} THEN (body->>'$.{field}')::DOUBLE END"
 
 
+# DuckDB's reader also takes NaN and Infinity outside of strings, which JSON does not.
+_IS_JSON = r"""json_valid(msg_value)
+    AND NOT regexp_matches(regexp_replace(msg_value, '"([^"\\]|\\.)*"', '', 'g'), '(?i)nan|inf')"""
+
 _PARSED = f"""parsed AS (
     SELECT *, arrived_at::DATE AS delivery_date,
         coalesce(pickup_datetime IS NOT NULL AND isfinite(start_lon) AND isfinite(start_lat), false) AS valid
@@ -39,7 +43,7 @@ _PARSED = f"""parsed AS (
         SELECT msg_offset, {sql.in_utc("arrived_at")} AS arrived_at,
             {sql.parsed_time("body->>'$.pickup_datetime'")} AS pickup_datetime,
             {_number_sql("start_lon")} AS start_lon, {_number_sql("start_lat")} AS start_lat
-        FROM (SELECT *, CASE WHEN json_valid(msg_value) THEN msg_value::JSON END AS body FROM trip_messages)
+        FROM (SELECT *, CASE WHEN {_IS_JSON} THEN msg_value::JSON END AS body FROM trip_messages)
     )
 )"""
 
