@@ -15,7 +15,7 @@ from tripdemand.jobs.events import prepare_events, publish_events
 from tripdemand.operators import messages
 from tripdemand.operators.demand import count_demand
 from tripdemand.settings import Period, utc
-from tripdemand.sources import topics
+from tripdemand.sources import files, topics
 from tripdemand.sources.tables import read_events, read_messages
 from tripdemand.streaming import counts, replay
 from tripdemand.streaming.consumer import last_revisions
@@ -104,11 +104,26 @@ def test_an_archive_cannot_be_published_to(spark, tmp_path):
     assert [path.name for path in Path(archive).iterdir()] == ["part-0.parquet"]
 
 
+def test_everything_is_published_unless_a_limit_is_given_which_is_then_reported(spark, tmp_path, caplog):
+    source = samples.write(tmp_path / "events", EVENTS, [event(at("08:00"))] * 50_003)
+    assert publish_events(spark, source, topics.FolderTopic(f"{tmp_path}/all")) == 50_003
+    assert read_messages(spark, f"{tmp_path}/all").count() == 50_003 and "unpublished" not in caplog.text
+    assert publish_events(spark, source, topics.FolderTopic(f"{tmp_path}/some"), limit=3) == 3
+    assert "left 50000 later events unpublished" in caplog.text
+
+
+def test_a_store_without_atomic_renames_cannot_be_published_to(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_OBJECT_STORE_SCHEMES", ("file",))
+    with pytest.raises(ValueError, match="atomically"):
+        topics.FolderTopic(str(tmp_path)).append(samples.table(spark, MESSAGES, []))
+
+
 def test_a_reader_that_takes_one_file_at_a_time_loses_nothing_as_late(spark, tmp_path, many_partitions):
-    moments = [at("00:00") + timedelta(seconds=second) for second in (*range(0, 6 * 3600, 97), 7199, 14_399)]
+    busy, quiet = (*range(0, 6 * 3600, 97), 7199, 14_399), range(-16 * 3600, 16 * 3600, 701)
+    moments = [at("00:00") + timedelta(seconds=second) for second in (*busy, *quiet)]
     source = samples.write(tmp_path / "events", EVENTS, map(event, reversed(moments)), files=3)
-    topic = topics.FolderTopic(f"{tmp_path}/topic", max_files_per_batch=1)
-    publish_events(spark, source, topic, limit=0)
+    topic = topics.FolderTopic(f"{tmp_path}/topic", max_files_per_batch=1, rows_per_file=50)
+    publish_events(spark, source, topic)
 
     consumer = replay.consume_backlog(spark, topic, str(tmp_path), counts.start_count_updates)
     updates = counts.read_count_updates(spark, consumer.output)

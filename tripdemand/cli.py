@@ -194,8 +194,8 @@ _OPTIONS = {
     "test-from": dict(type=utc, default=settings.TEST_PERIOD.start, help="included; default: %(default)s"),
     "test-until": dict(type=utc, default=settings.TEST_PERIOD.end, help="excluded; default: %(default)s"),
     "predict-from": dict(type=utc, default=settings.PREDICT_FROM, help="first window to score; default: %(default)s"),
-    "files": dict(type=int, help=f"0 for one per task; default: {events.EVENT_FILES}, or 0 for very large inputs"),
-    "limit": dict(type=int, default=settings.REPLAY_LIMIT, help="0 sends all events; default: %(default)s"),
+    "files": dict(type=int, default=events.EVENT_FILES, help="0 for one per task; default: %(default)s"),
+    "limit": dict(type=int, default=0, help="send only this many of the earliest events; default: all"),
     "starting-offsets": dict(choices=STARTING_OFFSETS, default=LATEST, help="for a new checkpoint; default: latest"),
     "emit": dict(choices=[on.value for on in Emit], default=Emit.ON_ANY_CHANGE.value, help="default: %(default)s"),
     "trigger-seconds": dict(type=float, default=settings.TRIGGER_INTERVAL.total_seconds(), help="default: %(default)s"),

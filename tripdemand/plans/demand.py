@@ -28,7 +28,7 @@ WITH {sql.CLEAN_EVENTS} SELECT pickup_datetime, start_lon, start_lat FROM pickup
 
 
 def earliest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50,000 pickup events that a replay sends by default."""
+    """The 50,000 earliest pickup events, which make up a short replay."""
     return messages.earliest_events(inputs.events(spark, data_dir))
 
 
@@ -41,7 +41,7 @@ FROM pickups QUALIFY position <= 50000"""
 def publish_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all stored pickup events in time order, and read the messages back from the topic."""
     topic = FolderTopic(new_work_folder(spark, "topic"))
-    publish_events(spark, inputs.table_path(data_dir, "pickup_events"), topic, limit=0)
+    publish_events(spark, inputs.table_path(data_dir, "pickup_events"), topic)
     published = messages.with_payload(read_messages(spark, topic.path))
     return published.select(F.col("msg_offset").alias("send_order"), "msg_key", "payload.*")
 

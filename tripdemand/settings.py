@@ -55,7 +55,7 @@ PREDICT_FROM = TEST_PERIOD.start + WARMUP
 ALLOWED_LATENESS = timedelta(hours=2)
 TRIGGER_INTERVAL = timedelta(seconds=10)
 
-# How many of the earliest events a replay sends unless told otherwise.
+# How many of the earliest events make up a short replay.
 REPLAY_LIMIT = 50_000
 
 SEED = 42

@@ -11,6 +11,8 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_OBJECT_STORE_SCHEMES = ("cos", "gs", "oss", "s3", "s3a", "s3n", "wasb", "wasbs")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -35,16 +37,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def is_mounted(spark: SparkSession, path: str) -> bool:
-    """Whether a path lies on a disk or network mount, rather than in HDFS or an object store."""
+def is_object_store(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies in a store that renames a folder by copying its files one by one."""
     system, _ = _locate(spark, path)
-    return system.getUri().getScheme() == "file"
-
-
-def total_bytes(spark: SparkSession, pattern: str) -> int:
-    """The size of all files and folders that match a glob."""
-    system, location = _locate(spark, pattern)
-    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(location) or ())
+    return system.getUri().getScheme() in _OBJECT_STORE_SCHEMES
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
@@ -72,12 +68,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time."""
-    system, location = _locate(spark, path)
-    system.setTimes(location, epoch_millis, -1)
-
-
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder in ``parent`` that Spark's readers ignore, and that is removed when the block ends."""

@@ -6,19 +6,16 @@ renames, as a stream's checkpoint does.
 
 from __future__ import annotations
 
-import re
-import time
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tripdemand.sources import files
+from tripdemand.workspace import broadcast_if_small
 
 SEGMENT = "segment"
 
-# Spark names a file after the task that wrote it and its number among that task's files.
-_PART_NAME = re.compile(r"part-(\d+)-.*c(\d+)\.")
-
 _FILES_PER_CORE = 16
 _MIN_ROWS_PER_FILE = 20_000
 
@@ -52,19 +49,33 @@ def append_segments(rows: DataFrame, key: Column, folder: str) -> Iterator[int]:
 
 
 def append_segment(rows: DataFrame, folder: str, rows_per_file: int = 0) -> None:
-    """Make all ``rows`` visible in ``folder`` at once. If they are sorted, a stream takes their files in that order."""
+    """Make all ``rows`` visible in ``folder`` at once."""
     with files.staging_folder(rows.sparkSession, folder) as staging:
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{staging}/rows")
         _reveal(rows.sparkSession, f"{staging}/rows", folder)
 
 
+def append_in_order(rows: DataFrame, slice_column: str, folder: str, rows_per_file: int) -> None:
+    """Append rows so that a stream, however few files it takes at once, gets no slice ahead of a lower one.
+
+    A stream takes files by age, so the segments are written one after the other. A slice of ``rows_per_file``
+    rows or more is a segment of its own, written in parallel. Runs of smaller slices share a single file.
+    """
+    spark, size = rows.sparkSession, F.col("count")
+    earlier = F.sum(size).over(Window.orderBy(slice_column)) - size
+    # Even for a run of small slices, odd for the large slice that ends such a run.
+    number = 2 * F.floor(earlier / rows_per_file) + (size >= rows_per_file).cast("int")
+    plan = rows.groupBy(slice_column).count().select(slice_column, number.alias(SEGMENT))
+    planned = rows.join(broadcast_if_small(plan), slice_column).drop(slice_column)
+    for segment, staged in staged_segments(planned, F.col(SEGMENT), folder):
+        held = spark.read.schema(planned.drop(SEGMENT).schema).parquet(staged)
+        append_segment(held if segment % 2 else held.coalesce(1), folder)
+
+
 def _reveal(spark: SparkSession, staged: str, folder: str) -> None:
-    """Move a segment into place. A stream takes files by age, so each is stamped later than the one before."""
+    """Move a segment into place."""
+    if files.is_object_store(spark, folder):
+        raise ValueError(f"{folder} cannot rename a folder atomically; use Kafka, HDFS or a shared disk")
     if files.exists(spark, f"{folder}/*.parquet"):
         raise FileExistsError(f"{folder} holds files outside any segment, which readers would overlook beside one")
-    names = files.names(spark, f"{staged}/part-*")
-    stamp = 0
-    for name in sorted(names, key=lambda name: [int(number) for number in _PART_NAME.match(name).groups()]):
-        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-        files.set_modified(spark, f"{staged}/{name}", stamp)
     files.move(spark, staged, f"{folder}/{SEGMENT}={next_segment(spark, folder)}")

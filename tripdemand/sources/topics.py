@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,26 +45,35 @@ class FolderTopic:
 
     path: str
     max_files_per_batch: int | None = None
+    rows_per_file: int = 50_000
 
     def subscribe(self, spark: SparkSession, checkpoint: str, starting_offsets: str = LATEST) -> DataFrame:
         check_starting_offsets(starting_offsets)
         stream = stream_parquet(spark, self.path, "topic", schema(MESSAGES, segment=LONG), self.max_files_per_batch)
-        first = self._first_segment(spark, checkpoint, starting_offsets)
-        return (stream.where(F.col(SEGMENT) >= first) if first else stream).drop(SEGMENT)
-
-    def _first_segment(self, spark: SparkSession, checkpoint: str, starting_offsets: str) -> int:
-        """Where this consumer joined. It is noted at the first start, so a restart misses nothing sent since."""
+        joined = self._subscription(spark, checkpoint, starting_offsets)
+        if first := joined.get("first_segment"):
+            stream = stream.where(F.col(SEGMENT).isNull() | (F.col(SEGMENT) >= first))
+        if earlier := joined.get("earlier_files"):
+            name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+            stream = stream.where(~name.isin(earlier))
+        return stream.select(*MESSAGES.names)
+
+    def _subscription(self, spark: SparkSession, checkpoint: str, starting_offsets: str) -> dict[str, Any]:
+        """What this consumer skips. It is noted at the first start, so a restart misses nothing sent since."""
         note = f"{checkpoint}/subscription.json"
-        if files.exists(spark, note):
-            return files.read_json(spark, note)["first_segment"]
-        first = segments.next_segment(spark, self.path) if starting_offsets == LATEST else 0
-        files.write_json(spark, note, {"first_segment": first})
-        return first
+        if not files.exists(spark, note):
+            files.write_json(spark, note, self._present_end(spark) if starting_offsets == LATEST else {})
+        return files.read_json(spark, note)
+
+    def _present_end(self, spark: SparkSession) -> dict[str, Any]:
+        entries = files.names(spark, self.path if files.is_file(spark, self.path) else f"{self.path}/*")
+        plain_files = [name for name in entries if not name.startswith((f"{SEGMENT}=", "_"))]
+        return {"first_segment": segments.next_segment(spark, self.path), "earlier_files": plain_files}
 
     def publish(self, messages: DataFrame) -> None:
         offset = F.col("position") + self._last_offset(messages.sparkSession)
         stamped = messages.withColumns({"msg_offset": offset, "arrived_at": F.current_timestamp()})
-        segments.append_segment(stamped.select(*MESSAGES.names), self.path)
+        segments.append_in_order(stamped.select("slice", *MESSAGES.names), "slice", self.path, self.rows_per_file)
 
     def append(self, messages: DataFrame) -> None:
         """Append whole messages, such as archived ones, all at once."""
