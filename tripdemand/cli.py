@@ -45,8 +45,10 @@ def _bounds(args: Namespace) -> SplitBounds:
     return SplitBounds(args.validation_from, args.test_from)
 
 
-def _topic(args: Namespace) -> Topic:
-    return KafkaTopic(args.brokers, args.topic, dict(args.kafka_option)) if args.brokers else FolderTopic(args.topic)
+def _topic(args: Namespace, max_files_per_batch: int | None = None) -> Topic:
+    if args.brokers:
+        return KafkaTopic(args.brokers, args.topic, dict(args.kafka_option))
+    return FolderTopic(args.topic, max_files_per_batch)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -61,7 +63,8 @@ def _trigger(args: Namespace) -> timedelta | None:
 
 
 def _consumer(args: Namespace) -> Consumer:
-    return Consumer(_topic(args), args.output, args.checkpoint, args.starting_offsets, _trigger(args))
+    topic = _topic(args, args.max_files_per_batch)
+    return Consumer(topic, args.output, args.checkpoint, args.starting_offsets, _trigger(args))
 
 
 def _run_until_stopped(query: StreamingQuery) -> None:
@@ -144,7 +147,9 @@ def monitor_lateness(spark: SparkSession, args: Namespace) -> None:
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of the current predictions up to date from a prediction log, until interrupted."""
-    _run_until_stopped(start_upsert(spark, args.predictions, args.output, args.checkpoint, _trigger(args)))
+    _run_until_stopped(
+        start_upsert(spark, args.predictions, args.output, args.checkpoint, _trigger(args), args.max_files_per_batch)
+    )
 
 
 def evaluate(spark: SparkSession, args: Namespace) -> None:
@@ -199,12 +204,13 @@ _OPTIONS = {
     "starting-offsets": dict(choices=STARTING_OFFSETS, default=LATEST, help="for a new checkpoint; default: latest"),
     "emit": dict(choices=[on.value for on in Emit], default=Emit.ON_ANY_CHANGE.value, help="default: %(default)s"),
     "trigger-seconds": dict(type=float, default=settings.TRIGGER_INTERVAL.total_seconds(), help="default: %(default)s"),
+    "max-files-per-batch": dict(type=int, help="work off a folder's backlog in steps; default: all at once"),
     "once": dict(action="store_true", help="process what is waiting, then stop"),
     "latest-only": dict(action="store_true", help="use only the latest revision of each zone and window"),
 }
 
 _TOPIC = ("topic", "brokers", "kafka-option")
-_SCHEDULE = ("checkpoint", "trigger-seconds", "once")
+_SCHEDULE = ("checkpoint", "trigger-seconds", "max-files-per-batch", "once")
 _CONSUMER = (*_TOPIC, "starting-offsets", "output", *_SCHEDULE)
 
 _COMMANDS: dict[Command, tuple[str, ...]] = {

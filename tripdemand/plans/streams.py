@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -14,13 +13,13 @@ from tripdemand.models.store import load_model
 from tripdemand.operators.demand import has_lags, window_end
 from tripdemand.plans import inputs, sql
 from tripdemand.schemas import CELL, CELL_WINDOW, ZONE, ZONE_WINDOW
-from tripdemand.settings import PREDICT_FROM, TRIGGER_INTERVAL, WARMUP, utc
+from tripdemand.settings import PREDICT_FROM, WARMUP, utc
 from tripdemand.sources.topics import EARLIEST, LATEST, FolderTopic
 from tripdemand.streaming import counts, features, lateness, replay, scoring
-from tripdemand.streaming.consumer import Consumer, has_committed, last_revisions, run_until
+from tripdemand.streaming.consumer import Consumer, last_revisions
 from tripdemand.workspace import new_work_folder
 
-# Moments in the archive at which a consumer is restarted, and at which a new one joins.
+# Moments in the archive at which a second delivery or run begins, and at which a new consumer joins.
 RESTART_AT = utc("2009-01-29 00:00:00")
 JOIN_AT = utc("2009-01-29 12:00:00")
 
@@ -82,6 +81,23 @@ scored AS (
     FROM revisions WHERE {sql.IS_WARM} AND {sql.HAS_LAGS}
 )"""
 
+_TWO_DELIVERIES = f"""{_PARSED},
+first_delivery AS (SELECT * FROM parsed WHERE valid AND arrived_at < TIMESTAMP '2009-01-29'),
+pickups AS (
+    SELECT * FROM first_delivery
+    UNION ALL SELECT * FROM parsed WHERE valid AND arrived_at >= TIMESTAMP '2009-01-29' AND coalesce(
+        time_bucket(INTERVAL 15 MINUTE, pickup_datetime) + INTERVAL 135 MINUTE
+            > (SELECT max(pickup_datetime) FROM first_delivery),
+        true
+    )
+),
+{sql.DEMAND}"""
+
+_LOGGED_SCORES = f"""
+SELECT window_start, {sql.WINDOW_END}, {sql.ZONE_CORNERS}, trip_count::DOUBLE AS trip_count,
+    {sql.LAG_BLEND} AS prediction, prediction - trip_count AS error, abs(prediction - trip_count) AS abs_error
+FROM lagged WHERE {sql.IS_WARM} AND {sql.HAS_LAGS}"""
+
 _CELL_SCORES = f"""
 SELECT window_start, cell_x, cell_y, trip_count, lag_1::DOUBLE AS lag_1, lag_2::DOUBLE AS lag_2,
     {sql.LAG_BLEND} AS prediction
@@ -193,26 +209,22 @@ def stream_demand_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_current_scores(spark, consumer.output).select(*_LOGGED_COLUMNS)
 
 
-STREAM_DEMAND_SCORING_SQL = f"""
-WITH {_BACKLOG}
-SELECT window_start, {sql.WINDOW_END}, {sql.ZONE_CORNERS}, trip_count::DOUBLE AS trip_count,
-    {sql.LAG_BLEND} AS prediction, prediction - trip_count AS error, abs(prediction - trip_count) AS abs_error
-FROM lagged WHERE {sql.IS_WARM} AND {sql.HAS_LAGS}"""
+STREAM_DEMAND_SCORING_SQL = f"WITH {_BACKLOG} {_LOGGED_SCORES}"
 
 
 def live_topic_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the endless scoring job on its ten-second trigger, and stop it once it has scored the archive.
+    """Run the endless scoring job on its ten-second trigger while the archive arrives in two deliveries.
 
+    The job is stopped once it has scored both, and each zone and window's last prediction is returned.
     ``tripdemand score-stream --brokers ...`` runs the same job against Kafka until it is interrupted.
     """
-    backlog = replay.backlog_consumer(_archive(data_dir), new_work_folder(spark, "stream"))
-    consumer = replace(backlog, trigger=TRIGGER_INTERVAL)
-    query = scoring.start_scoring(spark, consumer, inputs.saved_lag_blend(spark))
-    run_until(query, lambda: has_committed(query))
+    delivery = (F.col("arrived_at") >= F.lit(RESTART_AT)).cast("int")
+    start = partial(scoring.start_scoring, model=inputs.saved_lag_blend(spark))
+    consumer = replay.replay_live(inputs.messages(spark, data_dir), delivery, new_work_folder(spark, "stream"), start)
     return scoring.read_current_scores(spark, consumer.output).select(*_LOGGED_COLUMNS)
 
 
-LIVE_TOPIC_SCORING_SQL = STREAM_DEMAND_SCORING_SQL
+LIVE_TOPIC_SCORING_SQL = f"WITH {_TWO_DELIVERIES} {_LOGGED_SCORES}"
 
 
 def stream_scoring_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,18 +309,7 @@ def stream_scoring_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_in_two_runs(spark, data_dir, RESTART_AT, EARLIEST, PREDICT_FROM)
 
 
-STREAM_SCORING_RESTART_SQL = f"""
-WITH {_PARSED},
-first_run AS (SELECT * FROM parsed WHERE valid AND arrived_at < TIMESTAMP '2009-01-29'),
-pickups AS (
-    SELECT * FROM first_run
-    UNION ALL SELECT * FROM parsed WHERE valid AND arrived_at >= TIMESTAMP '2009-01-29' AND coalesce(
-        time_bucket(INTERVAL 15 MINUTE, pickup_datetime) + INTERVAL 135 MINUTE
-            > (SELECT max(pickup_datetime) FROM first_run),
-        true
-    )
-),
-{sql.DEMAND} {_CELL_SCORES} AND {sql.IS_WARM}"""
+STREAM_SCORING_RESTART_SQL = f"WITH {_TWO_DELIVERIES} {_CELL_SCORES} AND {sql.IS_WARM}"
 
 
 def stream_scoring_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,14 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.1
 
-# On a mounted disk Spark's default checkpoint writer starts several shell commands for each file that
-# it renames. This one uses the operating system's own rename, which is just as atomic there.
-_PLAIN_RENAME = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+# A backlog taken as one batch holds all its cells and windows at once, so state is kept off the heap, and
+# a batch checkpoints only what it changed. A session's own choice of these settings comes first.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_query(
@@ -48,27 +53,31 @@ def start_query(
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
         "spark.sql.streaming.noDataMicroBatches.enabled": str(run_when_idle).lower(),
         SHUFFLE_PARTITIONS: str(fixed_partitions(spark)),
+        **{key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()},
     }
-    if files.is_mounted(spark, checkpoint):
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAME
     schedule = {"availableNow": True} if trigger is None else {"processingTime": interval_text(trigger)}
     with temporary_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**schedule).start()
 
 
+def wait_until(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
+    """Wait until a query ends or ``is_done()``. A failure of the query is raised."""
+    while not query.awaitTermination(_POLL_SECONDS):
+        if is_done():
+            return
+
+
 def run_until(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
-    """Wait until a query ends or ``is_done()``, and leave it stopped. A failure of the query is raised."""
+    """:func:`wait_until`, leaving the query stopped."""
     try:
-        while not query.awaitTermination(_POLL_SECONDS):
-            if is_done():
-                break
+        wait_until(query, is_done)
     finally:
         query.stop()
 
 
-def has_committed(query: StreamingQuery) -> bool:
-    """Whether a query has finished a batch since it was started."""
-    return any("addBatch" in report.durationMs for report in query.recentProgress)
+def has_committed(query: StreamingQuery, epoch: int) -> bool:
+    """Whether a query has finished the batch with that number."""
+    return any(report.batchId >= epoch and "addBatch" in report.durationMs for report in query.recentProgress)
 
 
 @dataclass(frozen=True)

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripdemand.settings import TRIGGER_INTERVAL
 from tripdemand.sources import files
-from tripdemand.sources.topics import EARLIEST, FolderTopic
-from tripdemand.streaming.consumer import EPOCH, Consumer
+from tripdemand.sources.topics import EARLIEST, LATEST, FolderTopic
+from tripdemand.streaming.consumer import EPOCH, Consumer, has_committed, wait_until
 
 Start = Callable[[SparkSession, Consumer], StreamingQuery]
 
@@ -53,6 +55,25 @@ def replay_deliveries(messages: DataFrame, key: Column, folder: str, start: Star
     return consumer, delivered
 
 
+def replay_live(
+    messages: DataFrame, key: Column, folder: str, start: Start, trigger: timedelta = TRIGGER_INTERVAL
+) -> Consumer:
+    """Join an empty topic at its end, on a timed trigger, and let the messages arrive in groups of ``key``.
+
+    Each group is sent once the one before has been committed, and the stream is stopped when all are.
+    """
+    spark = messages.sparkSession
+    topic = new_topic(spark, folder)
+    consumer = replace(backlog_consumer(topic, folder, LATEST), trigger=trigger)
+    query = start(spark, consumer)
+    try:
+        for epoch, _ in enumerate(topic.deliver(messages, key)):
+            wait_until(query, partial(has_committed, query, epoch))
+    finally:
+        query.stop()
+    return consumer
+
+
 def replay_days(messages: DataFrame, folder: str, start: Start) -> tuple[Consumer, Column]:
     """Replay one date of arrival at a time.
 
