@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -69,6 +69,18 @@ def columns(spark: SparkSession, **values: Sequence) -> DataFrame:
     return spark.createDataFrame(pa.table(values))
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times over they have been read since."""
+    seen, size = rows.sparkSession.sparkContext.accumulator(0), rows.count()
+
+    def pass_on(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(pass_on, rows.schema), lambda: seen.value / size
+
+
 def write(folder: Path, schema: pa.Schema, rows: Iterable[dict], files: int = 1, prefix: str = "part") -> str:
     """Deal the rows out over several Parquet files in ``folder``."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -4,8 +4,9 @@ import pyarrow as pa
 import pytest
 
 from tests import samples
-from tests.compare import assert_matches_sql, keyed, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, keyed, rows_of
 from tests.samples import NAN, TRIPS, at, trip
+from tripdemand.jobs import exploration
 from tripdemand.jobs.exploration import explore_trips
 from tripdemand.jobs.maps import build_raster_layer
 from tripdemand.operators import distributions, patterns, spatial
@@ -74,6 +75,14 @@ def test_the_exploration_stores_the_same_reports_as_the_single_queries(spark, aw
     assert {row["section"] for row in index.values()} == {"quality", "time", "distributions", "payments", "maps"}
     for report, statement in {
         "null_profile": quality.TRIP_NULL_PROFILE_SQL,
+        "trips_by_month": pattern_queries.TRIPS_BY_MONTH_SQL,
+        "passenger_frequency": pattern_queries.PASSENGER_FREQUENCY_SQL,
+        "payment_frequency": pattern_queries.PAYMENT_FREQUENCY_SQL,
+        "distance_histogram": distribution_queries.DISTANCE_HISTOGRAM_SQL,
+        "duration_histogram": distribution_queries.DURATION_HISTOGRAM_SQL,
+        "fare_histogram": distribution_queries.FARE_HISTOGRAM_SQL,
+        "fare_by_distance": distribution_queries.FARE_BY_DISTANCE_SQL,
+        "pickup_density": maps.PICKUP_DENSITY_GRID_SQL,
         "trips_by_weekday": pattern_queries.TRIPS_BY_WEEKDAY_SQL,
         "tip_pct_by_hour": pattern_queries.TIP_PCT_BY_HOUR_SQL,
         "speed_histogram": distribution_queries.SPEED_HISTOGRAM_SQL,
@@ -83,6 +92,20 @@ def test_the_exploration_stores_the_same_reports_as_the_single_queries(spark, aw
         stored = spark.read.parquet(f"{tmp_path}/{report}")
         assert_matches_sql(stored, statement, awkward_tables)
         assert index[report]["row_count"] == stored.count()
+    for report, query in {
+        "sampled_duplicates": quality.trip_duplicate_count_sampled,
+        "map_points": maps.sample_map_points,
+        "trip_endpoints": maps.sample_trip_endpoints,
+    }.items():
+        assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/{report}")), rows_of(query(spark, awkward_tables)))
+
+
+def test_the_exploration_reads_the_trips_four_times(spark, awkward_tables, tmp_path, monkeypatch):
+    trips = exploration.read_trips(spark, f"{awkward_tables}/trips.parquet", with_row_id=True)
+    metered, reads = samples.metered(trips)
+    monkeypatch.setattr(exploration, "read_trips", lambda *_, **__: metered)
+    explore_trips(spark, "", str(tmp_path))
+    assert reads() == 4
 
 
 def test_the_exploration_skips_only_the_reports_whose_columns_are_missing(spark, tmp_path):

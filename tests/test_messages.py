@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import EVENTS, LAT, LON, MESSAGES, TRIPS, at, event, payload, trip
+from tripdemand.jobs import events as event_jobs
 from tripdemand.jobs.events import prepare_events, publish_events
 from tripdemand.operators import messages
 from tripdemand.operators.demand import count_demand
@@ -112,6 +113,12 @@ def test_everything_is_published_unless_a_limit_is_given_which_is_then_reported(
     assert "left 50000 later events unpublished" in caplog.text
 
 
+def test_publishing_reads_the_events_twice(spark, tmp_path, monkeypatch):
+    metered, reads = samples.metered(samples.table(spark, EVENTS, (event(at(f"{hour:02}:00")) for hour in range(24))))
+    monkeypatch.setattr(event_jobs, "read_events", lambda *_: metered)
+    assert publish_events(spark, "", topics.FolderTopic(str(tmp_path))) == 24 and reads() == 2
+
+
 def test_a_store_without_atomic_renames_cannot_be_published_to(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "_OBJECT_STORE_SCHEMES", ("file",))
     with pytest.raises(ValueError, match="atomically"):

@@ -7,12 +7,12 @@ import pytest
 
 from tests import samples
 from tests.compare import rows_of
-from tests.samples import NAN, trip
+from tests.samples import NAN, TRIPS, trip
 from tripdemand.operators import sampling
-from tripdemand.operators.cleaning import DROPOFF_POSITION, PICKUP_POSITION
+from tripdemand.operators.raw_columns import DROPOFF_POSITION, PICKUP_POSITION
 from tripdemand.plans import inputs, maps, quality
 from tripdemand.session import temporary_settings
-from tripdemand.sources.tables import with_row_id
+from tripdemand.sources.trip_files import read_trips
 
 SHARE = 10_000
 
@@ -47,6 +47,16 @@ def test_a_sample_does_not_depend_on_how_the_files_are_split(spark, folder):
         assert bag(quality.sample_trips(spark, folder)) == usual
 
 
+def test_one_file_delivered_to_two_folders_is_sampled_twice_over_wherever_they_lie(spark, tmp_path):
+    rows, counts = [trip(fare_amt=float(fare)) for fare in range(SHARE)], set()
+    for root in ("here", "moved there"):
+        for delivery in ("x", "y"):
+            samples.write(tmp_path / root / delivery, TRIPS, rows)
+        trips = read_trips(spark, f"{tmp_path}/{root}/*/part-0.parquet", with_row_id=True)
+        counts.update(rows_of(sampling.sampled_duplicate_count(trips)))
+    assert list(counts) == [(about(2 * SHARE, 0.1), about(SHARE, 0.01))]
+
+
 def test_another_seed_gives_an_independent_sample(spark):
     first, second = (sampling.sample_rows(spark.range(SHARE), 0.5, seed, key="id") for seed in (1, 2))
     assert first.intersect(second).count() == about(SHARE, 0.25)
@@ -73,7 +83,7 @@ def test_sampled_endpoints_have_both_ends_in_the_city(spark, folder):
 
 
 def test_caps_are_met_exactly(spark, folder):
-    trips = with_row_id(inputs.trips(spark, folder))
+    trips = inputs.trips(spark, folder, with_row_id=True)
     assert sampling.sample_endpoints(trips, cap=70, fraction=0.5).count() == 70
     layers = {"few": sampling.MapLayer(PICKUP_POSITION, 1), "more": sampling.MapLayer(DROPOFF_POSITION, 900)}
     points = sampling.sample_map_points(trips, layers, fraction=0.5)

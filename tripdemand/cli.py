@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripdemand import settings
 from tripdemand.jobs import events, exploration, features, forecast, maps, training
 from tripdemand.jobs.demand_table import DemandTable
+from tripdemand.jobs.ingest import ingest_trips
 from tripdemand.models import tuning
 from tripdemand.models.families import FAMILIES
 from tripdemand.operators import predictions
@@ -24,6 +25,7 @@ from tripdemand.session import create_session
 from tripdemand.settings import Period, SplitBounds, utc
 from tripdemand.sources import files, tables
 from tripdemand.sources.topics import LATEST, STARTING_OFFSETS, FolderTopic, KafkaTopic, Topic
+from tripdemand.sources.trip_files import read_trips
 from tripdemand.streaming.consumer import Consumer, run_until
 from tripdemand.streaming.features import Emit
 from tripdemand.streaming.lateness import start_lateness_monitor
@@ -78,6 +80,11 @@ def _run_until_stopped(query: StreamingQuery) -> None:
             signal.signal(kind, handler)
 
 
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load raw trip files of any layout into one typed table by month."""
+    ingest_trips(spark, args.trips, args.output)
+
+
 def explore(spark: SparkSession, args: Namespace) -> None:
     """Write the reports on raw trips: quality, time patterns, distributions, payments and maps."""
     exploration.explore_trips(spark, args.trips, args.output).show(_SHOWN_ROWS, truncate=False)
@@ -95,7 +102,7 @@ def build_features(spark: SparkSession, args: Namespace) -> None:
 
 def merge_load(spark: SparkSession, args: Namespace) -> None:
     """Merge a load of raw trips into the stored demand table."""
-    changes = DemandTable(spark, args.output).merge(clean_trips(tables.read_trips(spark, args.trips)), args.load)
+    changes = DemandTable(spark, args.output).merge(clean_trips(read_trips(spark, args.trips)), args.load)
     changes.groupBy("change").count().show()
 
 
@@ -214,6 +221,7 @@ _SCHEDULE = ("checkpoint", "trigger-seconds", "max-files-per-batch", "once")
 _CONSUMER = (*_TOPIC, "starting-offsets", "output", *_SCHEDULE)
 
 _COMMANDS: dict[Command, tuple[str, ...]] = {
+    ingest: ("trips", "output"),
     explore: ("trips", "output"),
     raster: ("trips", "output"),
     build_features: ("trips", "output"),

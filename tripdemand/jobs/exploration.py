@@ -1,96 +1,54 @@
-"""The whole exploration of raw trips from one entry point."""
+"""The whole exploration of raw trips from one entry point, in four scans of the trips.
+
+One scan profiles the columns and one draws the sample for all sampled reports. One finds how far pickups
+and dropoffs reach, and the last does the counting for all other reports.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from enum import Enum, auto
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripdemand.operators import cleaning, distributions, patterns, profiling, sampling, spatial
 from tripdemand.operators.literals import literal_table
-from tripdemand.schemas import LONG, STRING, MissingColumnsError, schema
+from tripdemand.operators.raw_columns import DROPOFF_POSITION, PICKUP_POSITION
+from tripdemand.operators.tallies import Tally, count_together
+from tripdemand.schemas import LONG, ROW_ID, STRING, missing_columns, schema
 from tripdemand.session import run_concurrently
-from tripdemand.sources.tables import overwrite, read_trips, with_row_id
+from tripdemand.sources.tables import overwrite
+from tripdemand.sources.trip_files import read_trips
 from tripdemand.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-Operator = Callable[[DataFrame], DataFrame]
-
 INDEX = schema(section=STRING, report=STRING, status=STRING, row_count=LONG, missing_columns=STRING)
 
 
+class Scan(Enum):
+    """What reports are drawn from besides tallies."""
+
+    PROFILE = auto()
+    SAMPLE = auto()
+
+
 @dataclass(frozen=True)
-class ReportGroup:
-    """Reports that are drawn from the same input, which ``prepare`` derives from the raw trips."""
+class Report:
+    """``build`` makes the report from its ``source``. ``columns`` are those it needs beyond the source's own."""
 
     section: str
-    reports: Mapping[str, Operator]
-    prepare: Operator = lambda trips: trips
-
-
-def _shared(operator: Operator) -> Operator:
-    """``operator`` with its result stored, so that all reports on it cost one scan of the trips."""
-    return lambda trips: materialize(operator(trips))
-
-
-REPORT_GROUPS = (
-    ReportGroup(
-        "quality",
-        {"column_profile": lambda profile: profile, "null_profile": profiling.rank_nulls},
-        _shared(profiling.column_profile),
-    ),
-    ReportGroup("quality", {"sampled_duplicates": sampling.sampled_duplicate_count}, with_row_id),
-    ReportGroup("quality", {"cleaning_audit": cleaning.audit_cleaning}),
-    ReportGroup(
-        "time",
-        {
-            "trips_by_hour": patterns.trips_by_hour,
-            "trips_by_weekday": patterns.trips_by_weekday,
-            "trips_by_month": patterns.trips_by_month,
-            "trips_by_year": patterns.trips_by_year,
-        },
-        _shared(patterns.hourly_pickups),
-    ),
-    ReportGroup("distributions", {"distance_histogram": distributions.distance_histogram}),
-    ReportGroup("distributions", {"duration_histogram": distributions.duration_histogram}),
-    ReportGroup("distributions", {"fare_histogram": distributions.fare_histogram}),
-    ReportGroup("distributions", {"speed_histogram": distributions.speed_histogram}),
-    ReportGroup("distributions", {"fare_by_distance": distributions.fare_by_distance}),
-    ReportGroup("payments", {"passenger_frequency": patterns.passenger_frequency}),
-    ReportGroup("payments", {"payment_frequency": patterns.payment_frequency}),
-    ReportGroup("payments", {"tip_pct_by_hour": patterns.tip_percentage_by_hour}),
-    ReportGroup("maps", {"pickup_density": spatial.density_grid}, spatial.points_in),
-    ReportGroup(
-        "maps",
-        {"dropoff_density": spatial.density_grid},
-        partial(spatial.points_in, position=cleaning.DROPOFF_POSITION),
-    ),
-    ReportGroup("maps", {"map_points": sampling.sample_map_points}, with_row_id),
-    ReportGroup("maps", {"trip_endpoints": sampling.sample_endpoints}, with_row_id),
-    ReportGroup(
-        "maps",
-        {"pickup_raster": spatial.shade_raster, "pickup_raster_legend": spatial.raster_summary},
-        _shared(spatial.raster_counts),
-    ),
-)
-
-
-def _write_group(group: ReportGroup, trips: DataFrame, output: str) -> list[tuple]:
-    """Write a group's reports and return their rows of the index."""
-    try:
-        source = group.prepare(trips)
-        reports = {name: build(source) for name, build in group.reports.items()}
-    except MissingColumnsError as error:
-        log.warning("Skipping %s. %s", ", ".join(group.reports), error)
-        return [(group.section, name, "skipped", None, ", ".join(error.columns)) for name in group.reports]
-    return [
-        (group.section, name, "written", overwrite(report, f"{output}/{name}").count(), None)
-        for name, report in reports.items()
-    ]
+    name: str
+    source: Scan | Tally
+    build: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    columns: Sequence[str] = ()
+
+    def missing_from(self, trips: DataFrame) -> list[str]:
+        counted = self.source.columns if isinstance(self.source, Tally) else ()
+        return missing_columns(trips, (*counted, *self.columns))
 
 
 def explore_trips(spark: SparkSession, raw_path: str, output: str) -> DataFrame:
@@ -98,6 +56,61 @@ def explore_trips(spark: SparkSession, raw_path: str, output: str) -> DataFrame:
 
     A report whose columns the files lack is skipped, and the index names them. Any other failure stops the job.
     """
-    trips = read_trips(spark, raw_path)
-    groups = run_concurrently(spark, lambda group: _write_group(group, trips, output), REPORT_GROUPS)
-    return overwrite(literal_table(spark, [row for rows in groups for row in rows], INDEX), f"{output}/index")
+    numbered = read_trips(spark, raw_path, with_row_id=True)
+    trips = numbered.drop(ROW_ID)
+    reports = _reports(trips)
+    sources = _scan(numbered, [report for report in reports if not report.missing_from(trips)])
+
+    def write(report: Report) -> tuple:
+        if missing := ", ".join(report.missing_from(trips)):
+            log.warning("Skipping %s, for which these columns are missing: %s", report.name, missing)
+            return report.section, report.name, "skipped", None, missing
+        rows = sources[report.source]
+        finished = report.source.finish(rows) if isinstance(report.source, Tally) else rows
+        stored = overwrite(report.build(finished), f"{output}/{report.name}")
+        return report.section, report.name, "written", stored.count(), None
+
+    return overwrite(literal_table(spark, run_concurrently(spark, write, reports), INDEX), f"{output}/index")
+
+
+def _reports(trips: DataFrame) -> list[Report]:
+    hourly, pixels = patterns.hourly_tally(), spatial.raster_tally()
+    pickups, dropoffs = spatial.density_tallies(trips, [PICKUP_POSITION, DROPOFF_POSITION])
+    both_ends = (*PICKUP_POSITION, *DROPOFF_POSITION)
+    return [
+        Report("quality", "column_profile", Scan.PROFILE),
+        Report("quality", "null_profile", Scan.PROFILE, profiling.rank_nulls),
+        Report("quality", "sampled_duplicates", Scan.SAMPLE, sampling.sampled_duplicate_count),
+        Report("quality", "cleaning_audit", cleaning.audit_tally()),
+        Report("time", "trips_by_hour", hourly, patterns.trips_by_hour),
+        Report("time", "trips_by_weekday", hourly, patterns.trips_by_weekday),
+        Report("time", "trips_by_month", hourly, patterns.trips_by_month),
+        Report("time", "trips_by_year", hourly, patterns.trips_by_year),
+        Report("distributions", "distance_histogram", distributions.amount_tally("trip_distance")),
+        Report("distributions", "duration_histogram", distributions.duration_tally()),
+        Report("distributions", "fare_histogram", distributions.amount_tally("fare_amt")),
+        Report("distributions", "speed_histogram", distributions.speed_tally()),
+        Report("distributions", "fare_by_distance", distributions.fare_by_distance_tally()),
+        Report("payments", "passenger_frequency", patterns.passenger_tally()),
+        Report("payments", "payment_frequency", patterns.payment_tally(), patterns.rank_payments),
+        Report("payments", "tip_pct_by_hour", patterns.tip_tally()),
+        Report("maps", "pickup_density", pickups),
+        Report("maps", "dropoff_density", dropoffs),
+        Report("maps", "map_points", Scan.SAMPLE, sampling.sample_map_points, both_ends),
+        Report("maps", "trip_endpoints", Scan.SAMPLE, sampling.sample_endpoints, both_ends),
+        Report("maps", "pickup_raster", pixels, spatial.shade_raster),
+        Report("maps", "pickup_raster_legend", pixels, spatial.raster_summary),
+    ]
+
+
+def _scan(numbered: DataFrame, reports: Sequence[Report]) -> dict[Scan | Tally, DataFrame]:
+    """The stored sources of the reports. All samples use the same draws, so the largest holds the others."""
+    trips = numbered.drop(ROW_ID)
+    tallies = list(dict.fromkeys(report.source for report in reports if isinstance(report.source, Tally)))
+    scans = (
+        lambda: materialize(profiling.column_profile(trips)),
+        lambda: materialize(sampling.sample_rows(numbered, max(sampling.CHECK_FRACTION, sampling.MAP_FRACTION))),
+        lambda: count_together(trips, tallies),
+    )
+    profile, sample, counts = run_concurrently(trips.sparkSession, call, scans)
+    return {Scan.PROFILE: profile, Scan.SAMPLE: sample, **dict(zip(tallies, counts, strict=True))}

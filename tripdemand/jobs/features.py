@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripdemand.operators.cleaning import clean_trips
 from tripdemand.operators.demand import demand_features
 from tripdemand.settings import CLEANING_RULES, GRID, CleaningRules, Grid
-from tripdemand.sources.tables import overwrite, read_trips
+from tripdemand.sources.tables import overwrite
+from tripdemand.sources.trip_files import read_trips
 
 
 def build_features(

@@ -14,7 +14,8 @@ from tripdemand.operators.predictions import current_predictions
 from tripdemand.operators.spatial import raster_counts, raster_summary, shade_raster
 from tripdemand.schemas import DOUBLE, LONG, STRING, schema
 from tripdemand.sources import files
-from tripdemand.sources.tables import overwrite, read_predictions, read_trips
+from tripdemand.sources.tables import overwrite, read_predictions
+from tripdemand.sources.trip_files import read_trips
 
 log = logging.getLogger(__name__)
 

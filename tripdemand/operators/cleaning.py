@@ -7,52 +7,20 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
 from tripdemand import schemas
 from tripdemand.functions import measures
-from tripdemand.functions.columns import as_rows, computed_once, named, quoted
+from tripdemand.functions.columns import as_rows
 from tripdemand.functions.geo import in_box
 from tripdemand.functions.numbers import all_of, is_finite
-from tripdemand.functions.times import in_period, parse_time
+from tripdemand.functions.times import in_period
+from tripdemand.operators.raw_columns import DROPOFF_TIME, PICKUP_POSITION, PICKUP_TIME, typed_columns
+from tripdemand.operators.tallies import Tally
 from tripdemand.settings import CLEANING_RULES, CleaningRules, Period
 
-PICKUP_TIME = "trip_pickup_datetime"
-DROPOFF_TIME = "trip_dropoff_datetime"
-PICKUP_POSITION = ("start_lon", "start_lat")
-DROPOFF_POSITION = ("end_lon", "end_lat")
-
-# Proper types of the raw columns; all others are measurements or amounts, and so doubles.
-_TYPES = {
-    PICKUP_TIME: "timestamp",
-    DROPOFF_TIME: "timestamp",
-    "pickup_datetime": "timestamp",
-    "passenger_count": "int",
-    "payment_type": "string",
-    "vendor_name": "string",
-}
 _RULE_INPUTS = (PICKUP_TIME, DROPOFF_TIME, "trip_distance", *PICKUP_POSITION)
 
 
-def typed_columns(raw: DataFrame, *names: str) -> DataFrame:
-    """The named columns in their proper types, however they are capitalised or typed in the files.
-
-    A value that does not convert becomes null. Times stored as text are parsed once, whatever is
-    filtered afterwards; filters on the other columns still reach the scan.
-    """
-    stored = {field.name.lower(): field for field in schemas.require_columns(raw, names).schema}
-    parsed = {name: parse_time(quoted(stored[name].name)) for name in names if _is_time_as_text(stored[name])}
-    cast = {
-        name: quoted(stored[name].name).try_cast(_TYPES.get(name, "double")) for name in names if name not in parsed
-    }
-    converted = named(cast) + ([computed_once(**parsed)] if parsed else [])
-    return raw.select(*converted).select(*names)
-
-
-def _is_time_as_text(field: StructField) -> bool:
-    return _TYPES.get(field.name.lower()) == "timestamp" and isinstance(field.dataType, StringType)
-
-
 def normalize_trips(trips: DataFrame) -> DataFrame:
     """Every trip with typed times and its duration, speed and tip percentage; nothing is filtered."""
     seconds = measures.elapsed_seconds(F.col(PICKUP_TIME), F.col(DROPOFF_TIME))
@@ -90,13 +58,31 @@ def clean_trips(trips: DataFrame, period: Period | None = None, rules: CleaningR
     )
 
 
+def is_clean(rules: CleaningRules = CLEANING_RULES) -> Column:
+    """Whether a trip whose columns are typed already passes every rule; never null."""
+    return all_of(_conditions(rules, None).values()).eqNullSafe(True)
+
+
 def audit_cleaning(trips: DataFrame, period: Period | None = None, rules: CleaningRules = CLEANING_RULES) -> DataFrame:
     """Per rule, in one pass: how many trips fail it, and how many are left after it and all before it."""
+    return audit_tally(period, rules).report(trips)
+
+
+def audit_tally(period: Period | None = None, rules: CleaningRules = CLEANING_RULES) -> Tally:
     passes = {name: condition.eqNullSafe(True) for name, condition in _conditions(rules, period).items()}
-    survives = accumulate(passes.values(), operator.and_)
-    totals = typed_columns(trips, *_RULE_INPUTS).agg(
-        F.array(*(F.count_if(~passed) for passed in passes.values())).alias("failed"),
-        F.array(*map(F.count_if, survives)).alias("remaining"),
+    return Tally(_RULE_INPUTS, passes, finish=_audit_steps)
+
+
+def _audit_steps(outcomes: DataFrame) -> DataFrame:
+    """The audit, from the number of trips with each combination of rules passed."""
+
+    def trips_that(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("trip_count"))), F.lit(0))
+
+    names = outcomes.drop("trip_count").columns
+    totals = outcomes.agg(
+        F.array(*(trips_that(~F.col(name)) for name in names)).alias("failed"),
+        F.array(*map(trips_that, accumulate(map(F.col, names), operator.and_))).alias("remaining"),
     )
     return totals.select(
         as_rows(
@@ -106,7 +92,7 @@ def audit_cleaning(trips: DataFrame, period: Period | None = None, rules: Cleani
                 "failed_count": F.col("failed")[index],
                 "remaining_count": F.col("remaining")[index],
             }
-            for index, name in enumerate(passes)
+            for index, name in enumerate(names)
         )
     )
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripdemand.functions import measures, sketches
 from tripdemand.functions.columns import computed_once, named, record
 from tripdemand.functions.numbers import bin_index, is_finite
-from tripdemand.operators.cleaning import DROPOFF_TIME, PICKUP_TIME, typed_columns
 from tripdemand.operators.literals import fill_slots, literal_table
 from tripdemand.operators.quantiles import Distribution
+from tripdemand.operators.raw_columns import DROPOFF_TIME, PICKUP_TIME, typed_columns
+from tripdemand.operators.tallies import Tally
 from tripdemand.schemas import STRING, schema
 
 # Durations and speeds above these are meter faults; distances and fares are cut at a quantile instead.
@@ -18,6 +21,10 @@ MAX_MINUTES = 180.0
 MAX_MPH = 100.0
 UPPER_QUANTILE = 0.99
 
+BINS = 50
+DURATION_BINS = 60
+LAST_MILE = 50
+
 
 def _seconds() -> Column:
     return measures.elapsed_seconds(F.col(PICKUP_TIME), F.col(DROPOFF_TIME))
@@ -31,12 +38,12 @@ def _is_up_to(value: Column, upper: float) -> Column:
     return (value > 0) & (value <= upper)
 
 
-def _histogram(values: DataFrame, bins: int, upper: Column, quantiles: dict[str, float]) -> DataFrame:
+def _histogram(counts: DataFrame, bins: int, upper: Column, quantiles: dict[str, float]) -> DataFrame:
     """Equal bins of ``value`` from zero up to but excluding ``upper``, which may use the named ``quantiles``.
 
     The quantiles and the bins are both drawn from the counted values, so the input is scanned once.
     """
-    distribution = Distribution.of(values, "value")
+    distribution = Distribution.from_counts(counts.withColumnRenamed("trip_count", "frequency"))
     marks = distribution.quantiles({"median": 0.5, **quantiles}).select(F.struct("*")).scalar()
     start = F.col("bin") * F.col("width")
     return (
@@ -57,33 +64,43 @@ def _histogram(values: DataFrame, bins: int, upper: Column, quantiles: dict[str,
     )
 
 
-def _amount_histogram(trips: DataFrame, column: str, bins: int, upper_quantile: float) -> DataFrame:
-    values = typed_columns(trips, column).toDF("value").where(_is_amount(F.col("value")))
-    return _histogram(values, bins, F.col("upper"), {"upper": upper_quantile})
+def amount_tally(column: str, bins: int = BINS, upper_quantile: float = UPPER_QUANTILE) -> Tally:
+    histogram = partial(_histogram, bins=bins, upper=F.col("upper"), quantiles={"upper": upper_quantile})
+    return Tally([column], {"value": F.col(column)}, _is_amount(F.col(column)), finish=histogram)
+
+
+def duration_tally(bins: int = DURATION_BINS, max_minutes: float = MAX_MINUTES) -> Tally:
+    return _bounded_tally([PICKUP_TIME, DROPOFF_TIME], measures.duration_minutes(_seconds()), bins, max_minutes)
+
+
+def speed_tally(bins: int = BINS, max_mph: float = MAX_MPH) -> Tally:
+    mph = measures.speed_mph(F.col("trip_distance"), _seconds())
+    return _bounded_tally([PICKUP_TIME, DROPOFF_TIME, "trip_distance"], mph, bins, max_mph)
+
 
+def _bounded_tally(columns: list[str], value: Column, bins: int, upper: float) -> Tally:
+    histogram = partial(_histogram, bins=bins, upper=F.lit(upper), quantiles={})
+    return Tally(columns, {"value": value}, _is_up_to(value, upper), finish=histogram)
 
-def distance_histogram(trips: DataFrame, bins: int = 50, upper_quantile: float = UPPER_QUANTILE) -> DataFrame:
+
+def distance_histogram(trips: DataFrame, bins: int = BINS, upper_quantile: float = UPPER_QUANTILE) -> DataFrame:
     """Non-empty bins of miles up to an exact quantile, each with the median of all distances."""
-    return _amount_histogram(trips, "trip_distance", bins, upper_quantile)
+    return amount_tally("trip_distance", bins, upper_quantile).report(trips)
 
 
-def fare_histogram(trips: DataFrame, bins: int = 50, upper_quantile: float = UPPER_QUANTILE) -> DataFrame:
+def fare_histogram(trips: DataFrame, bins: int = BINS, upper_quantile: float = UPPER_QUANTILE) -> DataFrame:
     """Non-empty bins of dollars up to an exact quantile, each with the median of all fares."""
-    return _amount_histogram(trips, "fare_amt", bins, upper_quantile)
+    return amount_tally("fare_amt", bins, upper_quantile).report(trips)
 
 
-def duration_histogram(trips: DataFrame, bins: int = 60, max_minutes: float = MAX_MINUTES) -> DataFrame:
+def duration_histogram(trips: DataFrame, bins: int = DURATION_BINS, max_minutes: float = MAX_MINUTES) -> DataFrame:
     """Non-empty bins of minutes, each with the median of the plausible durations."""
-    times = typed_columns(trips, PICKUP_TIME, DROPOFF_TIME)
-    values = times.select(measures.duration_minutes(_seconds()).alias("value"))
-    return _histogram(values.where(_is_up_to(F.col("value"), max_minutes)), bins, F.lit(max_minutes), {})
+    return duration_tally(bins, max_minutes).report(trips)
 
 
-def speed_histogram(trips: DataFrame, bins: int = 50, max_mph: float = MAX_MPH) -> DataFrame:
+def speed_histogram(trips: DataFrame, bins: int = BINS, max_mph: float = MAX_MPH) -> DataFrame:
     """Non-empty bins of miles per hour, each with the median of the plausible speeds."""
-    typed = typed_columns(trips, PICKUP_TIME, DROPOFF_TIME, "trip_distance")
-    values = typed.select(measures.speed_mph(F.col("trip_distance"), _seconds()).alias("value"))
-    return _histogram(values.where(_is_up_to(F.col("value"), max_mph)), bins, F.lit(max_mph), {})
+    return speed_tally(bins, max_mph).report(trips)
 
 
 def measure_quantiles(trips: DataFrame) -> DataFrame:
@@ -113,15 +130,19 @@ def measure_quantiles(trips: DataFrame) -> DataFrame:
     return fill_slots(names, merged, "measure", "value_count")
 
 
-def fare_by_distance(trips: DataFrame, last_mile: int = 50) -> DataFrame:
+def fare_by_distance(trips: DataFrame, last_mile: int = LAST_MILE) -> DataFrame:
     """Mean and exact median fare per whole mile; longer trips are gathered under ``last_mile``."""
+    return fare_by_distance_tally(last_mile).report(trips)
+
+
+def fare_by_distance_tally(last_mile: int = LAST_MILE) -> Tally:
     miles, fare = F.col("trip_distance"), F.col("fare_amt")
-    fares = (
-        typed_columns(trips, "trip_distance", "fare_amt")
-        .where(_is_amount(miles) & _is_amount(fare))
-        .select(F.floor(F.least(miles, F.lit(last_mile))).cast("int").alias("mile"), fare)
-    )
-    distribution = Distribution.of(fares, "fare_amt", ["mile"])
+    keys = {"mile": F.floor(F.least(miles, F.lit(last_mile))).cast("int"), "value": fare}
+    return Tally(["trip_distance", "fare_amt"], keys, _is_amount(miles) & _is_amount(fare), finish=_fares_by_mile)
+
+
+def _fares_by_mile(counts: DataFrame) -> DataFrame:
+    distribution = Distribution.from_counts(counts.withColumnRenamed("trip_count", "frequency"), ["mile"])
     means = distribution.counts.groupBy("mile").agg(
         F.sum("frequency").alias("trip_count"),
         (F.sum(F.col("value") * F.col("frequency")) / F.sum("frequency")).alias("mean_fare"),

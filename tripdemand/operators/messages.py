@@ -12,8 +12,9 @@ from tripdemand import schemas
 from tripdemand.functions.columns import computed_once
 from tripdemand.functions.numbers import round_half_up
 from tripdemand.functions.times import TIME_FORMAT, floor_time, parse_time
-from tripdemand.operators.cleaning import PICKUP_POSITION, is_complete_event
+from tripdemand.operators.cleaning import is_complete_event
 from tripdemand.operators.ordering import number_rows
+from tripdemand.operators.raw_columns import PICKUP_POSITION
 from tripdemand.settings import REPLAY_LIMIT
 
 _ENVELOPE = schemas.schema(payload=schemas.PAYLOAD, complete=BooleanType())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripdemand.session import fixed_partitions
-from tripdemand.workspace import materialize
+from tripdemand.workspace import broadcast_if_small, materialize
 
 # monotonically_increasing_id() holds the partition above this bit and the row's index in it below.
 _PARTITION_SHIFT = 33
@@ -49,10 +49,11 @@ def rank_by_count(counts: DataFrame, count_column: str, name: str) -> DataFrame:
     Only the different counts are ranked. Counts that sum to n take fewer than sqrt(2n) different
     values, two million for two trillion rows, however many groups there are.
     """
+    counts = materialize(counts)
     ties = counts.groupBy(count_column).agg(F.count("*").alias("_groups"))
     at_or_above = F.sum("_groups").over(Window.orderBy(F.desc(count_column)))
     ranks = ties.select(count_column, (at_or_above - F.col("_groups") + 1).alias(name))
-    return counts.join(F.broadcast(ranks), count_column).select(*counts.columns, name)
+    return counts.join(broadcast_if_small(ranks), count_column).select(*counts.columns, name)
 
 
 def best_per_key(rows: DataFrame, key: Sequence[str], ranking: Sequence[str]) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tripdemand.functions.measures import tip_percentage
 from tripdemand.functions.numbers import finite_or_null, is_finite
 from tripdemand.functions.times import MONTH_FORMAT, floor_time
-from tripdemand.operators.cleaning import PICKUP_TIME, typed_columns
 from tripdemand.operators.literals import fill_slots, literal_table
 from tripdemand.operators.ordering import rank_by_count
+from tripdemand.operators.raw_columns import PICKUP_TIME
+from tripdemand.operators.tallies import Tally
 from tripdemand.schemas import INT, STRING, schema
 
 # The week as reports show it, with Spark's number for each day.
@@ -21,14 +22,13 @@ WEEKDAYS = {"Mon": 2, "Tue": 3, "Wed": 4, "Thu": 5, "Fri": 6, "Sat": 7, "Sun": 1
 MAX_PASSENGERS = 6
 
 
-def _trip_counts(trips: DataFrame, key: Column | str) -> DataFrame:
-    return trips.groupBy(key).agg(F.count("*").alias("trip_count"))
-
-
 def hourly_pickups(trips: DataFrame) -> DataFrame:
     """Trips per clock hour, null for unreadable times. The four calendar reports roll this one scan up."""
-    pickup_hour = floor_time(F.col(PICKUP_TIME), timedelta(hours=1))
-    return _trip_counts(typed_columns(trips, PICKUP_TIME), pickup_hour.alias("pickup_hour"))
+    return hourly_tally().report(trips)
+
+
+def hourly_tally() -> Tally:
+    return Tally([PICKUP_TIME], {"pickup_hour": floor_time(F.col(PICKUP_TIME), timedelta(hours=1))})
 
 
 def _rolled_up(hourly: DataFrame, key: Column) -> DataFrame:
@@ -64,24 +64,34 @@ def trips_by_year(hourly: DataFrame) -> DataFrame:
 
 def passenger_frequency(trips: DataFrame, max_passengers: int = MAX_PASSENGERS) -> DataFrame:
     """Trips per plausible number of passengers."""
-    plausible = typed_columns(trips, "passenger_count").where(F.col("passenger_count").between(1, max_passengers))
-    return _trip_counts(plausible, "passenger_count")
+    return passenger_tally(max_passengers).report(trips)
 
 
-def _label_counts(trips: DataFrame) -> DataFrame:
-    labelled = typed_columns(trips, "payment_type").where(F.col("payment_type").isNotNull())
-    return _trip_counts(labelled, "payment_type")
+def passenger_tally(max_passengers: int = MAX_PASSENGERS) -> Tally:
+    count = F.col("passenger_count")
+    return Tally(["passenger_count"], {"passenger_count": count.cast("int")}, count.between(1, max_passengers))
 
 
 def payment_frequency(trips: DataFrame) -> DataFrame:
-    """Trips per payment label exactly as recorded, largest first. Labels are free text, so there may be many."""
-    return rank_by_count(_label_counts(trips), "trip_count", "count_rank").orderBy("count_rank", "payment_type")
+    """Trips per payment label exactly as recorded, largest first."""
+    return rank_payments(payment_tally().report(trips))
+
+
+def payment_tally() -> Tally:
+    label = F.col("payment_type")
+    return Tally(["payment_type"], {"payment_type": label}, label.isNotNull())
+
+
+def rank_payments(labels: DataFrame) -> DataFrame:
+    """Order counted payment labels. They are free text, so there may be many."""
+    return rank_by_count(labels, "trip_count", "count_rank").orderBy("count_rank", "payment_type")
 
 
 def payment_methods(trips: DataFrame) -> DataFrame:
     """Trips per payment method, merging labels that differ only in case or outer spaces."""
     return (
-        _label_counts(trips)
+        payment_tally()
+        .report(trips)
         .where(F.trim("payment_type") != "")
         .groupBy(F.lower(F.trim("payment_type")).alias("payment_method"))
         .agg(F.sum("trip_count").alias("trip_count"), F.count("*").alias("spelling_count"))
@@ -90,10 +100,15 @@ def payment_methods(trips: DataFrame) -> DataFrame:
 
 def tip_percentage_by_hour(trips: DataFrame) -> DataFrame:
     """Per pickup hour, the mean of each paid trip's own tip percentage, so small fares weigh as much as large."""
+    return tip_tally().report(trips)
+
+
+def tip_tally() -> Tally:
     fare = F.col("fare_amt")
-    return (
-        typed_columns(trips, PICKUP_TIME, "fare_amt", "tip_amt")
-        .where(is_finite(fare) & (fare > 0))
-        .groupBy(F.hour(PICKUP_TIME).alias("hour"))
-        .agg(F.avg(tip_percentage(finite_or_null(F.col("tip_amt")), fare)).alias("avg_tip_pct"))
+    return Tally(
+        [PICKUP_TIME, "fare_amt", "tip_amt"],
+        keys={"hour": F.hour(PICKUP_TIME)},
+        where=is_finite(fare) & (fare > 0),
+        means={"avg_tip_pct": tip_percentage(finite_or_null(F.col("tip_amt")), fare)},
+        finish=lambda hours: hours.drop("trip_count"),
     )

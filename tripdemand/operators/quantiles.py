@@ -45,14 +45,14 @@ class Distribution:
         ``details`` are columns that divide the counts further without getting quantiles of their own,
         and ``totals`` are further aggregates to keep beside each count.
         """
-        counts = (
-            rows.where(F.col(value).isNotNull())
-            .groupBy(*groups, F.col(value).alias("value"), *details)
-            .agg(F.count("*").alias("frequency"), *totals)
-            .repartitionByRange(*groups, "value")
-            .withColumn("range_id", F.spark_partition_id())
-        )
-        return cls(materialize(counts), tuple(groups))
+        values = rows.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("value"), *details)
+        return cls.from_counts(values.agg(F.count("*").alias("frequency"), *totals), groups)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, groups: Sequence[str] = ()) -> Distribution:
+        """Take the ``frequency`` of each ``value`` as already counted."""
+        ranged = counts.repartitionByRange(*groups, "value").withColumn("range_id", F.spark_partition_id())
+        return cls(materialize(ranged), tuple(groups))
 
     def quantiles(self, probabilities: Mapping[str, float]) -> DataFrame:
         """Per group and name, the smallest value with at least that share of the values at or below it."""

@@ -2,7 +2,7 @@
 
 Every row draws a number from the seed and its key. The sample therefore does not depend on how the
 input is partitioned, and a retried task keeps the same rows. For tables without a key of their own,
-see :func:`tripdemand.sources.tables.with_row_id`.
+see :func:`tripdemand.sources.trip_files.read_trips`.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tripdemand.functions.columns import quoted
 from tripdemand.functions.geo import in_box
 from tripdemand.functions.numbers import all_of, uniform_draw
-from tripdemand.operators.cleaning import DROPOFF_POSITION, PICKUP_POSITION, typed_columns
 from tripdemand.operators.profiling import duplicate_count
+from tripdemand.operators.raw_columns import DROPOFF_POSITION, PICKUP_POSITION, typed_columns
 from tripdemand.schemas import ROW_ID, require_columns
 from tripdemand.settings import MAP_AREA, SEED, Box
 from tripdemand.workspace import materialize
@@ -85,7 +85,7 @@ def sample_map_points(
 ) -> DataFrame:
     """For each layer, a capped sample of the positions in the area. One scan serves all layers."""
     coordinates = sorted({name for layer in layers.values() for name in layer.position})
-    sample = materialize(typed_columns(_drawn(trips, fraction, seed, key), *coordinates, _DRAW))
+    sample = materialize(typed_columns(_drawn(trips, fraction, seed, key), *coordinates, carried=[_DRAW]))
     eligible = {name: in_box(*map(F.col, layer.position), area) for name, layer in layers.items()}
     sizes = sample.agg(*(F.count_if(condition).alias(name) for name, condition in eligible.items())).first()
 
@@ -106,7 +106,7 @@ def sample_endpoints(
     key: str = ROW_ID,
 ) -> DataFrame:
     """A capped sample of the trips that both start and end in the area."""
-    ends = typed_columns(_drawn(trips, fraction, seed, key), *PICKUP_POSITION, *DROPOFF_POSITION, _DRAW)
+    ends = typed_columns(_drawn(trips, fraction, seed, key), *PICKUP_POSITION, *DROPOFF_POSITION, carried=[_DRAW])
     inside = all_of(in_box(*map(F.col, position), area) for position in (PICKUP_POSITION, DROPOFF_POSITION))
     sample = materialize(ends.where(inside))
     return _capped(sample, sample.count(), fraction, cap).drop(_DRAW)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripdemand.functions.columns import named, record
 from tripdemand.functions.geo import in_box, pixel_column, pixel_row
-from tripdemand.operators.cleaning import PICKUP_POSITION, typed_columns
+from tripdemand.operators.raw_columns import PICKUP_POSITION, typed_columns
+from tripdemand.operators.tallies import Tally
+from tripdemand.schemas import missing_columns
 from tripdemand.settings import MAP_AREA, Box
+from tripdemand.workspace import materialize
 
+DENSITY_BINS = 80
 RASTER_WIDTH = 2200
 RASTER_HEIGHT = 1600
 
@@ -21,33 +28,56 @@ def points_in(trips: DataFrame, position: tuple[str, str] = PICKUP_POSITION, are
     return typed_columns(trips, *position).toDF("lon", "lat").where(in_box(F.col("lon"), F.col("lat"), area))
 
 
-def density_grid(points: DataFrame, bins: int = 80) -> DataFrame:
+def density_grid(points: DataFrame, bins: int = DENSITY_BINS) -> DataFrame:
     """Points per non-empty bin of a square grid laid over their own extent."""
-    bounds = (F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")).alias(axis) for axis in ("lon", "lat"))
-    extent = points.agg(F.struct(*bounds)).scalar()
+    lon, lat = F.col("lon"), F.col("lat")
+    extent = points.agg(_extent(lon, lat)).scalar()
+    counts = points.select(*named(_bins(lon, lat, extent, bins))).groupBy("bin_x", "bin_y")
+    return _with_corners(counts.agg(F.count("*").alias("trip_count")), extent, bins)
+
+
+def density_tallies(
+    trips: DataFrame, positions: Sequence[tuple[str, str]], bins: int = DENSITY_BINS, area: Box = MAP_AREA
+) -> list[Tally]:
+    """A tally for the :func:`density_grid` of each end of the trips. One scan finds the extents of all of them."""
+    present = [position for position in positions if not missing_columns(trips, position)]
+    inside = {position: in_box(*map(F.col, position), area) for position in positions}
+
+    def coordinates(position: tuple[str, str]) -> list[Column]:
+        """Null outside the area, and for an end that the trips lack, whose tally cannot be counted anyway."""
+        if position not in present:
+            return [F.lit(None).cast("double")] * 2
+        return [F.when(inside[position], F.col(name)) for name in position]
+
+    ends = typed_columns(trips, *(name for position in present for name in position))
+    extents = materialize(ends.agg(F.array(*(_extent(*coordinates(end)) for end in positions)).alias("extents")))
+
+    def tally(position: tuple[str, str], extent: Column) -> Tally:
+        keys = _bins(*map(F.col, position), extent, bins)
+        return Tally(position, keys, inside[position], finish=lambda counts: _with_corners(counts, extent, bins))
 
-    def low(axis: str) -> Column:
-        return F.col(f"extent.{axis}.low")
+    return [tally(end, extents.select(F.col("extents")[index]).scalar()) for index, end in enumerate(positions)]
 
-    def span(axis: str) -> Column:
-        return F.col(f"extent.{axis}.high") - low(axis)
 
-    def bin_on(axis: str) -> Column:
-        share = F.coalesce(F.try_divide(F.col(axis) - low(axis), span(axis)), F.lit(0.0))
+def _extent(lon: Column, lat: Column) -> Column:
+    return record(west=F.min(lon), width=F.max(lon) - F.min(lon), south=F.min(lat), height=F.max(lat) - F.min(lat))
+
+
+def _bins(lon: Column, lat: Column, extent: Column, bins: int) -> dict[str, Column]:
+    def bin_of(offset: Column, span: Column) -> Column:
+        share = F.coalesce(F.try_divide(offset, span), F.lit(0.0))
         return F.least(F.floor(share * bins), F.lit(bins - 1)).cast("int")
 
-    return (
-        points.withColumn("extent", extent)
-        .groupBy(bin_on("lon").alias("bin_x"), bin_on("lat").alias("bin_y"))
-        .agg(F.count("*").alias("trip_count"))
-        .withColumn("extent", extent)
-        .select(
-            "bin_x",
-            "bin_y",
-            (low("lon") + F.col("bin_x") * span("lon") / bins).alias("lon_start"),
-            (low("lat") + F.col("bin_y") * span("lat") / bins).alias("lat_start"),
-            "trip_count",
-        )
+    return {"bin_x": bin_of(lon - extent.west, extent.width), "bin_y": bin_of(lat - extent.south, extent.height)}
+
+
+def _with_corners(counts: DataFrame, extent: Column, bins: int) -> DataFrame:
+    return counts.select(
+        "bin_x",
+        "bin_y",
+        (extent.west + F.col("bin_x") * extent.width / bins).alias("lon_start"),
+        (extent.south + F.col("bin_y") * extent.height / bins).alias("lat_start"),
+        "trip_count",
     )
 
 
@@ -55,8 +85,13 @@ def raster_counts(
     trips: DataFrame, area: Box = MAP_AREA, width: int = RASTER_WIDTH, height: int = RASTER_HEIGHT
 ) -> DataFrame:
     """Pickups per occupied pixel of a map of the area."""
-    x, y = pixel_column(F.col("lon"), area, width), pixel_row(F.col("lat"), area, height)
-    return points_in(trips, area=area).groupBy(x.alias("x"), y.alias("y")).agg(F.count("*").alias("trip_count"))
+    return raster_tally(area, width, height).report(trips)
+
+
+def raster_tally(area: Box = MAP_AREA, width: int = RASTER_WIDTH, height: int = RASTER_HEIGHT) -> Tally:
+    lon, lat = map(F.col, PICKUP_POSITION)
+    pixel = {"x": pixel_column(lon, area, width), "y": pixel_row(lat, area, height)}
+    return Tally(PICKUP_POSITION, pixel, in_box(lon, lat, area))
 
 
 def shade_raster(pixels: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripdemand.models.baselines import lag_blend_model
 from tripdemand.models.store import save_model
 from tripdemand.sources import tables
+from tripdemand.sources.trip_files import read_trips
 from tripdemand.workspace import new_work_folder
 
 
@@ -14,8 +15,8 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_trips(spark, table_path(data_dir, "trips"))
+def trips(spark: SparkSession, data_dir: str, with_row_id: bool = False) -> DataFrame:
+    return read_trips(spark, table_path(data_dir, "trips"), with_row_id)
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripdemand.jobs.maps import build_raster_layer
 from tripdemand.operators import sampling, spatial
-from tripdemand.operators.cleaning import DROPOFF_POSITION, PICKUP_POSITION
+from tripdemand.operators.raw_columns import DROPOFF_POSITION, PICKUP_POSITION
 from tripdemand.plans import inputs
-from tripdemand.sources.tables import with_row_id
 from tripdemand.workspace import new_work_folder
 
 
@@ -86,9 +85,9 @@ FROM pixels"""
 
 def sample_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples of pickup and dropoff points that are small enough to plot."""
-    return sampling.sample_map_points(with_row_id(inputs.trips(spark, data_dir)))
+    return sampling.sample_map_points(inputs.trips(spark, data_dir, with_row_id=True))
 
 
 def sample_trip_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample of trips within the city, for plotting pickups against dropoffs."""
-    return sampling.sample_endpoints(with_row_id(inputs.trips(spark, data_dir)))
+    return sampling.sample_endpoints(inputs.trips(spark, data_dir, with_row_id=True))

@@ -9,7 +9,6 @@ from tripdemand.operators import cleaning, profiling, sampling
 from tripdemand.plans import inputs, sql
 from tripdemand.schemas import ROW_ID
 from tripdemand.settings import TEST_PERIOD
-from tripdemand.sources.tables import with_row_id
 from tripdemand.workspace import new_work_folder
 
 
@@ -68,12 +67,12 @@ SELECT *, total_rows - distinct_rows AS duplicate_count FROM counted"""
 
 def trip_duplicate_count_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick check for duplicates that shuffles only a tenth of the trips."""
-    return sampling.sampled_duplicate_count(with_row_id(inputs.trips(spark, data_dir)))
+    return sampling.sampled_duplicate_count(inputs.trips(spark, data_dir, with_row_id=True))
 
 
 def sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random tenth of the trips, the same for the same files on any cluster."""
-    return sampling.sample_rows(with_row_id(inputs.trips(spark, data_dir))).drop(ROW_ID)
+    return sampling.sample_rows(inputs.trips(spark, data_dir, with_row_id=True)).drop(ROW_ID)
 
 
 def normalize_trips(spark: SparkSession, data_dir: str) -> DataFrame:

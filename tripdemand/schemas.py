@@ -35,6 +35,16 @@ def schema(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+TRIPS = schema(
+    vendor_name=STRING,
+    trip_pickup_datetime=TIMESTAMP,
+    trip_dropoff_datetime=TIMESTAMP,
+    passenger_count=LONG,
+    **dict.fromkeys(("trip_distance", "start_lon", "start_lat", "rate_code", "store_and_forward"), DOUBLE),
+    **dict.fromkeys(("end_lon", "end_lat"), DOUBLE),
+    payment_type=STRING,
+    **dict.fromkeys(("fare_amt", "surcharge", "mta_tax", "tip_amt", "tolls_amt", "total_amt"), DOUBLE),
+)
 EVENTS = schema(pickup_datetime=TIMESTAMP, start_lon=DOUBLE, start_lat=DOUBLE)
 PAYLOAD = schema(pickup_datetime=STRING, start_lon=DOUBLE, start_lat=DOUBLE)
 MESSAGES = schema(msg_offset=LONG, arrived_at=TIMESTAMP, msg_key=STRING, msg_value=STRING)
@@ -55,13 +65,16 @@ class MissingColumnsError(ValueError):
 
     def __init__(self, columns: Sequence[str]):
         super().__init__(f"Required columns are missing: {', '.join(columns)}")
-        self.columns = tuple(columns)
 
 
-def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Return ``rows``, or fail naming every column that it lacks. Capitalisation does not matter."""
+def missing_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of the names that ``rows`` lack. Capitalisation does not matter."""
     present = {name.lower() for name in rows.columns}
-    missing = [name for name in names if name.lower() not in present]
-    if missing:
+    return [name for name in names if name.lower() not in present]
+
+
+def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Return ``rows``, or fail naming every column that it lacks."""
+    if missing := missing_columns(rows, names):
         raise MissingColumnsError(missing)
     return rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 _OBJECT_STORE_SCHEMES = ("cos", "gs", "oss", "s3", "s3a", "s3n", "wasb", "wasbs")
 
 
@@ -37,6 +39,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def root_folder(spark: SparkSession, pattern: str) -> str:
+    """The deepest folder that holds everything a path or glob can stand for."""
+    system, location = _locate(spark, pattern)
+    location = system.makeQualified(location)
+    while _GLOB_CHARACTER.search(location.toString()) or system.isFile(location):
+        location = location.getParent()
+    return location.toString()
+
+
+def uri_without_scheme(spark: SparkSession, folder: str) -> str:
+    """The text with which a folder appears in the URIs of its files, up to and including the last slash."""
+    uri = _locate(spark, folder)[1].toUri()
+    return f"{uri.getRawAuthority() or ''}{uri.getRawPath().rstrip('/')}/"
+
+
+def literal_pattern(path: str) -> str:
+    """The glob that matches only this path."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 def is_object_store(spark: SparkSession, path: str) -> bool:
     """Whether a path lies in a store that renames a folder by copying its files one by one."""
     system, _ = _locate(spark, path)

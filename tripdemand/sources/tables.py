@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripdemand import schemas
@@ -46,21 +45,6 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
-def read_trips(spark: SparkSession, pattern: str) -> DataFrame:
-    """Raw meter records exactly as stored."""
-    return read_parquet(spark, pattern, "raw trip files")
-
-
-def with_row_id(scan: DataFrame) -> DataFrame:
-    """Add ``row_id``, a hash of each row's place in its Parquet file.
-
-    It tells equal rows apart and does not depend on how the files are split among tasks,
-    which makes it the key for samples that come out the same on any cluster.
-    """
-    place = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-    return scan.withColumn(schemas.ROW_ID, place)
-
-
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Stored pickups that have a time and a finite position."""
     return complete_events(read_parquet(spark, path, "pickup events"))
