@@ -1,5 +1,6 @@
 """Counts, lags and features, and the stored demand table that takes late loads."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -52,11 +53,11 @@ def test_dispersion_skips_null_counts_and_needs_two_rows(spark):
 
 
 def test_a_late_load_revises_lags_across_months_like_a_rebuild_and_only_once(spark, tmp_path):
-    first = pickups(spark, at("23:30", 31), at("00:00", 32), at("00:30", 32), at("12:00", 70))
+    first = pickups(spark, at("23:30", 31), at("00:00", 32), at("00:30", 32), at("12:00", 30))
     late = pickups(spark, at("23:31", 31), at("23:50", 31))
     table = DemandTable(spark, str(tmp_path))
     table.merge(first, "first")
-    march = sorted(Path(tmp_path, "demand", "month=2009-03-01").iterdir())
+    day_before = sorted(Path(tmp_path, "demand", "day=2009-01-30").iterdir())
 
     assert_same_rows(
         rows_of(table.merge(late, "late")),
@@ -68,8 +69,27 @@ def test_a_late_load_revises_lags_across_months_like_a_rebuild_and_only_once(spa
     )
     assert table.merge(late, "late").isEmpty()
     rebuilt = demand.with_lags(demand.count_demand(first.union(late)))
-    assert_same_rows(rows_of(table.read().drop("month")), rows_of(rebuilt))
-    assert sorted(Path(tmp_path, "demand", "month=2009-03-01").iterdir()) == march
+    assert_same_rows(rows_of(table.read().drop("day")), rows_of(rebuilt))
+    assert sorted(Path(tmp_path, "demand", "day=2009-01-30").iterdir()) == day_before
+
+
+def test_other_pickups_under_a_used_name_are_refused(spark, tmp_path):
+    table = DemandTable(spark, str(tmp_path))
+    table.merge(pickups(spark, at("08:00")), "monday")
+    with pytest.raises(ValueError, match="other pickups"):
+        table.merge(pickups(spark, at("08:00"), at("08:01")), "monday")
+    assert rows_of(table.read().select("trip_count")) == [(1,)]
+
+
+def test_a_merge_that_dies_while_swapping_a_day_loses_nothing_when_repeated(spark, tmp_path):
+    first, late = pickups(spark, at("08:00"), at("20:00"), at("23:45", 26)), pickups(spark, at("00:05"))
+    table = DemandTable(spark, str(tmp_path))
+    table.merge(first, "first")
+    table.merge(late, "late")
+    shutil.rmtree(tmp_path / "demand" / "day=2009-01-27")
+    table.merge(late, "late")
+    rebuilt = demand.with_lags(demand.count_demand(first.union(late)))
+    assert_same_rows(rows_of(table.read().drop("day")), rows_of(rebuilt))
 
 
 def test_the_name_of_a_load_cannot_lead_out_of_the_table(spark, tmp_path):

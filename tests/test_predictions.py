@@ -98,11 +98,11 @@ def current(spark, table):
     return sorted(rows_of(upsert.read_current_table(spark, table).select("window_start", "epoch_id", "prediction")))
 
 
-def test_upserts_resume_ignore_older_revisions_and_leave_other_dates_alone(spark, tmp_path):
+def test_upserts_resume_ignore_older_revisions_and_leave_unchanged_hours_alone(spark, tmp_path):
     source, table, checkpoint = tmp_path / "log", f"{tmp_path}/table", f"{tmp_path}/checkpoint"
     first = [revision(5, at("08:00"), 1, 1), revision(1, at("09:00"), 1, 1), revision(1, at("08:00", 28), 1, 1)]
     upsert.start_upsert(spark, samples.write(source, LOG, first), table, checkpoint).awaitTermination()
-    other_date = sorted(Path(table, "window_date=2009-01-28").iterdir())
+    eight_o_clock = sorted(Path(table).glob("*/window_hour=8/*.parquet"))
 
     second = [revision(4, at("08:00"), 9, 9), revision(2, at("09:00"), 2, 2), revision(2, at("10:00"), 3, 3)]
     samples.write(source, LOG, second + second, files=2, prefix="second")
@@ -110,7 +110,7 @@ def test_upserts_resume_ignore_older_revisions_and_leave_other_dates_alone(spark
 
     expected = [(at("08:00"), 5, 1), (at("09:00"), 2, 2), (at("10:00"), 2, 3), (at("08:00", 28), 1, 1)]
     assert current(spark, table) == expected
-    assert sorted(Path(table, "window_date=2009-01-28").iterdir()) == other_date
+    assert len(eight_o_clock) == 2 and sorted(Path(table).glob("*/window_hour=8/*.parquet")) == eight_o_clock
 
 
 def test_a_log_can_be_replayed_whatever_its_batch_numbers(spark, tmp_path):
@@ -119,14 +119,14 @@ def test_a_log_can_be_replayed_whatever_its_batch_numbers(spark, tmp_path):
     assert rows_of(merged.select("epoch_id")) == [(2**63 - 1,)]
 
 
-def test_an_upsert_that_dies_while_swapping_a_date_loses_nothing_when_retried(spark, tmp_path):
+def test_an_upsert_that_dies_while_swapping_an_hour_loses_nothing_when_retried(spark, tmp_path):
     table, pending = tmp_path / "table", f"{tmp_path}/pending"
     table.mkdir()
     upsert.upsert_batch(log(spark, revision(1, at("08:00"), 1, 1)), 0, str(table), pending)
-    batch = log(spark, revision(2, at("09:00"), 2, 2))
+    batch = log(spark, revision(2, at("08:15"), 2, 2))
     upsert.upsert_batch(batch, 1, str(table), pending)
-    for file in table.glob("window_date=*/*.parquet"):
-        file.unlink()
+    (swapped,) = table.glob("*/window_hour=8/*.parquet")
+    swapped.unlink()
 
     upsert.upsert_batch(batch, 1, str(table), pending)
-    assert current(spark, str(table)) == [(at("08:00"), 1, 1), (at("09:00"), 2, 2)]
+    assert current(spark, str(table)) == [(at("08:00"), 1, 1), (at("08:15"), 2, 2)]

@@ -196,7 +196,7 @@ _OPTIONS = {
     "topic": dict(required=True, help="Kafka topic; without --brokers, a folder that stands in for one"),
     "brokers": dict(help="Kafka bootstrap servers"),
     "kafka-option": dict(type=_setting, action="append", default=[], help="key=value for Spark's Kafka connector"),
-    "load": dict(required=True, help="name of the load; merging the same name again changes nothing"),
+    "load": dict(required=True, help="name of the load; merging the same load again changes nothing"),
     "params": dict(help="JSON file written by tune; the default parameters apply if there is none"),
     "grids": dict(help='JSON file such as {"gbt": {"parameter": "maxDepth", "values": [3, 6]}}'),
     "fold-ends": dict(type=utc, nargs="+", default=tuning.DEFAULT_FOLD_ENDS, help="the time at which each fold ends"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tripdemand.schemas import CELL, CELL_COUNTS, CELL_WINDOW, LONG, STRING, sch
 from tripdemand.settings import GRID, Grid
 from tripdemand.sources import files
 from tripdemand.sources.tables import read_parquet, replace_partitions
-from tripdemand.workspace import materialize
+from tripdemand.workspace import broadcast_if_small, materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +27,12 @@ _LOAD_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 
 @dataclass(frozen=True)
 class DemandTable:
-    """Counts and lags per cell and window, partitioned by month.
+    """Counts and lags per cell and window, partitioned by day.
 
-    Beside the table lie the counts that each named load contributed. A merge recomputes the months
-    that its load touches from those counts. It never reads raw trips of earlier loads again, equals a
-    full rebuild, and can be repeated, also after a failure half-way.
+    Beside the table lie the counts that each named load contributed. From them a merge recomputes only the
+    cells and windows whose count or lags its load can change, and rewrites only the days in which some did.
+    It never reads raw trips of earlier loads again, equals a full rebuild, and can be repeated, also after a
+    failure half-way.
     """
 
     spark: SparkSession
@@ -38,25 +40,28 @@ class DemandTable:
     grid: Grid = GRID
 
     def read(self) -> DataFrame:
-        columns = schema(CELL_COUNTS, **dict.fromkeys(self.grid.lag_columns, LONG), month=DateType())
+        columns = schema(CELL_COUNTS, **dict.fromkeys(self.grid.lag_columns, LONG), day=DateType())
         return read_parquet(self.spark, self._table_path, "demand table", columns)
 
     def merge(self, events: DataFrame, load: str) -> DataFrame:
         """Add the pickup events of a load; return the rows that this inserted or updated, as they are now.
 
-        A name stands for one load for good: events given under a name that is already recorded are ignored.
+        A name stands for one load for good: giving it the same counts again changes nothing, others are an error.
         """
         self._record(events, load)
-        months, months_with_lags = self._months_touched_by(load)
-        counts = self._loads().where(on_days("month", months_with_lags))
-        stored = self.read().where(on_days("month", months))
-        compared = materialize(self._rebuilt(counts, stored).where(on_days("month", months)))
-
-        changes = compared.where(F.col("change").isNotNull())
-        if not changes.isEmpty():
-            replace_partitions(compared.drop("change"), self._table_path, "month")
-            log.info("Merged load %s into %d months of %s", load, len(months), self.path)
-        return changes.select(*CELL_WINDOW, "change", *self._values)
+        loads, table = self._loads(), self.read()
+        affected = self._affected(loads, load)
+        inputs = broadcast_if_small(self._shifted(affected, (-steps for steps in self.grid.lag_steps)))
+        rebuilt = self._rebuilt(_rows_at(loads, inputs), _rows_at(table, affected))
+        changes = materialize(rebuilt.join(affected, [*CELL_WINDOW], "left_semi").where(F.col("change").isNotNull()))
+
+        if days := _days_of(changes):
+            changed = broadcast_if_small(changes.select(*CELL_WINDOW))
+            untouched = table.where(on_days("day", days)).join(changed, [*CELL_WINDOW], "left_anti")
+            content = untouched.unionByName(changes.drop("change").withColumn("day", _day()))
+            replace_partitions(content, self._table_path, "day")
+            log.info("Merged load %s into %d days of %s", load, len(days), self.path)
+        return changes
 
     @property
     def _table_path(self) -> str:
@@ -66,32 +71,38 @@ class DemandTable:
     def _values(self) -> tuple[str, ...]:
         return ("trip_count", *self.grid.lag_columns)
 
-    def _month(self, windows_later: int = 0) -> Column:
-        return F.trunc(F.col("window_start") + F.lit(windows_later * self.grid.window), "month")
-
     def _record(self, events: DataFrame, load: str) -> None:
         if not _LOAD_NAME.fullmatch(load):
             raise ValueError(f"A load's name may hold letters, digits, dots, dashes and underscores: {load!r}")
         files.make_folder(self.spark, self._table_path)
-        folder = f"{self.path}/loads/load={load}"
-        if files.exists(self.spark, f"{folder}/_recorded"):
-            log.info("Load %s is recorded already, so its events are not read again", load)
+        folder, counts = f"{self.path}/loads/load={load}", count_demand(events, self.grid)
+        if not files.exists(self.spark, f"{folder}/_recorded"):
+            by_day = counts.withColumn("day", _day()).hint("rebalance", "day")
+            by_day.write.mode("overwrite").partitionBy("day").parquet(folder)
+            files.make_folder(self.spark, f"{folder}/_recorded")
             return
-        counts = count_demand(events, self.grid).withColumn("month", self._month())
-        counts.write.mode("overwrite").partitionBy("month").parquet(folder)
-        files.make_folder(self.spark, f"{folder}/_recorded")
+        taken_back = self._loads().where(F.col("load") == load).select(*CELL_WINDOW, -F.col("trip_count"))
+        balances = counts.union(taken_back).groupBy(*CELL_WINDOW).agg(F.sum("trip_count").alias("balance"))
+        if not balances.where(F.col("balance") != 0).isEmpty():
+            raise ValueError(f"Load {load} was merged into {self.path} with other pickups; give these a new name")
 
     def _loads(self) -> DataFrame:
-        columns = schema(CELL_COUNTS, load=STRING, month=DateType())
+        columns = schema(CELL_COUNTS, load=STRING, day=DateType())
         return read_parquet(self.spark, f"{self.path}/loads", "loads", columns)
 
-    def _months_touched_by(self, load: str) -> tuple[set[int], set[int]]:
-        """The months in which a load can change a count or a lag, and those with the months that their lags reach."""
-        steps = (0, *self.grid.lag_steps)
-        reached = F.explode(F.array_distinct(F.array(*(self._month(step) for step in steps)))).alias("window_start")
-        months = self._loads().where(F.col("load") == load).select(reached).distinct()
-        pairs = months.select(F.unix_date("window_start"), F.unix_date(self._month(-max(steps)))).collect()
-        return {month for month, _ in pairs}, {month for pair in pairs for month in pair}
+    def _affected(self, loads: DataFrame, load: str) -> DataFrame:
+        """The cells and windows to recompute: the load's own, and those that have them as a lag.
+
+        So are all of a day that has counts but no partition, which a failure while it was replaced can leave.
+        """
+        stored_days = [name.partition("=")[2] for name in files.names(self.spark, f"{self._table_path}/day=*")]
+        sources = loads.where((F.col("load") == load) | ~F.col("day").cast("string").isin(stored_days))
+        return broadcast_if_small(self._shifted(sources, self.grid.lag_steps))
+
+    def _shifted(self, rows: DataFrame, steps: Iterable[int]) -> DataFrame:
+        """The cells and windows of ``rows``, and the same cells so many windows later."""
+        starts = F.array(*(F.col("window_start") + F.lit(count * self.grid.window) for count in (0, *steps)))
+        return rows.select(F.explode(starts).alias("window_start"), *CELL).distinct()
 
     def _rebuilt(self, counts: DataFrame, stored: DataFrame) -> DataFrame:
         """The rows that the loads' ``counts`` add up to, with their ``change`` from ``stored`` or null for none.
@@ -107,5 +118,18 @@ class DemandTable:
             .groupBy(*CELL_WINDOW)
             .agg(F.sum("trip_count").alias("trip_count"), *(F.max(name).alias(name) for name in before.values()))
         )
-        columns = (*CELL_WINDOW, *self._values, self._month().alias("month"), change.alias("change"))
-        return with_lags(totals, self.grid).select(*columns)
+        return with_lags(totals, self.grid).select(*CELL_WINDOW, change.alias("change"), *self._values)
+
+
+def _day() -> Column:
+    return F.to_date("window_start")
+
+
+def _days_of(rows: DataFrame) -> list[int]:
+    """One number per calendar day, however many rows there are."""
+    return [day for (day,) in rows.select(F.unix_date(_day())).distinct().collect()]
+
+
+def _rows_at(by_day: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows for some cells and windows. Other days are not read."""
+    return by_day.where(on_days("day", _days_of(keys))).join(keys, [*CELL_WINDOW], "left_semi")

@@ -11,7 +11,7 @@ from tripdemand.operators import frames, predictions
 from tripdemand.plans import inputs, sql
 from tripdemand.sources import files
 from tripdemand.sources.segments import append_segments
-from tripdemand.streaming.upsert import read_current_table, start_upsert
+from tripdemand.streaming.upsert import PARTITION_COLUMNS, read_current_table, start_upsert
 from tripdemand.workspace import new_work_folder
 
 # A stored log is replayed in this many runs of consecutive epochs.
@@ -68,7 +68,7 @@ def stream_upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         delivery = quantile_bucket(F.col("epoch_id"), map(F.lit, cuts))
         for _ in append_segments(log, delivery, arriving):
             start_upsert(spark, arriving, table, f"{folder}/checkpoint").awaitTermination()
-    return read_current_table(spark, table).drop("window_date")
+    return read_current_table(spark, table).drop(*PARTITION_COLUMNS)
 
 
 STREAM_UPSERT_PREDICTIONS_SQL = f"WITH {_LATEST} SELECT *, {_ERRORS} FROM latest"

@@ -40,9 +40,10 @@ def overwrite(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Overwrite the partitions of a table that ``rows`` have values for, and leave the others alone."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Overwrite the partitions of a table that ``rows`` have values for, in few files, and leave the others alone."""
+    writer = rows.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).parquet(path)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:

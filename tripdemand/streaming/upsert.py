@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
 from tripdemand.functions.accuracy import prediction_errors
-from tripdemand.functions.times import on_days
-from tripdemand.operators.predictions import REVISION_ORDER, current_predictions
-from tripdemand.schemas import DOUBLE, LONG, PREDICTION_LOG, TIMESTAMP, ZONE_WINDOW, schema
+from tripdemand.operators.ordering import best_per_key
+from tripdemand.operators.predictions import REVISION_ORDER
+from tripdemand.schemas import DOUBLE, INT, LONG, PREDICTION_LOG, TIMESTAMP, ZONE_WINDOW, schema
 from tripdemand.sources import files
 from tripdemand.sources.tables import read_parquet, replace_partitions, stream_parquet
 from tripdemand.streaming.consumer import start_query
@@ -24,37 +24,58 @@ _TABLE = schema(
     epoch_id=LONG,
     **dict.fromkeys(("trip_count", "prediction", "error", "abs_error"), DOUBLE),
     window_date=DateType(),
+    window_hour=INT,
 )
 
+PARTITION_COLUMNS = ("window_date", "window_hour")
+
 
 def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table that :func:`start_upsert` keeps. It is partitioned by ``window_date``."""
+    """The table that :func:`start_upsert` keeps. It is partitioned by ``window_date`` and ``window_hour``."""
     return read_parquet(spark, path, "prediction table", _TABLE)
 
 
-def _merged_dates(revisions: DataFrame, table: str) -> DataFrame:
-    """The whole new content of the dates that ``revisions`` touch; other dates are not read."""
-    window_date = F.to_date("window_start")
-    # One number per calendar day, however large the batch.
-    days = [day for (day,) in revisions.select(F.unix_date(window_date)).distinct().collect()]
-    stored = read_current_table(revisions.sparkSession, table).where(on_days("window_date", days))
-    columns = (*ZONE_WINDOW, *REVISION_ORDER)
-    winners = current_predictions(stored.select(*columns).unionByName(revisions.select(*columns)))
-    return winners.withColumns({**prediction_errors(), "window_date": window_date})
+def _partition() -> dict[str, Column]:
+    return {"window_date": F.to_date("window_start"), "window_hour": F.hour("window_start")}
+
+
+def _folder() -> Column:
+    """The path of a row's partition within the table."""
+    levels = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in _partition().items())
+    return F.concat_ws("/", *levels)
+
+
+def _folders_of(rows: DataFrame) -> list[str]:
+    """One per hour, however many rows there are."""
+    return [folder for (folder,) in rows.select(_folder()).distinct().collect()]
+
+
+def _changed_hours(revisions: DataFrame, table: str) -> DataFrame:
+    """The whole new content of the hours in which one of ``revisions`` wins. Hours without any are not even listed."""
+    spark, columns = revisions.sparkSession, (*ZONE_WINDOW, *REVISION_ORDER)
+    candidates = revisions.select(*columns, F.lit(False).alias("is_stored"))
+    touched = [f"{table}/{folder}" for folder in _folders_of(revisions)]
+    if present := [path for path in touched if files.exists(spark, path)]:
+        stored = spark.read.schema(_TABLE).option("basePath", table).parquet(*present)
+        candidates = candidates.union(stored.select(*columns, F.lit(True)))
+
+    winners = best_per_key(candidates, ZONE_WINDOW, (*REVISION_ORDER, "is_stored"))
+    changed = winners.where(_folder().isin(_folders_of(winners.where(~F.col("is_stored")))))
+    return changed.select(*columns).withColumns({**prediction_errors(), **_partition()})
 
 
 def upsert_batch(revisions: DataFrame, batch_id: int, table: str, pending: str) -> None:
     """Merge revisions into the table. The best revision wins, so order and repetition do not matter.
 
-    The merged dates are saved in ``pending`` before they replace the stored ones. Should the
+    The merged hours are saved in ``pending`` before they replace the stored ones. Should the
     application die while partitions are being swapped, the retry takes them from there and loses nothing.
     """
     spark = revisions.sparkSession
     saved = f"{pending}/_saved-{batch_id}"
     if not files.exists(spark, saved):
-        _merged_dates(revisions, table).write.mode("overwrite").parquet(pending)
+        _changed_hours(revisions, table).write.mode("overwrite").parquet(pending)
         files.make_folder(spark, saved)
-    replace_partitions(spark.read.schema(_TABLE).parquet(pending), table, "window_date")
+    replace_partitions(spark.read.schema(_TABLE).parquet(pending), table, *PARTITION_COLUMNS)
 
 
 def start_upsert(
