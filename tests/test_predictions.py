@@ -4,10 +4,12 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import LOG, at, revision
+from tripdemand.jobs import maps
 from tripdemand.jobs.maps import export_frames, read_frames
 from tripdemand.operators import frames, predictions
 from tripdemand.plans.predictions import (
@@ -89,9 +91,22 @@ def test_an_export_is_plain_json_and_replaces_the_earlier_one(spark, awkward_tab
         {"lon": -74.0, "lat": 40.75, "real": 5.0, "pred": 5.0},
         {"lon": -73.99, "lat": 40.75, "real": 3.0, "pred": 2.3},
     ]
-    assert json_lines(f"{export}/frames") == [
-        {"frame_time": "2009-01-27 08:00:00", "mae": 0.35, "first_position": 1, "entries": entries}
-    ]
+    frame = {"frame_time": "2009-01-27 08:00:00", "mae": 0.35, "part_count": 1}
+    assert json_lines(f"{export}/frames") == [frame | {"part": 1, "first_position": 1, "entries": entries}]
+    assert json_lines(f"{export}/timeline") == [frame | {"entry_count": 2}]
+
+
+def test_every_line_of_a_frame_says_which_part_of_how_many_it_is(spark):
+    rows = log(spark, *[revision(1, at("08:00"), 1, 1)] * 5, *[revision(1, at("09:00"), 1, 1)] * 2)
+    lines = rows_of(frames.demand_frames(rows, 2).select("part_count", "part", "first_position", F.size("entries")))
+    assert sorted(lines) == [(1, 1, 1, 2), (3, 1, 1, 2), (3, 2, 3, 2), (3, 3, 5, 1)]
+
+
+def test_an_export_reads_the_log_twice(spark, tmp_path, monkeypatch):
+    metered, reads = samples.metered(log(spark, *(revision(1, at(f"{hour:02}:00"), 1, 1) for hour in range(24))))
+    monkeypatch.setattr(maps, "read_predictions", lambda *_: metered)
+    export_frames(spark, "", str(tmp_path))
+    assert reads() == 2
 
 
 def current(spark, table):

@@ -5,11 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tripdemand.functions.times import TIME_FORMAT
-from tripdemand.operators.frames import ENTRIES_PER_PART, ENTRY_FIELDS, demand_frames
+from tripdemand.operators.frames import ENTRIES_PER_PART, ENTRY_FIELDS, demand_frames, frame_index
 from tripdemand.operators.predictions import current_predictions
 from tripdemand.operators.spatial import raster_counts, raster_summary, shade_raster
 from tripdemand.schemas import DOUBLE, LONG, STRING, schema
@@ -20,7 +18,9 @@ from tripdemand.sources.trip_files import read_trips
 log = logging.getLogger(__name__)
 
 _ENTRY = schema(**dict.fromkeys(ENTRY_FIELDS, DOUBLE))
-_FRAME = schema(frame_time=STRING, mae=DOUBLE, first_position=LONG, entries=ArrayType(_ENTRY))
+_FRAME = schema(
+    frame_time=STRING, mae=DOUBLE, part=LONG, part_count=LONG, first_position=LONG, entries=ArrayType(_ENTRY)
+)
 
 
 def build_raster_layer(spark: SparkSession, raw_path: str, output: str) -> DataFrame:
@@ -41,16 +41,14 @@ def export_frames(
 ) -> None:
     """Replace the JSON export of a prediction log, from all its rows or only each zone's latest revision.
 
-    ``frames`` gets one line per frame or part of one. ``timeline`` gets one line per window label,
-    ascending when its files are taken in name order.
+    ``frames`` gets one line per part of a frame. ``timeline`` gets one line per frame, with its label and its
+    numbers of entries and parts, ascending when its files are taken in name order.
     """
     predictions = read_predictions(spark, predictions_path)
     shown = current_predictions(predictions) if latest_only else predictions
-    demand_frames(shown, entries_per_part).write.mode("overwrite").json(f"{output}/frames")
-
-    windows = predictions.select("window_start").distinct().orderBy("window_start")
-    labels = windows.select(F.date_format("window_start", TIME_FORMAT).alias("frame_time"))
-    labels.write.mode("overwrite").json(f"{output}/timeline")
+    index = frame_index(shown, entries_per_part)
+    demand_frames(shown, entries_per_part, index).write.mode("overwrite").json(f"{output}/frames")
+    index.orderBy("window_start").drop("window_start").write.mode("overwrite").json(f"{output}/timeline")
 
 
 def read_frames(spark: SparkSession, export: str) -> DataFrame:

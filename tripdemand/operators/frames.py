@@ -10,7 +10,7 @@ from tripdemand.functions.times import TIME_FORMAT, TIMELINE_FORMAT
 from tripdemand.operators.ordering import number_rows
 from tripdemand.schemas import ZONE
 from tripdemand.settings import GRID, Grid
-from tripdemand.workspace import broadcast_if_small
+from tripdemand.workspace import broadcast_if_small, materialize
 
 ENTRY_FIELDS = ("lon", "lat", "real", "pred")
 
@@ -40,21 +40,46 @@ def window_mae(predictions: DataFrame) -> DataFrame:
     return _entries(predictions).groupBy("window_start").agg(F.count("*").alias("zone_count"), _shown_mae())
 
 
-def demand_frames(predictions: DataFrame, entries_per_part: int = ENTRIES_PER_PART) -> DataFrame:
-    """``frame_time``, ``mae`` and the ordered ``entries`` of every window.
+def frame_index(predictions: DataFrame, entries_per_part: int = ENTRIES_PER_PART) -> DataFrame:
+    """One stored row per window: its ``frame_time``, ``entry_count``, ``part_count`` and ``mae``."""
+    return materialize(
+        window_mae(predictions).select(
+            "window_start",
+            F.date_format("window_start", TIME_FORMAT).alias("frame_time"),
+            F.col("zone_count").alias("entry_count"),
+            F.ceil(F.col("zone_count") / entries_per_part).alias("part_count"),
+            "mae",
+        )
+    )
+
 
-    A frame is one row unless it exceeds ``entries_per_part``; ``first_position`` then tells where in
-    the frame each of its parts begins.
+def demand_frames(
+    predictions: DataFrame, entries_per_part: int = ENTRIES_PER_PART, index: DataFrame | None = None
+) -> DataFrame:
+    """``frame_time``, ``mae`` and the ordered ``entries`` of every window, in parts of ``entries_per_part`` at most.
+
+    Each row says which ``part`` of ``part_count`` it is, and the ``first_position`` of its entries in the frame.
+    Pass the :func:`frame_index` if it is known already. Entries are shuffled once, straight to their frame;
+    only those of frames with several parts are sorted and numbered first.
     """
-    numbered = number_rows(_entries(predictions), ["window_start", *ENTRY_FIELDS], "number")
-    frames = numbered.groupBy("window_start").agg(F.min("number").alias("first_number"), _shown_mae())
-    index = F.col("number") - F.col("first_number")
-    return (
-        numbered.join(broadcast_if_small(frames), "window_start")
-        .groupBy("window_start", "mae", (index - index % entries_per_part + 1).alias("first_position"))
-        .agg(F.sort_array(F.collect_list(F.struct(*ENTRY_FIELDS))).alias("entries"))
-        .select(F.date_format("window_start", TIME_FORMAT).alias("frame_time"), "mae", "first_position", "entries")
-    )
+    index = frame_index(predictions, entries_per_part) if index is None else index
+    is_whole = F.col("part_count") == 1
+    whole, crowded = index.agg(F.count_if(is_whole), F.count_if(~is_whole)).first()
+    entries = _entries(predictions).join(broadcast_if_small(index), "window_start")
+
+    parts = _gathered(entries.where(is_whole & F.lit(whole > 0)), F.lit(0).cast("long"), entries_per_part)
+    if crowded:
+        numbered = number_rows(entries.where(~is_whole), ["window_start", *ENTRY_FIELDS], "number")
+        starts = broadcast_if_small(numbered.groupBy("window_start").agg(F.min("number").alias("first_number")))
+        earlier_parts = F.floor((F.col("number") - F.col("first_number")) / entries_per_part)
+        parts = parts.union(_gathered(numbered.join(starts, "window_start"), earlier_parts, entries_per_part))
+    return parts
+
+
+def _gathered(entries: DataFrame, earlier_parts: Column, entries_per_part: int) -> DataFrame:
+    first_position = (earlier_parts * entries_per_part + 1).alias("first_position")
+    parts = entries.groupBy("frame_time", "mae", (earlier_parts + 1).alias("part"), "part_count", first_position)
+    return parts.agg(F.sort_array(F.collect_list(F.struct(*ENTRY_FIELDS))).alias("entries"))
 
 
 def frame_entries(frames: DataFrame) -> DataFrame:
