@@ -7,17 +7,18 @@ import signal
 import threading
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripdemand import settings
-from tripdemand.jobs import events, exploration, features, forecast, maps, training
+from tripdemand.jobs import events, exploration, features, forecast, maps, outlook, retraining, training
 from tripdemand.jobs.demand_table import DemandTable
 from tripdemand.jobs.ingest import ingest_trips
-from tripdemand.models import tuning
+from tripdemand.models import store, tuning
 from tripdemand.models.families import FAMILIES
+from tripdemand.models.horizons import HORIZONS
 from tripdemand.operators import predictions
 from tripdemand.operators.cleaning import clean_trips
 from tripdemand.plans.catalog import named_queries
@@ -178,6 +179,18 @@ def backtest(spark: SparkSession, args: Namespace) -> None:
     log.info("Finished: %s", forecast.run_forecast(spark, args.trips, args.output, args.family, _period(args)))
 
 
+def backtest_retraining(spark: SparkSession, args: Namespace) -> None:
+    """Compare, day by day, a model that is refitted every night with one that never is."""
+    params = store.read_params(spark, args.params)[args.family]
+    metrics = retraining.backtest_retraining(spark, args.features, args.output, args.first_date, args.family, params)
+    metrics.show(_SHOWN_ROWS)
+
+
+def forecast_ahead(spark: SparkSession, args: Namespace) -> None:
+    """Forecast each zone's coming windows with a saved model, and hold the forecasts against what happened."""
+    outlook.forecast_demand(spark, args.events, args.model, args.output, args.horizons)
+
+
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Store the result of one named query over a data folder, and show its first rows."""
     tables.overwrite(named_queries()[args.name](spark, args.data), args.output).show()
@@ -202,6 +215,8 @@ _OPTIONS = {
     "fold-ends": dict(type=utc, nargs="+", default=tuning.DEFAULT_FOLD_ENDS, help="the time at which each fold ends"),
     "family": dict(choices=list(FAMILIES), default="gbt", help="default: %(default)s"),
     "families": dict(choices=list(FAMILIES), nargs="+", default=list(FAMILIES), help="default: all"),
+    "horizons": dict(type=int, default=HORIZONS, help="windows to forecast; default: %(default)s"),
+    "first-date": dict(type=date.fromisoformat, default=retraining.FIRST_DATE, help="default: %(default)s"),
     "validation-from": dict(type=utc, default=settings.VALIDATION_FROM, help="default: %(default)s"),
     "test-from": dict(type=utc, default=settings.TEST_PERIOD.start, help="included; default: %(default)s"),
     "test-until": dict(type=utc, default=settings.TEST_PERIOD.end, help="excluded; default: %(default)s"),
@@ -238,6 +253,8 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     evaluate: ("predictions", "latest-only"),
     export_frames: ("predictions", "output", "latest-only"),
     backtest: ("trips", "output", "family", "test-from", "test-until"),
+    backtest_retraining: ("features", "output", "first-date", "family", "params"),
+    forecast_ahead: ("events", "model", "output", "horizons"),
     run_query: ("name", "data", "output"),
 }
 

@@ -9,12 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from tripdemand.functions.numbers import all_of
 from tripdemand.functions.times import on_days
 from tripdemand.operators.demand import count_demand, with_lags
-from tripdemand.schemas import CELL, CELL_COUNTS, CELL_WINDOW, LONG, STRING, schema
+from tripdemand.schemas import CELL, CELL_COUNTS, CELL_WINDOW, DATE, LONG, STRING, schema
 from tripdemand.settings import GRID, Grid
 from tripdemand.sources import files
 from tripdemand.sources.tables import read_parquet, replace_partitions
@@ -40,7 +39,7 @@ class DemandTable:
     grid: Grid = GRID
 
     def read(self) -> DataFrame:
-        columns = schema(CELL_COUNTS, **dict.fromkeys(self.grid.lag_columns, LONG), day=DateType())
+        columns = schema(CELL_COUNTS, **dict.fromkeys(self.grid.lag_columns, LONG), day=DATE)
         return read_parquet(self.spark, self._table_path, "demand table", columns)
 
     def merge(self, events: DataFrame, load: str) -> DataFrame:
@@ -87,7 +86,7 @@ class DemandTable:
             raise ValueError(f"Load {load} was merged into {self.path} with other pickups; give these a new name")
 
     def _loads(self) -> DataFrame:
-        columns = schema(CELL_COUNTS, load=STRING, day=DateType())
+        columns = schema(CELL_COUNTS, load=STRING, day=DATE)
         return read_parquet(self.spark, f"{self.path}/loads", "loads", columns)
 
     def _affected(self, loads: DataFrame, load: str) -> DataFrame:

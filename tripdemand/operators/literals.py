@@ -13,6 +13,8 @@ from tripdemand.functions.columns import as_rows
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A handful of rows, such as a lookup or a job's summary, as a table that needs no Python worker."""
+    if not rows:
+        return literal_table(spark, [[None] * len(schema)], schema).limit(0)
     literals = (
         {field.name: F.lit(value).cast(field.dataType) for field, value in zip(schema.fields, row, strict=True)}
         for row in rows

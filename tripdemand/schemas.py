@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
 LONG = LongType()

@@ -7,12 +7,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
 
 from tripdemand.functions.accuracy import prediction_errors
 from tripdemand.operators.ordering import best_per_key
 from tripdemand.operators.predictions import REVISION_ORDER
-from tripdemand.schemas import DOUBLE, INT, LONG, PREDICTION_LOG, TIMESTAMP, ZONE_WINDOW, schema
+from tripdemand.schemas import DATE, DOUBLE, INT, LONG, PREDICTION_LOG, TIMESTAMP, ZONE_WINDOW, schema
 from tripdemand.sources import files
 from tripdemand.sources.tables import read_parquet, replace_partitions, stream_parquet
 from tripdemand.streaming.consumer import start_query
@@ -23,7 +22,7 @@ _TABLE = schema(
     zone_lat=DOUBLE,
     epoch_id=LONG,
     **dict.fromkeys(("trip_count", "prediction", "error", "abs_error"), DOUBLE),
-    window_date=DateType(),
+    window_date=DATE,
     window_hour=INT,
 )
 
