@@ -39,8 +39,8 @@ def create_session(name: str) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def fixed_partitions(spark: SparkSession) -> int:
