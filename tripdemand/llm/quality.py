@@ -7,30 +7,28 @@ also those on which the labellers abstain.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tripdemand.functions.columns import as_rows
 from tripdemand.llm.batches import (
     binary_array,
     bounds_of,
     limit_batches,
     list_array,
+    owners_of,
     ragged_bytes,
+    ragged_values,
     readable_text,
     share,
 )
 from tripdemand.llm.labellers import LABELLERS, Labeller, LabelModel, cast_votes, logistic
-from tripdemand.llm.storage import scratch_tables
 from tripdemand.llm.words import Words, hash_strings
 
 FEATURE_BUCKETS = 1 << 16
@@ -39,8 +37,10 @@ MIN_GOOD_SCORE = 0.5
 # Vote patterns are collected, and there are three to this power.
 MAX_LABELLERS = 12
 
+TEXTS_PER_FIT = 2_500
+GRADIENT_STEPS = 300
+
 _HASH_RANGE = 1 << 40
-_EXAMPLES = StructType([StructField("good", DoubleType()), StructField("features", VectorUDT())])
 
 
 @dataclass(frozen=True)
@@ -82,12 +82,15 @@ def train_quality_model(
         for batch in batches:
             words = Words.of(batch["text"])
             good = label_model.posterior(cast_votes(words, labellers))
-            yield pa.record_batch({"good": good, "features": _sparse_vectors(words)}).filter(words.counts > 0)
+            examples = pa.record_batch({"draw": batch["draw"], "good": good, **_sparse_features(words)})
+            yield examples.filter(words.counts > 0)
 
-    drawn = F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE)) < _HASH_RANGE * training_texts / max(1, int(counts.sum()))
-    with scratch_tables(docs.sparkSession) as keep:
-        examples = keep(texts.where(drawn).distinct().mapInArrow(label, _EXAMPLES))
-        return QualityModel(*_fit_scorer(examples, regularization), label_model)
+    total = max(1, int(counts.sum()))
+    drawn = texts.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE)))
+    sample = drawn.where(F.col("draw") < _HASH_RANGE * training_texts / total).distinct()
+    examples = sample.mapInArrow(label, "draw long, good double, buckets array<int>, shares array<float>")
+    weights = _fit_scorer(examples, math.ceil(min(total, training_texts) / TEXTS_PER_FIT), regularization)
+    return QualityModel(weights[:-1], weights[-1], label_model)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, text_column: str = "text") -> DataFrame:
@@ -127,17 +130,40 @@ def _vote_patterns(texts: DataFrame, labellers: tuple[Labeller, ...]) -> tuple[n
     return votes, np.array([pattern["count"] for pattern in patterns], float)
 
 
-def _fit_scorer(examples: DataFrame, regularization: float) -> tuple[np.ndarray, float]:
-    """Weights and intercept. A text is both a good and a bad example, weighted by the probability of each."""
-    if examples.isEmpty():
-        return np.zeros(FEATURE_BUCKETS), 0.0
-    good = F.col("good")
-    both = as_rows([{"label": F.lit(1.0), "weight": good}, {"label": F.lit(0.0), "weight": 1 - good}])
-    regression = LogisticRegression(
-        family="binomial", weightCol="weight", regParam=regularization, standardization=False, maxIter=40
-    )
-    fitted = regression.fit(examples.select("features", both))
-    return fitted.coefficients.toArray(), fitted.intercept
+def _fit_scorer(examples: DataFrame, parts: int, regularization: float) -> np.ndarray:
+    """The weights, then the intercept: parts of the examples are fitted side by side and the results averaged."""
+
+    def fit(part: pa.Table) -> pa.Table:
+        weights = _logistic_regression(part.sort_by("draw").combine_chunks().to_batches()[0], regularization)
+        return pa.table({"size": [len(part)], "weights": [weights]})
+
+    by_part = examples.groupBy((F.col("draw") % parts).alias("part"))
+    fits = by_part.applyInArrow(fit, "size long, weights array<double>").toArrow()
+    if not len(fits):
+        return np.zeros(FEATURE_BUCKETS + 1)
+    return np.average(np.stack(fits["weights"].to_numpy()), axis=0, weights=fits["size"].to_numpy())
+
+
+def _logistic_regression(examples: pa.RecordBatch, regularization: float) -> np.ndarray:
+    """Nesterov's gradient descent on the cross-entropy with the probabilities of being good.
+
+    Features keep their scale, so that the many rare words stay of little weight. MLlib's solver would
+    standardise them, and learn the examples by heart before it learns the few common features.
+    """
+    buckets, bounds = ragged_values(examples["buckets"])
+    buckets, shares = buckets.astype(np.int64), ragged_values(examples["shares"])[0].astype(float)
+    good, example_of = examples["good"].to_numpy(), owners_of(np.diff(bounds))
+    # The inverse of a bound on the loss's curvature.
+    step_size = 1 / ((1 + np.square(shares).sum() / len(good)) / 4 + regularization)
+
+    weights = ahead = np.zeros(FEATURE_BUCKETS + 1)
+    for step in range(GRADIENT_STEPS):
+        log_odds = ahead[-1] + np.add.reduceat(ahead[buckets] * shares, bounds[:-1])
+        errors = (logistic(log_odds) - good) / len(good)
+        slopes = np.bincount(buckets, errors[example_of] * shares, FEATURE_BUCKETS) + regularization * ahead[:-1]
+        weights, previous = ahead - step_size * np.append(slopes, errors.sum()), weights
+        ahead = weights + step / (step + 3) * (weights - previous)
+    return weights
 
 
 def _features(words: Words) -> np.ndarray:
@@ -168,15 +194,10 @@ def _shapes(vocabulary: pa.Array) -> pa.Array:
     return binary_array(shaped[starts_run], bounds_of(starts_run)[bounds])
 
 
-def _sparse_vectors(words: Words) -> pa.StructArray:
-    """For each text, how often each bucket occurs per word, in the layout of MLlib's sparse vectors."""
+def _sparse_features(words: Words) -> dict[str, pa.Array]:
+    """For each text, the ``buckets`` that occur and their ``shares``: how often they do per word."""
     cells, counts = np.unique(words.text_index * FEATURE_BUCKETS + _features(words), return_counts=True)
     text_index, buckets = np.divmod(cells, FEATURE_BUCKETS)
     bounds = np.searchsorted(text_index, np.arange(len(words.counts) + 1))
-    fields = {
-        "type": np.zeros(len(words.counts), np.int8),
-        "size": np.full(len(words.counts), FEATURE_BUCKETS, np.int32),
-        "indices": list_array(buckets.astype(np.int32), bounds),
-        "values": list_array(counts / words.counts[text_index], bounds),
-    }
-    return pa.record_batch(fields).to_struct_array()
+    shares = (counts / words.counts[text_index]).astype(np.float32)
+    return {"buckets": list_array(buckets.astype(np.int32), bounds), "shares": list_array(shares, bounds)}
