@@ -14,6 +14,9 @@ from tripdemand.workspace import MAX_BROADCAST_ROWS
 ROWS_PER_SALT = 100
 MAX_SALTED_KEYS = 20_000
 
+# Salts are hashed to partitions, so it takes several for each to load them evenly.
+SALTS_PER_PARTITION = 4
+
 
 def small_or_shuffled(stored: DataFrame) -> DataFrame:
     """A narrow stored table as one side of a join: counted, and broadcast only if it is small."""
@@ -31,7 +34,8 @@ def salted_join(
     in that many of the rows.
     """
     size = F.col(sizes.columns[1])
-    ways = F.least(F.ceil(size / ROWS_PER_SALT), F.lit(fixed_partitions(many.sparkSession))).cast("int")
+    most_ways = SALTS_PER_PARTITION * fixed_partitions(many.sparkSession)
+    ways = F.least(F.ceil(size / ROWS_PER_SALT), F.lit(most_ways)).cast("int")
     heaviest = sizes.where(size > ROWS_PER_SALT).orderBy(size.desc(), key).limit(MAX_SALTED_KEYS)
     heavy = F.broadcast(heaviest.select(key, ways.alias("_ways")))
 
