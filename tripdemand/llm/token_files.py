@@ -1,7 +1,7 @@
 """A corpus as one stream of token ids, each in the fewest bits that its vocabulary needs.
 
 A folder holds ``blocks``, Parquet files with one row per block, and ``index.json``, which is written last.
-A block is some whole documents: their ids bit-packed end to end, their lengths, and its ``offset`` in its
+A block is some whole documents: their ids bit-packed end to end, where each lies, and its ``offset`` in its
 ``segment``, the stretch of the stream that one task wrote. The index has the width of an id and where each
 segment starts. So token ``n`` is found by arithmetic, and reading it touches one block.
 """
@@ -15,11 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdemand.functions.columns import quoted
-from tripdemand.llm.batches import bounds_of, limit_batches, list_array, ragged_values, readable_text, share
+from tripdemand.llm.batches import bounds_of, limit_batches, list_array, readable_text, share
 from tripdemand.llm.bit_codes import bits_for, pack_bits, unpack_bits
 from tripdemand.llm.joins import look_up
 from tripdemand.llm.rows import type_of
@@ -54,12 +54,13 @@ def write_token_files(
             ids, bounds = encoder.value.encode(batch["text"], end_id)
             doc_cuts = np.append(np.flatnonzero(np.diff(bounds[:-1] // block_tokens, prepend=-1)), len(batch))
             id_cuts = bounds[doc_cuts]
+            firsts = bounds[:-1] - np.repeat(id_cuts[:-1], np.diff(doc_cuts))
+            entries = pa.record_batch({"doc_id": batch["doc_id"], "first": firsts, "n_tokens": np.diff(bounds)})
             yield pa.record_batch(
                 {
                     "offset": written + id_cuts[:-1],
                     "end_offset": written + id_cuts[1:],
-                    "doc_ids": list_array(batch["doc_id"], doc_cuts),
-                    "lengths": list_array(np.diff(bounds), doc_cuts),
+                    "documents": list_array(entries.to_struct_array(), doc_cuts),
                     "packed": [pack_bits(block, bits) for block in np.split(ids, id_cuts[1:-1])],
                 }
             )
@@ -69,12 +70,13 @@ def write_token_files(
     order = (F.col("doc_id"), F.xxhash64("text"))
     # The input partition lets a large group of equal rows spread over several segments.
     ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin").drop("origin")
-    documents = f"doc_ids array<{type_of(texts, 'doc_id')}>, lengths array<long>"
+    entry = f"struct<doc_id: {type_of(texts, 'doc_id')}, first: long, n_tokens: long>"
     blocks = ranged.sortWithinPartitions(*order).mapInArrow(
-        pack, f"offset long, end_offset long, {documents}, packed binary"
+        pack, f"offset long, end_offset long, documents array<{entry}>, packed binary"
     )
+    doc_ids = F.col("documents.doc_id")
     located = blocks.withColumns(
-        {"segment": F.spark_partition_id(), "first_id": F.array_min("doc_ids"), "last_id": F.array_max("doc_ids")}
+        {"segment": F.spark_partition_id(), "first_id": F.array_min(doc_ids), "last_id": F.array_max(doc_ids)}
     )
 
     lengths = dict(write_table(located, f"{path}/blocks").groupBy("segment").agg(F.max("end_offset")).collect())
@@ -114,7 +116,7 @@ class TokenFiles:
 
     def tokens_between(self, start: int, stop: int) -> DataFrame:
         """The stream from ``start`` up to ``stop``, as far as it exists: ``start`` and ``ids`` per block touched."""
-        start, bits = max(start, 0), self.bits
+        start = max(start, 0)
         first = bisect.bisect_right(self.segment_starts, start) - 1
         last = bisect.bisect_left(self.segment_starts, stop) - 1 if stop > start else -1
         segment = F.col("segment")
@@ -123,38 +125,29 @@ class TokenFiles:
             & ((segment > first) | (F.col("end_offset") > start - self.segment_starts[first]))
             & ((segment < last) | (F.col("offset") < stop - self.segment_starts[last]))
         )
+        begin = F.greatest(self._in_stream("offset"), F.lit(start))
+        end = F.least(self._in_stream("end_offset"), F.lit(stop))
+        return touched.select(begin.alias("start"), self._ids(begin - self._in_stream("offset"), end - begin))
 
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-                begin, end = max(start, block["start"]), min(stop, block["start"] + block["count"])
-                ids = unpack_bits(block["packed"], bits, begin - block["start"], end - begin)
-                yield pa.record_batch({"start": [begin], "ids": [ids.astype(np.int32)]})
-
-        return self._placed(touched).mapInArrow(unpack, "start long, ids array<int>")
+    def _documents_in(self, blocks: DataFrame) -> DataFrame:
+        entries = blocks.select(self._in_stream("offset").alias("block_start"), "packed", F.inline("documents"))
+        start = F.col("block_start") + F.col("first")
+        return entries.select("doc_id", start.alias("start"), "n_tokens", self._ids(F.col("first"), F.col("n_tokens")))
 
-    def _placed(self, blocks: DataFrame, *more: str) -> DataFrame:
-        start = look_up(self.segment_starts, F.col("segment")) + F.col("offset")
-        count = F.col("end_offset") - F.col("offset")
-        return blocks.select(start.alias("start"), count.alias("count"), "packed", *more)
+    def _in_stream(self, offset: str) -> Column:
+        return look_up(self.segment_starts, F.col("segment")) + F.col(offset)
 
-    def _documents_in(self, blocks: DataFrame) -> DataFrame:
+    def _ids(self, first: Column, count: Column) -> Column:
+        """``count`` ids of a block from its id number ``first`` on. Only their own bytes are cut out and unpacked."""
         bits = self.bits
 
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                stored = zip(batch["packed"].to_pylist(), batch["count"].to_pylist(), strict=True)
-                ids = np.concatenate([unpack_bits(packed, bits, 0, count) for packed, count in stored])
-                lengths, doc_cuts = ragged_values(batch["lengths"])
-                bounds = bounds_of(lengths)
-                shifts = np.repeat(batch["start"].to_numpy() - bounds[doc_cuts[:-1]], np.diff(doc_cuts))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_ids"].flatten(),
-                        "start": bounds[:-1] + shifts,
-                        "n_tokens": lengths,
-                        "ids": list_array(ids.astype(np.int32), bounds),
-                    }
-                )
-
-        schema = f"doc_id {type_of(blocks, 'first_id')}, start long, n_tokens long, ids array<int>"
-        return self._placed(blocks, "doc_ids", "lengths").mapInArrow(unpack, schema)
+        def unpack(packed: pa.Array, skipped: pa.Array, counts: pa.Array) -> pa.Array:
+            stretches = zip(packed.to_pylist(), skipped.to_pylist(), counts.to_pylist(), strict=True)
+            ids = [unpack_bits(held, bits, *stretch) for held, *stretch in stretches]
+            return list_array(np.concatenate(ids).astype(np.int32), bounds_of(counts.to_numpy()))
+
+        # Every eighth id starts on a byte.
+        skipped = first % 8
+        first_byte, byte_count = F.shiftright(first, 3) * bits, F.shiftright((skipped + count) * bits + 7, 3)
+        held = F.substring("packed", (first_byte + 1).cast("int"), byte_count.cast("int"))
+        return F.arrow_udf(unpack, "array<int>")(held, skipped, count).alias("ids")

@@ -1,27 +1,38 @@
-"""Token ids from the ``tokenizers`` library, which is asked about each distinct word only once."""
+"""Token ids from the ``tokenizers`` library, which is asked only about words that it has not just encoded."""
 
 from __future__ import annotations
 
+import itertools
 import os
-from array import array
+from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from tripdemand.llm.batches import binary_array, bounds_of, ragged_bytes
+from tripdemand.llm.batches import binary_array, bounds_of, list_array, ragged_bytes, ragged_values, ranges
+from tripdemand.llm.words import combine_hashes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# About 90 MB in each Python worker.
-REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_BYTES = 40
+# Together about 80 MB in each Python worker.
+CACHE_SLOT_BITS = 21
+CACHED_IDS = 8_000_000
 
-_WORDS_PER_CALL = 256
+_KEY_BYTES = 15
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_TEXTS_PER_CALL = 256
+_WORDS_PER_TEXT = 32
+
+# Working arrays of this length stay in the processor's cache, and their memory is reused instead of mapped anew.
+_WORDS_PER_STEP = 32_768
 
 # Made up to show whether a tokenizer carries anything over from one word to the next.
-_PROBE = "One two,  three.\nIt's 4 5!\n\n\tsix é ?\n x "
+_PROBE = "One two,  three.\nIt's 4 5!\n\n\tsix é ?\n x.,y "
+
+Ragged = tuple[np.ndarray, np.ndarray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,17 +43,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    The usual BPE tokenizers start afresh wherever white space follows something else. Texts are cut at those
-    places and the ids of each word are remembered. A tokenizer that does not work so is given whole texts.
+    The usual BPE tokenizers start afresh at the end of every word. Texts are cut at those places and the ids
+    of each word are remembered. A tokenizer that does not work so is given whole texts.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._by_word = True
-        self._by_word = self.encode(pa.array([_PROBE]))[0].tolist() == self.encode_one(_PROBE).tolist()
+        probe = " ".join([_PROBE, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())])
+        data, bounds = ragged_bytes(pa.array([probe]))
+        word_by_word, _ = self._encode_each(binary_array(data, _word_bounds(data, bounds)))
+        self._by_word = np.array_equal(word_by_word, self.encode_one(probe))
 
     def id_count(self, end_id: int) -> int:
         """One more than the largest id of a document that ends with ``end_id``."""
@@ -51,53 +63,137 @@ class Encoder:
     def encode_one(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ragged ids of texts without nulls, each followed by ``end_id`` if there is one."""
-        data, text_bounds = ragged_bytes(texts)
-        cuts = _word_cuts(data) if self._by_word else np.zeros(len(data) + 1, bool)
-        cuts[text_bounds] = True
-        word_bounds = np.flatnonzero(cuts)
-
-        words = binary_array(data, word_bounds).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        id_bytes, id_bounds = ragged_bytes(encoded.take(words.indices))
-        ids = id_bytes.view(np.int32)
-        bounds = id_bounds[np.searchsorted(word_bounds, text_bounds)] // ids.itemsize
+        if self._by_word:
+            data, text_bounds = ragged_bytes(texts)
+            word_bounds = _word_bounds(data, text_bounds)
+            ids, bounds = self._cache.ids_of(data, word_bounds, self._encode_words)
+            bounds = bounds[np.searchsorted(word_bounds, text_bounds)]
+        else:
+            ids, bounds = self._encode_each(texts)
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds_of(np.diff(bounds) + 1)
 
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        """The ids of each word, as the bytes of 32-bit integers."""
-        use_one_thread()
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            asked = missing[first : first + _WORDS_PER_CALL]
-            texts = [words[index].decode() for index in asked]
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for index, encoding in zip(asked, encodings, strict=True):
-                found[index] = array("i", encoding.ids).tobytes()
-
-        # Frequent words tend to be met early, so it is the latest that make room.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - REMEMBERED_WORDS)):
-            self._known.popitem()
-        newcomers = (index for index in missing[:REMEMBERED_WORDS] if len(words[index]) <= MAX_REMEMBERED_BYTES)
-        self._known.update((words[index], found[index]) for index in newcomers)
-        return found
-
-
-def use_one_thread() -> None:
-    """Spark already runs a task on every core; threads of the tokenizer would only compete with them."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-
-def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """For each place in UTF-8 bytes, whether a space or line feed follows a character that is not white space."""
+    @cached_property
+    def _cache(self) -> _WordCache:
+        return _WordCache()
+
+    @cached_property
+    def _bytes_per_id(self) -> np.ndarray | None:
+        """How many bytes of the text each id stands for, if the tokenizer works on the bytes as they are."""
+        splitter = self.tokenizer.pre_tokenizer
+        if self.tokenizer.normalizer is not None or not isinstance(splitter, pre_tokenizers.ByteLevel):
+            return None
+        sizes = np.zeros(self.id_count(0), np.int64)
+        for token, token_id in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            sizes[token_id] = len(token)
+        for token_id, token in self.tokenizer.get_added_tokens_decoder().items():
+            sizes[token_id] = len(token.content.encode())
+        return sizes
+
+    def _encode_each(self, texts: pa.Array) -> Ragged:
+        # Spark already runs a task on every core; threads of the tokenizer would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        strings = texts.cast(pa.large_string()).to_pylist()
+        calls = (strings[first : first + _TEXTS_PER_CALL] for first in range(0, len(strings), _TEXTS_PER_CALL))
+        answers = (self.tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
+        ids = [encoding.ids for answer in answers for encoding in answer]
+        bounds = bounds_of(np.fromiter(map(len, ids), np.int64, len(ids)))
+        return np.fromiter(itertools.chain.from_iterable(ids), np.int32, bounds[-1]), bounds
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Much of a call's cost is per text, so words are strung together wherever they can be told apart again."""
+        if self._bytes_per_id is None:
+            return self._encode_each(words)
+        data, bounds = ragged_bytes(words)
+        joinable = _is_break(data[bounds[:-1]]) & _ends_solid_character(data)[bounds[1:] - 1]
+
+        data, bounds = ragged_bytes(words.filter(joinable))
+        ids, _ = self._encode_each(binary_array(data, np.append(bounds[:-1:_WORDS_PER_TEXT], bounds[-1])))
+        covered = bounds_of(self._bytes_per_id[ids])
+        if covered[-1] != len(data):
+            return self._encode_each(words)
+        joined = list_array(ids, np.searchsorted(covered, bounds))
+        others = list_array(*self._encode_each(words.filter(~joinable)))
+        places = np.where(joinable, np.cumsum(joinable), len(joined) + np.cumsum(~joinable)) - 1
+        return ragged_values(pa.concat_arrays([joined, others]).take(places))
+
+
+class _WordCache:
+    """A direct-mapped table from short words to their ids, which looks up a whole batch at once.
+
+    A key is the word itself in two 64-bit halves, with its length in the last byte, so a hit is exact. A slot
+    holds a key, and where its ids start in a common pool and how many they are. A full pool empties the table.
+    """
+
+    def __init__(self) -> None:
+        self._slots = np.zeros((1 << CACHE_SLOT_BITS, 3), np.uint64)
+        self._pool = np.empty(CACHED_IDS, np.int32)
+        self._used = 0
+
+    def ids_of(self, data: np.ndarray, bounds: np.ndarray, encode: Callable[[pa.Array], Ragged]) -> Ragged:
+        """The ragged ids of some non-empty words; ``encode`` is called on distinct unknown ones."""
+        steps = (bounds[first : first + _WORDS_PER_STEP + 1] for first in range(0, len(bounds), _WORDS_PER_STEP))
+        found = [self._look_up(data[cuts[0] : cuts[-1]], cuts - cuts[0], encode) for cuts in steps]
+        ids, counts = map(np.concatenate, zip(*found, strict=True))
+        return ids, bounds_of(counts)
+
+    def _look_up(
+        self, data: np.ndarray, bounds: np.ndarray, encode: Callable[[pa.Array], Ragged]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids end to end, and how many each word has."""
+        if self._used > CACHED_IDS:
+            self._slots[:] = self._used = 0
+        low, high = self._keys(data, bounds)
+        slots = (combine_hashes(high, low) >> np.uint64(64 - CACHE_SLOT_BITS)).view(np.int64)
+        held = self._slots.take(slots, axis=0)
+        places = held[:, 2].astype(np.int64)
+
+        unknown = np.flatnonzero((held[:, 0] != low) | (held[:, 1] != high))
+        asked = binary_array(data, bounds).take(unknown).dictionary_encode()
+        places[unknown] = self._pooled(*encode(asked.dictionary))[asked.indices.to_numpy()]
+        new = unknown[bounds[unknown + 1] - bounds[unknown] <= _KEY_BYTES]
+        self._slots[slots[new]] = np.column_stack((low[new], high[new], places[new].view(np.uint64)))
+
+        counts = places & 0xFFFFFFFF
+        return self._pool.take(ranges(places >> 32, counts)), counts
+
+    def _keys(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts, lengths = bounds[:-1], np.minimum(np.diff(bounds), _KEY_BYTES + 1)
+        eight_from = np.ndarray(len(data) + 8, "<u8", np.pad(data, (0, 16)), strides=1)
+        low = eight_from[starts] & _LOW_BYTES.take(lengths, mode="clip")
+        high = eight_from[starts + 8] & _LOW_BYTES[:8].take(lengths - 8, mode="clip")
+        return low, high | (lengths << 56).view(np.uint64)
+
+    def _pooled(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Add ragged ids to the pool. Returns each item's start in the upper 32 bits, and its length in the lower."""
+        first, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._pool):
+            self._pool = np.pad(self._pool[:first], (0, len(ids)))
+        self._pool[first : self._used] = ids
+        return (first + bounds[:-1]) << 32 | np.diff(bounds)
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Cut UTF-8 texts where white space follows something else, and where a full stop or comma follows a letter."""
+    before, after = data[:-1], data[1:]
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = _ends_solid_character(before) & _is_break(after)
+    cuts[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
+    cuts[text_bounds] = True
+    return np.flatnonzero(cuts)
+
+
+def _is_break(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def _ends_solid_character(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is sure to be the last of a character that is not white space."""
     solid = (data > 0x20) & (data < 0x7F)
     # No white space has these first bytes: two-byte characters from U+00C0, three-byte ones from U+4000.
     solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     solid[2:] |= (data[:-2] >= 0xE4) & (data[:-2] <= 0xEF)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    return cuts
+    return solid
