@@ -28,7 +28,7 @@ from tripdemand.llm.quality import MIN_GOOD_SCORE, score_quality, train_quality_
 from tripdemand.llm.sharding import assign_shards
 from tripdemand.llm.token_files import write_token_files
 from tripdemand.llm.tokenizing import tokenizer_file
-from tripdemand.llm.tree_encoding import decode_documents, encode_documents
+from tripdemand.llm.tree_encoding import decode_documents, encode_documents, share_tokenizer
 from tripdemand.plans.inputs import table_path
 from tripdemand.workspace import new_work_folder
 
@@ -119,7 +119,7 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document with the word-level BPE."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    tokenizer = share_tokenizer(spark, tokenizer_file(WORD_TOKENIZER))
     decoded = decode_documents(encode_documents(_table(spark, data_dir, "documents"), tokenizer), tokenizer)
     return decoded.select(
         "doc_id",

@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdemand.functions.columns import quoted
@@ -34,9 +35,14 @@ class Piece(NamedTuple):
     ids: np.ndarray
 
 
+def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[Encoder]:
+    """The tokenizer for encoding and decoding. Give both the same one, and workers that do both load it only once."""
+    return share(spark, Encoder(path))
+
+
 def encode_documents(
     docs: DataFrame,
-    tokenizer_path: str,
+    encoder: Broadcast[Encoder],
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -48,7 +54,6 @@ def encode_documents(
     A null text is empty and has no ids. Null ids and repeated rows each get their row, other columns are
     ignored, and no rows give no rows.
     """
-    encoder = share(docs.sparkSession, Encoder(tokenizer_path))
     texts = docs.select(quoted(id_column).alias("doc_id"), readable_text(text_column).alias("text"))
     doc_id = f"doc_id {type_of(texts, 'doc_id')}"
 
@@ -89,9 +94,8 @@ def encode_documents(
     return with_ids(texts.where(~is_long), "doc_id").unionByName(repeated)
 
 
-def decode_documents(encoded: DataFrame, tokenizer_path: str, *, ids_column: str = "ids") -> DataFrame:
+def decode_documents(encoded: DataFrame, encoder: Broadcast[Encoder], *, ids_column: str = "ids") -> DataFrame:
     """Add, or replace, ``decoded``: the tokenizer's text for the ids, special tokens included. Null ids give null."""
-    encoder = share(encoded.sparkSession, Encoder(tokenizer_path))
 
     def decode(id_lists: pa.Array) -> pa.Array:
         tokenizer = encoder.value.tokenizer
