@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -48,8 +48,8 @@ def assign_shards(
     """Add, or replace, ``shard`` and ``slot``: where each record lies in the order of ``key``, then ``tie_break``.
 
     Slots count from 0 without gaps in each shard. A shard's total ``size`` differs from the mean by at most
-    the largest record plus ``OVERFULL / RANGES_PER_SHARD`` of the mean. Equal keys stay together unless they
-    lie in an overfull range. A task sorts ranges of about ``max_range_size`` at most, never a whole shard.
+    the largest record plus ``OVERFULL / RANGES_PER_SHARD`` of the mean, and equal keys share a shard wherever
+    that allows. A task sorts ranges of about ``max_range_size`` at most, never a whole shard.
 
     Null keys come first. Repeated rows each get a slot, and may be spread over shards. A size that is null or
     below 1 counts as 1. With few or very large records some shards stay empty, and no rows give no rows.
@@ -90,7 +90,11 @@ def _cut_into_ranges(rows: DataFrame, target: float, sample_step: float) -> tupl
         splitters += _draw_splitters(overfull, depth, target, sample_step)
         ranged = rows.withColumn("range", _range_of(rows, splitters))
         measured = ranged.groupBy("range").agg(
-            F.sum("size").alias("size"), F.max("size").alias("largest"), F.count("*").alias("records")
+            F.sum("size").alias("size"),
+            F.max("size").alias("largest"),
+            F.count("*").alias("records"),
+            F.xxhash64(F.min("position.key")).alias("first_key"),
+            F.xxhash64(F.max("position.key")).alias("last_key"),
         )
         loads = sorted(measured.collect())
         too_large = {load.range for load in loads if load.size - load.largest > OVERFULL * target}
@@ -131,14 +135,29 @@ def _range_of(rows: DataFrame, splitters: Sequence[str]) -> Column:
 
 
 def _deal_ranges(loads: Sequence[Row], total: int, shards: int) -> tuple[list[int], list[int]]:
-    """Each range's shard, which is the one that its middle falls in, and the slot of its first record."""
+    """Each range's shard, which is the one that the middle of its run falls in, and the slot of its first record."""
     count = loads[-1].range + 1 if loads else 0
     shard_of, first_slot = [0] * count, [0] * count
     filled: Counter[int] = Counter()
     before = 0
-    for load in loads:
-        shard = (2 * before + load.size) * shards // (2 * total)
-        shard_of[load.range], first_slot[load.range] = shard, filled[shard]
-        filled[shard] += load.records
-        before += load.size
+    leeway = max((load.largest for load in loads), default=0) + total / shards * OVERFULL / RANGES_PER_SHARD
+    for run in _runs_to_keep_together(loads, leeway):
+        size = sum(load.size for load in run)
+        shard = (2 * before + size) * shards // (2 * total)
+        before += size
+        for load in run:
+            shard_of[load.range], first_slot[load.range] = shard, filled[shard]
+            filled[shard] += load.records
     return shard_of, first_slot
+
+
+def _runs_to_keep_together(loads: Sequence[Row], max_size: float) -> Iterator[list[Row]]:
+    """The ranges one by one, but those that share a key together unless they exceed ``max_size``."""
+    runs: list[list[Row]] = []
+    for load in loads:
+        if runs and runs[-1][-1].last_key == load.first_key:
+            runs[-1].append(load)
+        else:
+            runs.append([load])
+    for run in runs:
+        yield from [run] if sum(load.size for load in run) <= max_size else ([load] for load in run)
