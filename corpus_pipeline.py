@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
 Every stage is a function of ``(spark, docs, sf_dir)`` that learns what it needs from the documents it is given.
-All but the last return the rows that they keep, unchanged.
+All but the last return the rows that they keep, unchanged and with any further columns, whatever their names.
+All stages take whole texts of any length and null ids, and give no rows for none.
 """
 
 from __future__ import annotations
@@ -20,28 +21,31 @@ from tripdemand.plans.inputs import table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk, and texts that are null or have no word."""
+    """Drop junk, and texts that are null or have no word. Repeated rows stay or go together."""
     return keep_good(docs, train_quality_model(docs))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter or a clear main language. If no document has a ``lang`` to learn from, all stay."""
+    """Drop texts that are null, have no letter or have no clear main language. Repeated rows stay or go together.
+
+    A document without ``lang`` is judged like any other. If none has one, nothing can be learned and all stay.
+    """
     model = train_language_model(docs)
     return keep_identified(docs, model) if model.languages else docs
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the one with the largest id."""
+    """Of equal texts, keep one row with the largest id. A null text equals the empty one."""
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the one with the smallest id."""
+    """Of each group of near duplicates, keep one row with the smallest id. Null and wordless texts are in no group."""
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the documents with their ids, placed in sequences of 1,024 tokens."""
+    """The pieces of all rows, repeated or not, in sequences of 1,024 tokens. A null text is just the end id."""
     return with_checksums(pack_documents(docs, tokenizer_file(BYTE_TOKENIZER)))
 
 
