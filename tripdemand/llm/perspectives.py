@@ -39,7 +39,8 @@ def rotate_perspectives(
     System turns stay system turns, and turns without a speaker come from an unnamed user; neither is a
     participant, so a conversation of only such turns gives no rows. A null text is empty and no text is cut.
     Turns without a number come last, ties are ordered by speaker and text, and repeated rows are rendered each
-    time. Rows without a conversation id form one conversation. Other columns are ignored.
+    time. Rows without a conversation id form one conversation. Other columns are ignored, and no rows give
+    no rows.
     """
     rows = turns.select(
         record(id=quoted(conversation_column)).alias("conversation"),
