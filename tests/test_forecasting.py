@@ -3,7 +3,6 @@
 from datetime import date
 
 import numpy as np
-import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
