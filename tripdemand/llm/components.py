@@ -26,10 +26,19 @@ def connected_components(links: DataFrame, keep: Store) -> DataFrame:
         if around.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return edges.toDF("node", "component")
         edges = keep(_relinked(upwards, around))
-        below = _neighbourhoods(edges)
+        below = keep(_neighbourhoods(edges))
         edges = keep(_simple(_relinked(edges, below).union(below.select("node", "least"))))
 
 
+def merge_components(components: DataFrame, links: DataFrame, keep: Store) -> DataFrame:
+    """:func:`connected_components` after adding ``links`` between components, without going over the old ones again."""
+    merged = connected_components(links, keep)
+    sizes = components.groupBy("component").count()
+    targets = merged.toDF("component", "into")
+    moved = salted_join(components, targets, "component", sizes=sizes, spread_by="node", how="left")
+    return keep(moved.select("node", F.coalesce("into", "component").alias("component")).union(merged))
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """Edges from a ``node`` to a smaller ``other``, each once and without loops."""
     return edges.toDF("node", "other").where(F.col("node") != F.col("other")).distinct()

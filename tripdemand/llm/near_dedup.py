@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tripdemand.functions.columns import record
 from tripdemand.llm.batches import limit_batches, readable_text
-from tripdemand.llm.components import connected_components
+from tripdemand.llm.components import connected_components, merge_components
 from tripdemand.llm.joins import salted_join, small_or_shuffled
 from tripdemand.llm.rows import keep_rows, row_key
 from tripdemand.llm.shingles import Similarity
-from tripdemand.llm.storage import Store, scratch_tables, store
+from tripdemand.llm.storage import Store, in_few_files, scratch_tables, store
 
 # A list is crowded if more nodes than this hold its value.
 SHORT_LIST = 6
@@ -59,9 +59,14 @@ def _verdicts(docs: DataFrame, similarity: Similarity, id_column: str, text_colu
     doc_id = F.col("row_key.id")
     precedence = record(unnamed=doc_id.isNull(), row_key=F.col("row_key"), serial=F.col("serial"))
 
-    with scratch_tables(docs.sparkSession) as keep:
+    with scratch_tables(docs.sparkSession) as scratch:
         sketched = texts.select("row_key", similarity.sketch(F.col("text")).alias("set"))
-        rows = keep(sketched.withColumn("serial", F.monotonically_increasing_id())).select("row_key", "serial", "set.*")
+        rows = scratch(sketched.withColumn("serial", F.monotonically_increasing_id())).select("*", "set.*")
+        count = rows.count()
+
+        def keep(table: DataFrame) -> DataFrame:
+            return scratch(in_few_files(table, count))
+
         merged = rows.groupBy("digest", "size").agg(
             F.min(precedence).alias("first"), F.any_value("sketch").alias("sketch"), F.count("*").alias("copies")
         )
@@ -69,7 +74,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, id_column: str, text_colu
 
         components = _link_nodes(nodes.where(F.col("size") > 0), texts, similarity, keep)
         sizes = nodes.select("digest", "copies")
-        headed = salted_join(rows, _heads(nodes, components), "digest", sizes=sizes, spread_by="serial")
+        headed = salted_join(rows, _heads(nodes, components, keep), "digest", sizes=sizes, spread_by="serial")
         head = F.when(F.col("size") > 0, F.col("head")).otherwise(precedence)
         verdicts = headed.select(
             doc_id.alias("doc_id"),
@@ -78,15 +83,16 @@ def _verdicts(docs: DataFrame, similarity: Similarity, id_column: str, text_colu
             (head["serial"] == F.col("serial")).alias("kept"),
             "row_key",
         )
-        return store(verdicts, "near-duplicates")
+        return store(in_few_files(verdicts, count), "near-duplicates")
 
 
-def _heads(nodes: DataFrame, components: DataFrame) -> DataFrame:
+def _heads(nodes: DataFrame, components: DataFrame, keep: Store) -> DataFrame:
     """For each ``digest``, the ``head``: the first row of its component."""
-    members = _with_component(nodes.select("node", "digest", "first"), components)
-    heads = members.groupBy("component").agg(F.min("first").alias("head"))
-    sizes = components.groupBy("component").count()
-    return salted_join(members, heads, "component", sizes=sizes, spread_by="node").select("digest", "head")
+    members = keep(_with_component(nodes.select("node", "digest", "first"), components))
+    groups = members.groupBy("component").agg(F.min("first").alias("head"), F.count("*").alias("count"))
+    heads = keep(groups.where(F.col("count") > 1))
+    headed = salted_join(members, heads, "component", sizes=heads.drop("head"), spread_by="node", how="left")
+    return headed.select("digest", F.coalesce("head", "first").alias("head"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -101,13 +107,15 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, keep
     suspects = _Suspects.of(nodes, lists.entries, texts, similarity, keep)
     components = connected_components(suspects.confirm(lists.first_pairs(length)), keep)
 
-    unsettled = keep(lists.unsettled_nodes(components))
+    unsettled = lists.unsettled_nodes(components)
     if unsettled.isEmpty():
         return components
     needed = F.ceil(F.col("size") * similarity.percent / 100)
-    exact = _InvertedLists.of(keep(suspects.whole_sets(unsettled)), needed, keep)
-    pairs = keep(exact.pairs_across(components, similarity.percent, keep))
-    return components if pairs.isEmpty() else connected_components(suspects.confirm(pairs).union(components), keep)
+    exact = _InvertedLists.of(suspects.whole_sets(unsettled), needed, keep)
+    pairs = exact.pairs_across(components, similarity.percent)
+    if pairs.isEmpty():
+        return components
+    return merge_components(components, suspects.confirm(pairs).select("component", "other_component"), keep)
 
 
 @dataclass(frozen=True)
@@ -120,6 +128,7 @@ class _InvertedLists:
 
     entries: DataFrame
     sizes: DataFrame
+    keep: Store
 
     @classmethod
     def of(cls, sets: DataFrame, needed: Column, keep: Store) -> _InvertedLists:
@@ -128,26 +137,26 @@ class _InvertedLists:
         sizes = keep(postings.groupBy("value").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
         shared = salted_join(postings, sizes, "value", sizes=sizes, spread_by="node")
         reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "value"))
-        return cls(keep(shared.withColumn("reach", reach).where(F.col("reach") >= needed)), sizes)
+        return cls(keep(shared.withColumn("reach", reach).where(F.col("reach") >= needed)), sizes, keep)
 
     def first_pairs(self, length: Column) -> DataFrame:
         """The overlaps in short lists, and in crowded lists those with the node that has least of its own."""
-        short = self.entries.where(F.col("holders") <= SHORT_LIST).select("value", "node")
-        overlaps = short.join(short.toDF("value", "other"), "value").where(F.col("node") < F.col("other"))
-
-        crowded = self._crowded()
-        typicality = F.struct(F.col("reach") / length, -F.col("size"), -F.col("node"))
-        spokes = self._joined(crowded, crowded.groupBy("value").agg(F.max_by("node", typicality).alias("other")))
-        return _distinct_pairs(overlaps.select("node", "other").union(spokes.select("node", "other")))
+        is_short = F.col("holders") <= SHORT_LIST
+        typical = F.max_by("node", F.struct(F.col("reach") / length, -F.col("size"), -F.col("node")))
+        partners = F.when(F.max(is_short), F.collect_list(F.when(is_short, F.col("node")))).otherwise(F.array(typical))
+        lists = self.keep(self.entries.groupBy("value").agg(partners.alias("partners")))
+        met = self._joined(self.entries, lists).select("node", F.explode("partners").alias("other"))
+        pairs = met.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+        return self.keep(pairs.where(F.col("node") < F.col("other")).distinct())
 
     def unsettled_nodes(self, components: DataFrame) -> DataFrame:
         """The nodes of the crowded lists that span several components."""
-        crowded = self._crowded()
+        crowded = self.entries.where(F.col("holders") > SHORT_LIST)
         mixed = F.min("component") < F.max("component")
         spanning = _with_component(crowded, components).groupBy("value").agg(mixed.alias("mixed")).where("mixed")
-        return self._joined(crowded, spanning).select("node").distinct()
+        return self.keep(self._joined(crowded, self.keep(spanning)).select("node").distinct())
 
-    def pairs_across(self, components: DataFrame, percent: int, keep: Store) -> DataFrame:
+    def pairs_across(self, components: DataFrame, percent: int) -> DataFrame:
         """In lists of whole sets, the pairs from different components whose reach lets them be alike.
 
         Only nodes outside a list's largest component look for partners, and only if its smallest set could be one.
@@ -156,15 +165,15 @@ class _InvertedLists:
         def within_reach(reach: Column, other_size: Column) -> Column:
             return (100 + percent) * reach >= percent * (F.col("size") + other_size)
 
-        entries = keep(_with_component(self.entries, components))
+        entries = self.keep(_with_component(self.entries, components))
         shares = entries.groupBy("value", "component").agg(F.count("*").alias("count"), F.min("size").alias("size"))
         lists = shares.groupBy("value").agg(
             F.max(F.struct("count", "component"))["component"].alias("largest"),
             F.min("size").alias("smallest_size"),
             F.count("*").alias("components"),
         )
-        members = self._joined(entries, lists.where(F.col("components") > 1))
-        members = keep(members.where(within_reach(F.col("reach"), F.col("smallest_size"))))
+        members = self._joined(entries, self.keep(lists.where(F.col("components") > 1)))
+        members = self.keep(members.where(within_reach(F.col("reach"), F.col("smallest_size"))))
 
         outsiders = members.where(F.col("component") != F.col("largest"))
         met = self._joined(members, outsiders.select("value", F.struct(*entries.columns).alias("outsider")))
@@ -173,20 +182,13 @@ class _InvertedLists:
             & ((F.col("component") == F.col("largest")) | (F.col("node") < F.col("outsider.node")))
             & within_reach(F.least("reach", "outsider.reach"), F.col("outsider.size"))
         )
-        return _distinct_pairs(possible.select("node", F.col("outsider.node").alias("other")))
-
-    def _crowded(self) -> DataFrame:
-        return self.entries.where(F.col("holders") > SHORT_LIST)
+        pairs = possible.select("node", "component", "outsider.node", "outsider.component")
+        return self.keep(pairs.toDF("node", "component", "other", "other_component").distinct())
 
     def _joined(self, entries: DataFrame, by_value: DataFrame) -> DataFrame:
         return salted_join(entries, by_value, "value", sizes=self.sizes, spread_by="node")
 
 
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    ordered = pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-    return ordered.where(F.col("node") < F.col("other")).distinct()
-
-
 @dataclass(frozen=True)
 class _Suspects:
     """The ``sketch`` and ``text`` of each ``node`` that is in some list. No other text is sent to a partner."""
@@ -207,20 +209,15 @@ class _Suspects:
     def whole_sets(self, nodes: DataFrame) -> DataFrame:
         hashes = self.similarity.all_hashes(F.col("text"))
         sets = self.table.join(small_or_shuffled(nodes), "node").select("node", hashes.alias("values"))
-        return sets.withColumn("size", F.size("values").cast("long"))
+        return self.keep(sets.withColumn("size", F.size("values").cast("long")))
 
     def confirm(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that pass the estimate from their sketches and then the exact comparison."""
-        sketches = self._both_sides(pairs, "sketch")
-        likely = sketches.where(self.similarity.may_be_alike(F.col("of_node"), F.col("of_other")))
-        texts = self._both_sides(likely, "text")
-        return texts.where(self.similarity.are_alike(F.col("of_node"), F.col("of_other"))).select("node", "other")
-
-    def _both_sides(self, pairs: DataFrame, column: str) -> DataFrame:
-        """Add a column's value ``of_node`` and ``of_other``. The pairs of a much-compared node are spread."""
-        pairs = self.keep(pairs.select("node", "other"))
-        degrees = pairs.select(F.explode(F.array("node", "other")).alias("end")).groupBy("end").count()
-        for end, far_end in (("other", "node"), ("node", "other")):
-            values = self.table.select("node", column).toDF(end, f"of_{end}")
-            pairs = salted_join(pairs, values, end, sizes=degrees.toDF(end, "degree"), spread_by=far_end)
+        """The rows whose ``node`` and ``other`` pass the estimate from their sketches and then the exact comparison."""
+        degrees = self.keep(pairs.select(F.explode(F.array("node", "other")).alias("end")).groupBy("end").count())
+        for column, test in (("sketch", self.similarity.may_be_alike), ("text", self.similarity.are_alike)):
+            filled = pairs
+            for end, far_end in (("other", "node"), ("node", "other")):
+                values = self.table.select("node", column).toDF(end, f"of_{end}")
+                filled = salted_join(filled, values, end, sizes=degrees.toDF(end, "count"), spread_by=far_end)
+            pairs = self.keep(filled.where(test(F.col("of_node"), F.col("of_other"))).select(*pairs.columns))
         return pairs

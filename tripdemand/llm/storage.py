@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripdemand.session import fixed_partitions
 from tripdemand.sources import files
 from tripdemand.workspace import new_work_folder, shared_folder
 
@@ -16,6 +17,11 @@ Store = Callable[[DataFrame], DataFrame]
 # Rows may be wide, and both the writer and the reader hold a whole row group in memory.
 ROW_GROUP_BYTES = 16 << 20
 
+DOCUMENTS_PER_FILE = 20_000
+
+# With this many times the files needed, creating them costs more than another shuffle of their rows.
+_TOO_MANY_FILES = 10
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a path that does not exist yet, and return them as stored."""
@@ -28,6 +34,13 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_work_folder(rows.sparkSession, purpose))
 
 
+def in_few_files(rows: DataFrame, documents: int) -> DataFrame:
+    """Shuffled ``rows`` about so many documents, gathered if the session's partitions would make many tiny files."""
+    spark = rows.sparkSession
+    file_count = max(spark.sparkContext.defaultParallelism, documents // DOCUMENTS_PER_FILE)
+    return rows.repartition(file_count) if fixed_partitions(spark) > _TOO_MANY_FILES * file_count else rows
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`store` whose tables are removed when the block ends."""
