@@ -5,12 +5,13 @@ from __future__ import annotations
 import itertools
 import os
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tripdemand.llm.batches import binary_array, bounds_of, list_array, ragged_bytes, ragged_values, ranges
 from tripdemand.llm.words import combine_hashes
@@ -29,8 +30,11 @@ _WORDS_PER_TEXT = 32
 # Working arrays of this length stay in the processor's cache, and their memory is reused instead of mapped anew.
 _WORDS_PER_STEP = 32_768
 
+# A space and Latin or Cyrillic letters, which are letters in every version of Unicode.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-žА-я]+$"
+
 # Made up to show whether a tokenizer carries anything over from one word to the next.
-_PROBE = "One two,  three.\nIt's 4 5!\n\n\tsix é ?\n x.,y "
+_PROBE = "One two,  three.\nIt's a-b, don't 4 5!\n\n\tsix é ?\n x.,y "
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -53,7 +57,7 @@ class Encoder:
         self.tokenizer.no_padding()
         probe = " ".join([_PROBE, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())])
         data, bounds = ragged_bytes(pa.array([probe]))
-        word_by_word, _ = self._encode_each(binary_array(data, _word_bounds(data, bounds)))
+        word_by_word, _ = _encode_each(self.tokenizer, binary_array(data, _word_bounds(data, bounds)))
         self._by_word = np.array_equal(word_by_word, self.encode_one(probe))
 
     def id_count(self, end_id: int) -> int:
@@ -71,7 +75,7 @@ class Encoder:
             ids, bounds = self._cache.ids_of(data, word_bounds, self._encode_words)
             bounds = bounds[np.searchsorted(word_bounds, text_bounds)]
         else:
-            ids, bounds = self._encode_each(texts)
+            ids, bounds = _encode_each(self.tokenizer, texts)
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds_of(np.diff(bounds) + 1)
@@ -81,44 +85,60 @@ class Encoder:
         return _WordCache()
 
     @cached_property
-    def _bytes_per_id(self) -> np.ndarray | None:
-        """How many bytes of the text each id stands for, if the tokenizer works on the bytes as they are."""
-        splitter = self.tokenizer.pre_tokenizer
-        if self.tokenizer.normalizer is not None or not isinstance(splitter, pre_tokenizers.ByteLevel):
-            return None
-        sizes = np.zeros(self.id_count(0), np.int64)
-        for token, token_id in self.tokenizer.get_vocab(with_added_tokens=False).items():
-            sizes[token_id] = len(token)
-        for token_id, token in self.tokenizer.get_added_tokens_decoder().items():
-            sizes[token_id] = len(token.content.encode())
-        return sizes
-
-    def _encode_each(self, texts: pa.Array) -> Ragged:
-        # Spark already runs a task on every core; threads of the tokenizer would only compete with them.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        strings = texts.cast(pa.large_string()).to_pylist()
-        calls = (strings[first : first + _TEXTS_PER_CALL] for first in range(0, len(strings), _TEXTS_PER_CALL))
-        answers = (self.tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
-        ids = [encoding.ids for answer in answers for encoding in answer]
-        bounds = bounds_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-        return np.fromiter(itertools.chain.from_iterable(ids), np.int32, bounds[-1]), bounds
-
-    def _encode_words(self, words: pa.Array) -> Ragged:
-        """Much of a call's cost is per text, so words are strung together wherever they can be told apart again."""
-        if self._bytes_per_id is None:
-            return self._encode_each(words)
-        data, bounds = ragged_bytes(words)
-        joinable = _is_break(data[bounds[:-1]]) & _ends_solid_character(data)[bounds[1:] - 1]
-
-        data, bounds = ragged_bytes(words.filter(joinable))
-        ids, _ = self._encode_each(binary_array(data, np.append(bounds[:-1:_WORDS_PER_TEXT], bounds[-1])))
+    def _encode_words(self) -> Callable[[pa.Array], Ragged]:
+        if _ByteLevelWords.suits(self.tokenizer):
+            return _ByteLevelWords(self.tokenizer).encode
+        return partial(_encode_each, self.tokenizer)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+    # Spark already runs a task on every core; threads of the tokenizer would only compete with them.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    strings = texts.cast(pa.large_string()).to_pylist()
+    calls = (strings[first : first + _TEXTS_PER_CALL] for first in range(0, len(strings), _TEXTS_PER_CALL))
+    ids = [found.ids for some in calls for found in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+    bounds = bounds_of(np.fromiter(map(len, ids), np.int64, len(ids)))
+    return np.fromiter(itertools.chain.from_iterable(ids), np.int32, bounds[-1]), bounds
+
+
+class _ByteLevelWords:
+    """Encodes single words with a byte-level BPE, at a fraction of what a call per word costs.
+
+    A space with letters is a single piece to such a tokenizer. So those words skip its splitting, and go to its
+    model strung together; the bytes that each id covers tell them apart again.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._unsplit = Tokenizer(tokenizer.model)
+        self._unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        vocabulary = self._unsplit.get_vocab()
+        self._bytes_per_id = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._bytes_per_id[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+        return (
+            tokenizer.normalizer is None
+            and isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
+            and isinstance(model, models.BPE)
+            and not (model.ignore_merges or model.end_of_word_suffix or model.continuing_subword_prefix)
+            and not any(token.content.strip().isalpha() for token in added)
+        )
+
+    def encode(self, words: pa.Array) -> Ragged:
+        plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        data, bounds = ragged_bytes(words.filter(plain))
+        ids, _ = _encode_each(self._unsplit, binary_array(data, np.append(bounds[:-1:_WORDS_PER_TEXT], bounds[-1])))
         covered = bounds_of(self._bytes_per_id[ids])
-        if covered[-1] != len(data):
-            return self._encode_each(words)
-        joined = list_array(ids, np.searchsorted(covered, bounds))
-        others = list_array(*self._encode_each(words.filter(~joinable)))
-        places = np.where(joinable, np.cumsum(joinable), len(joined) + np.cumsum(~joinable)) - 1
-        return ragged_values(pa.concat_arrays([joined, others]).take(places))
+        cuts = np.searchsorted(covered, bounds)
+        if not np.array_equal(covered.take(cuts, mode="clip"), bounds):
+            return _encode_each(self._tokenizer, words)
+
+        others = list_array(*_encode_each(self._tokenizer, words.filter(~plain)))
+        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        return ragged_values(pa.concat_arrays([list_array(ids, cuts), others]).take(places))
 
 
 class _WordCache:
@@ -177,11 +197,12 @@ class _WordCache:
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut UTF-8 texts where white space follows something else, and where a full stop or comma follows a letter."""
+    """Cut UTF-8 texts where white space follows something else, and between a word and its punctuation."""
     before, after = data[:-1], data[1:]
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = _ends_solid_character(before) & _is_break(after)
-    cuts[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
+    # The marks from "!" to ".", after an ASCII letter of either case.
+    cuts[1:-1] |= ((before | 0x20) - ord("a") < 26) & (after - ord("!") <= ord(".") - ord("!"))
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)
 
