@@ -23,9 +23,10 @@ DOCUMENTS_PER_FILE = 20_000
 _TOO_MANY_FILES = 10
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a path that does not exist yet, and return them as stored."""
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+def write_table(rows: DataFrame, path: str, replacing_own: bool = False) -> DataFrame:
+    """Write ``rows`` to a new path, or over a table that the caller has just written, and return them as stored."""
+    writer = rows.write.mode("overwrite" if replacing_own else "error")
+    writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import bisect
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripdemand.functions.columns import quoted
+from tripdemand.functions.columns import computed_once, quoted
 from tripdemand.llm.batches import bounds_of, limit_batches, list_array, readable_text, share
 from tripdemand.llm.bit_codes import bits_for, pack_bits, unpack_bits
 from tripdemand.llm.joins import look_up
@@ -47,6 +48,61 @@ def write_token_files(
     spark = docs.sparkSession
     local = Encoder(tokenizer_path)
     encoder, bits = share(spark, local), bits_for(local.id_count(end_id))
+    texts = docs.select(quoted(id_column).alias("doc_id"), readable_text(text_column).alias("text"))
+
+    def blocks_of(stretches: DataFrame) -> DataFrame:
+        return _packed_blocks(stretches, encoder, bits, end_id, block_tokens)
+
+    blocks = _write_in_order(texts, blocks_of, f"{path}/blocks")
+    lengths = dict(blocks.groupBy("segment").agg(F.max("end_offset")).collect())
+    segments = range(max(lengths, default=-1) + 1)
+    starts = list(itertools.accumulate((lengths.get(segment, 0) for segment in segments), initial=0))
+    files.write_json(spark, f"{path}/index.json", {"bits": bits, "end_id": end_id, "segment_starts": starts}, None)
+    return TokenFiles.open(spark, path)
+
+
+def _write_in_order(texts: DataFrame, blocks_of: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """Store the blocks of each stretch of ids as a ``segment``, numbered in ascending order.
+
+    Ids are often given out file by file. If the partitions are such stretches already, no text is shuffled.
+    That is confirmed on what was written, because a computed input need not fall into the same partitions twice.
+    """
+    order, origin = (F.col("doc_id"), F.xxhash64("text")), F.spark_partition_id()
+    places = _places_of_stretches(texts.select(origin, "doc_id"))
+    if places:
+        in_place = blocks_of(texts.sortWithinPartitions(*order))
+        blocks = write_table(in_place.withColumn("segment", look_up(places, origin).cast("int")), path)
+        written = blocks.select(F.coalesce("segment", F.lit(-1)), F.explode("documents.doc_id"))
+        if _places_of_stretches(written) == list(range(max(places) + 1)):
+            return blocks
+
+    # The input partition lets a large group of equal rows spread over several segments.
+    ranged = texts.withColumn("origin", origin).repartitionByRange(*order, "origin").drop("origin")
+    shuffled = blocks_of(ranged.sortWithinPartitions(*order)).withColumn("segment", origin)
+    return write_table(shuffled, path, replacing_own=bool(places))
+
+
+def _places_of_stretches(ids_by_part: DataFrame) -> list[int]:
+    """The place of each numbered part in the order of its ids, -1 if it has none.
+
+    The list is empty if parts overlap, or are too uneven to keep all cores busy.
+    """
+    ids, key = ids_by_part.toDF("part", "doc_id"), F.struct("doc_id")
+    parts = ids.groupBy("part").agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("rows"))
+    overlaps = F.lag("last").over(Window.orderBy("first")) >= F.col("first")
+    ordered = parts.withColumn("overlaps", overlaps).orderBy("first").select("part", "rows", "overlaps").collect()
+
+    fair_share = sum(part.rows for part in ordered) / ids.sparkSession.sparkContext.defaultParallelism
+    if any(part.overlaps or part.part < 0 or part.rows > 2 * fair_share for part in ordered):
+        return []
+    places = {part.part: place for place, part in enumerate(ordered)}
+    return [places.get(number, -1) for number in range(max(places, default=-1) + 1)]
+
+
+def _packed_blocks(
+    texts: DataFrame, encoder: Broadcast[Encoder], bits: int, end_id: int, block_tokens: int
+) -> DataFrame:
+    """Each partition's texts, in their order, as blocks with offsets from the start of the partition."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
@@ -66,24 +122,9 @@ def write_token_files(
             )
             written += len(ids)
 
-    texts = docs.select(quoted(id_column).alias("doc_id"), readable_text(text_column).alias("text"))
-    order = (F.col("doc_id"), F.xxhash64("text"))
-    # The input partition lets a large group of equal rows spread over several segments.
-    ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin").drop("origin")
     entry = f"struct<doc_id: {type_of(texts, 'doc_id')}, first: long, n_tokens: long>"
-    blocks = ranged.sortWithinPartitions(*order).mapInArrow(
-        pack, f"offset long, end_offset long, documents array<{entry}>, packed binary"
-    )
-    doc_ids = F.col("documents.doc_id")
-    located = blocks.withColumns(
-        {"segment": F.spark_partition_id(), "first_id": F.array_min(doc_ids), "last_id": F.array_max(doc_ids)}
-    )
-
-    lengths = dict(write_table(located, f"{path}/blocks").groupBy("segment").agg(F.max("end_offset")).collect())
-    segments = range(max(lengths, default=-1) + 1)
-    starts = list(itertools.accumulate((lengths.get(segment, 0) for segment in segments), initial=0))
-    files.write_json(spark, f"{path}/index.json", {"bits": bits, "end_id": end_id, "segment_starts": starts}, None)
-    return TokenFiles.open(spark, path)
+    blocks = texts.mapInArrow(pack, f"offset long, end_offset long, documents array<{entry}>, packed binary")
+    return blocks.withColumns({"first_id": F.array_min("documents.doc_id"), "last_id": F.array_max("documents.doc_id")})
 
 
 @dataclass(frozen=True)
@@ -127,18 +168,17 @@ class TokenFiles:
         )
         begin = F.greatest(self._in_stream("offset"), F.lit(start))
         end = F.least(self._in_stream("end_offset"), F.lit(stop))
-        return touched.select(begin.alias("start"), self._ids(begin - self._in_stream("offset"), end - begin))
+        stretches = touched.withColumns({"first": begin - self._in_stream("offset"), "n_tokens": end - begin})
+        return self._unpacked(stretches).drop("n_tokens")
 
     def _documents_in(self, blocks: DataFrame) -> DataFrame:
-        entries = blocks.select(self._in_stream("offset").alias("block_start"), "packed", F.inline("documents"))
-        start = F.col("block_start") + F.col("first")
-        return entries.select("doc_id", start.alias("start"), "n_tokens", self._ids(F.col("first"), F.col("n_tokens")))
+        return self._unpacked(blocks.select("*", F.inline("documents")), "doc_id")
 
     def _in_stream(self, offset: str) -> Column:
         return look_up(self.segment_starts, F.col("segment")) + F.col(offset)
 
-    def _ids(self, first: Column, count: Column) -> Column:
-        """``count`` ids of a block from its id number ``first`` on. Only their own bytes are cut out and unpacked."""
+    def _unpacked(self, stretches: DataFrame, *carried: str) -> DataFrame:
+        """``n_tokens`` ids of each block from its id number ``first`` on. Only their own bytes are passed on."""
         bits = self.bits
 
         def unpack(packed: pa.Array, skipped: pa.Array, counts: pa.Array) -> pa.Array:
@@ -146,8 +186,12 @@ class TokenFiles:
             ids = [unpack_bits(held, bits, *stretch) for held, *stretch in stretches]
             return list_array(np.concatenate(ids).astype(np.int32), bounds_of(counts.to_numpy()))
 
+        first, count = F.col("first"), F.col("n_tokens")
         # Every eighth id starts on a byte.
         skipped = first % 8
         first_byte, byte_count = F.shiftright(first, 3) * bits, F.shiftright((skipped + count) * bits + 7, 3)
         held = F.substring("packed", (first_byte + 1).cast("int"), byte_count.cast("int"))
-        return F.arrow_udf(unpack, "array<int>")(held, skipped, count).alias("ids")
+        start = self._in_stream("offset") + first
+        cut = stretches.select(*carried, computed_once(start=start, n_tokens=count, held=held, skipped=skipped))
+        ids = F.arrow_udf(unpack, "array<int>")("held", "skipped", "n_tokens")
+        return cut.select(*carried, "start", "n_tokens", ids.alias("ids"))
