@@ -10,7 +10,8 @@ Two things keep the work near linear when very many texts are alike or share a p
   one more. Two near duplicates then still meet in the list of the rarest value that they share.
 - A crowded list pairs its nodes only with its most typical one. If that leaves them in one component, no other
   pair in it can matter. The nodes of the other crowded lists are listed again by their whole sets, where exact
-  bounds rule out most pairs, and all remaining pairs across components are checked.
+  bounds rule out most pairs. Two components need only one link, so the closest pair between them is checked
+  first, and all remaining pairs only if they are still apart.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tripdemand.llm.batches import limit_batches, readable_text
 from tripdemand.llm.components import connected_components, merge_components
 from tripdemand.llm.joins import salted_join, small_or_shuffled
 from tripdemand.llm.rows import keep_rows, row_key
-from tripdemand.llm.shingles import Similarity
+from tripdemand.llm.shingles import Similarity, least_difference, parity_bitmap
 from tripdemand.llm.storage import Store, in_few_files, scratch_tables, store
 
 # A list is crowded if more nodes than this hold its value.
@@ -111,11 +112,25 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, keep
     if unsettled.isEmpty():
         return components
     needed = F.ceil(F.col("size") * similarity.percent / 100)
-    exact = _InvertedLists.of(suspects.whole_sets(unsettled), needed, keep)
-    pairs = exact.pairs_across(components, similarity.percent)
-    if pairs.isEmpty():
-        return components
-    return merge_components(components, suspects.confirm(pairs).select("component", "other_component"), keep)
+    sets = suspects.whole_sets(unsettled)
+    exact = _InvertedLists.of(sets, needed, keep)
+    bitmaps = keep(sets.select("node", parity_bitmap(F.col("values")).alias("bitmap")))
+    for choose in (_closest_between_components, _each_pair_once):
+        pairs = keep(choose(exact.pairs_across(components, bitmaps, similarity.percent)))
+        if pairs.isEmpty():
+            break
+        components = merge_components(components, suspects.confirm(pairs).select("component", "other_component"), keep)
+    return components
+
+
+def _closest_between_components(pairs: DataFrame) -> DataFrame:
+    closest = F.min(F.struct("difference", "node", "other")).alias("closest")
+    ends = ("component", "other_component")
+    return pairs.groupBy(*ends).agg(closest).select(*ends, "closest.*")
+
+
+def _each_pair_once(pairs: DataFrame) -> DataFrame:
+    return pairs.distinct()
 
 
 @dataclass(frozen=True)
@@ -156,8 +171,8 @@ class _InvertedLists:
         spanning = _with_component(crowded, components).groupBy("value").agg(mixed.alias("mixed")).where("mixed")
         return self.keep(self._joined(crowded, self.keep(spanning)).select("node").distinct())
 
-    def pairs_across(self, components: DataFrame, percent: int) -> DataFrame:
-        """In lists of whole sets, the pairs from different components whose reach lets them be alike.
+    def pairs_across(self, components: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+        """In lists of whole sets, the pairs from different components whose reach and bitmaps let them be alike.
 
         Only nodes outside a list's largest component look for partners, and only if its smallest set could be one.
         """
@@ -173,17 +188,19 @@ class _InvertedLists:
             F.count("*").alias("components"),
         )
         members = self._joined(entries, self.keep(lists.where(F.col("components") > 1)))
-        members = self.keep(members.where(within_reach(F.col("reach"), F.col("smallest_size"))))
+        members = self.keep(members.where(within_reach(F.col("reach"), F.col("smallest_size"))).join(bitmaps, "node"))
 
         outsiders = members.where(F.col("component") != F.col("largest"))
-        met = self._joined(members, outsiders.select("value", F.struct(*entries.columns).alias("outsider")))
+        met = self._joined(members, outsiders.select("value", F.struct(*entries.columns, "bitmap").alias("outsider")))
+        difference = least_difference(F.col("bitmap"), F.col("outsider.bitmap"))
         possible = met.where(
             (F.col("component") != F.col("outsider.component"))
             & ((F.col("component") == F.col("largest")) | (F.col("node") < F.col("outsider.node")))
             & within_reach(F.least("reach", "outsider.reach"), F.col("outsider.size"))
+            & ((100 + percent) * difference <= (100 - percent) * (F.col("size") + F.col("outsider.size")))
         )
-        pairs = possible.select("node", "component", "outsider.node", "outsider.component")
-        return self.keep(pairs.toDF("node", "component", "other", "other_component").distinct())
+        pairs = possible.select("node", "component", "outsider.node", "outsider.component", difference)
+        return pairs.toDF("node", "component", "other", "other_component", "difference")
 
     def _joined(self, entries: DataFrame, by_value: DataFrame) -> DataFrame:
         return salted_join(entries, by_value, "value", sizes=self.sizes, spread_by="node")

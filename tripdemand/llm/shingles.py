@@ -13,8 +13,11 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripdemand.llm.batches import list_array, owners_of, ragged_values
 from tripdemand.llm.words import Words
 
+BITMAP_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -92,3 +95,21 @@ class Similarity:
     def _alike(self, first: set, second: set) -> bool:
         shared = len(first & second)
         return shared > 0 and 100 * shared >= self.percent * (len(first) + len(second) - shared)
+
+
+def parity_bitmap(hashes: Column) -> Column:
+    """A set as a bitmap in which each of its hashes flips one bit (Sandes, Teodoro and Melo, 2020)."""
+    bits = 64 * BITMAP_WORDS
+
+    def fold(sets: pa.Array) -> pa.Array:
+        values, bounds = ragged_values(sets)
+        flipped = np.zeros(len(sets) * bits, np.uint8)
+        np.bitwise_xor.at(flipped, owners_of(np.diff(bounds)) * bits + values % bits, 1)
+        return list_array(np.packbits(flipped).view(np.int64), np.arange(len(sets) + 1) * BITMAP_WORDS)
+
+    return F.arrow_udf(fold, "array<long>")(hashes)
+
+
+def least_difference(first: Column, second: Column) -> Column:
+    """From two parity bitmaps, a lower bound on how many shingles only one of the sets has. Shared ones cancel out."""
+    return sum(F.bit_count(first[word].bitwiseXOR(second[word])) for word in range(BITMAP_WORDS))
