@@ -14,7 +14,7 @@ from tripdemand.llm.language import keep_identified, train_language_model
 from tripdemand.llm.near_dedup import drop_near_duplicates
 from tripdemand.llm.packing import pack_documents
 from tripdemand.llm.quality import keep_good, train_quality_model
-from tripdemand.llm.queries import BYTE_TOKENIZER, with_checksums
+from tripdemand.llm.queries import BYTE_TOKENIZER
 from tripdemand.llm.storage import store
 from tripdemand.llm.tokenizing import tokenizer_file
 from tripdemand.plans.inputs import table_path
@@ -46,7 +46,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all rows, repeated or not, in sequences of 1,024 tokens. A null text is just the end id."""
-    return with_checksums(pack_documents(docs, tokenizer_file(BYTE_TOKENIZER)))
+    return pack_documents(docs, tokenizer_file(BYTE_TOKENIZER))
 
 
 STAGES = [
