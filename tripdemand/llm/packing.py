@@ -8,6 +8,8 @@ A piece then works out its place from its length and its rank among the pieces o
 
 from __future__ import annotations
 
+import itertools
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -24,6 +26,7 @@ from tripdemand.llm.batches import (
     list_array,
     owners_of,
     ragged_bytes,
+    ragged_values,
     ranges,
     rank_among_equals,
     readable_text,
@@ -62,9 +65,10 @@ def pack_documents(
     """Place every token of every text, and an ``end_id`` after each, in sequences of at most ``window`` tokens.
 
     Returns one row per piece: ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``, ``sequence_id``
-    from 0, ``offset`` in the sequence and ``ids``. Sequences have no gaps. Where even the best fill would leave more
-    than the share ``max_padding`` empty, its pieces are instead laid end to end and cut once more at the borders.
-    So only the last sequence can have more padding; with ``max_padding=1`` no remainder is ever cut.
+    from 0, ``offset`` in the sequence, ``ids`` and ``ids_crc32``, their checksum as little-endian 32-bit integers.
+    Sequences have no gaps. Where even the best fill would leave more than the share ``max_padding`` empty, its
+    pieces are instead laid end to end and cut once more at the borders. So only the last sequence can have more
+    padding; with ``max_padding=1`` no remainder is ever cut.
 
     A null text is empty, so it has only the end id. Null ids and repeated rows are packed like any other, and
     pieces of equal length are placed in input order. Other columns are ignored, and no rows give no rows.
@@ -185,6 +189,11 @@ def _cut_at_borders(placed: DataFrame, window: int, id_type: np.dtype) -> DataFr
         data, bounds = ragged_bytes(id_bytes)
         return list_array(data.view(id_type).astype(np.int32), bounds // id_type.itemsize)
 
+    def checksum(id_bytes: pa.Array) -> pa.Array:
+        ids, bounds = ragged_values(widen(id_bytes))
+        unsigned = ids.astype("<u4")
+        return pa.array([zlib.crc32(unsigned[start:stop]) for start, stop in itertools.pairwise(bounds)], pa.int64())
+
     fitting = F.least("length", window - F.col("position") % window)
     head = {"skipped": F.lit(0).cast("long"), "taken": fitting}
     tail = {"skipped": fitting, "taken": F.col("length") - fitting}
@@ -199,6 +208,7 @@ def _cut_at_borders(placed: DataFrame, window: int, id_type: np.dtype) -> DataFr
             "doc_id",
             (F.col("start") + skipped).alias("start"),
             taken.alias("length"),
+            F.arrow_udf(checksum, "long")(id_bytes).alias("ids_crc32"),
             "doc_tokens",
             F.call_function("div", position, F.lit(window)).alias("sequence_id"),
             (position % window).alias("offset"),

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdemand.llm.batches import ragged_values
@@ -114,7 +114,8 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as bit-packed ids, and report each one as it is read back from the files."""
     docs = _table(spark, data_dir, "documents")
     stored = write_token_files(docs, new_work_folder(spark, "token-files"), tokenizer_file(BYTE_TOKENIZER))
-    return stored.documents().select("doc_id", "start", "n_tokens", _ids_crc32())
+    checksum = F.arrow_udf(_crc32_of_ids, "long")("ids")
+    return stored.documents().select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,23 +161,13 @@ FROM sets JOIN (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
-    pieces = pack_documents(_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
-    return with_checksums(pieces).drop("ids")
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids, by which a reader can check them."""
-    return pieces.select("doc_id", "start", "length", _ids_crc32(), "doc_tokens", "sequence_id", "offset", "ids")
+    return pack_documents(_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER)).drop("ids")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _ids_crc32() -> Column:
-    return F.arrow_udf(_crc32_of_ids, "long")("ids").alias("ids_crc32")
-
-
 def _little_endian(id_lists: pa.Array) -> Iterator[np.ndarray]:
     ids, bounds = ragged_values(id_lists)
     unsigned = ids.astype("<u4")
