@@ -62,7 +62,9 @@ def test_hardly_any_unique_text_is_compared(spark, rows_given_to):
     assert found.where("NOT kept").count() == 100 and 200 <= compared[0] < 260
 
 
-def test_dropping_leaves_one_whole_row_of_each_text(spark):
+@pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
+def test_dropping_leaves_one_whole_row_of_each_text(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     docs = documents(spark, ["a", "a", "a", "B", "b", "c", "d", None, ""], [5, 5, 1, 7, 7, None, 5, 9, 8])
     kept = drop_exact_duplicates(docs)
     assert kept.dtypes == docs.dtypes

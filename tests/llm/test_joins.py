@@ -1,4 +1,4 @@
-"""Salted joins, connected components and scratch tables."""
+"""Salted and sieved joins, connected components and scratch tables."""
 
 import random
 from pathlib import Path
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
+from tripdemand.functions.columns import record
+from tripdemand.llm import joins
 from tripdemand.llm.components import connected_components
-from tripdemand.llm.joins import salted_join
+from tripdemand.llm.joins import salted_join, sieved_join
 from tripdemand.llm.storage import scratch_tables
 from tripdemand.session import temporary_settings
 
@@ -26,6 +28,35 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, many_pa
         assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 5_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("broadcast_rows", "filter_bytes"), [(50_000, 0), (0, 1 << 20), (0, 4_096), (0, 0)])
+def test_a_sieved_join_equals_a_plain_one_at_every_size(spark, monkeypatch, how, broadcast_rows, filter_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "MAX_FILTER_BYTES", filter_bytes)
+    key = F.when(F.col("id") != 4, record(id=F.nullif(F.col("id") % 19_000, F.lit(2)))).alias("key")
+    wide, narrow = spark.range(3_000).select("id", key), spark.range(0, 40_000, 2).select(key)
+    assert_same_rows(rows_of(sieved_join(wide, narrow, "key", how)), rows_of(wide.join(narrow, "key", how)))
+
+
+def test_a_sieved_join_shuffles_hardly_a_row_without_a_partner(spark, monkeypatch):
+    sieve, shuffled = joins._sieve, []
+
+    def counting(*arguments):
+        passed, unmatched = sieve(*arguments)
+        shuffled.append(passed.count())
+        return passed, unmatched
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "_sieve", counting)
+    assert sieved_join(spark.range(200_000), spark.range(0, 200_000, 10), "id", "left_anti").count() == 180_000
+    assert 20_000 <= shuffled[0] < 22_000
+
+
+def test_rows_whose_block_of_the_filter_is_empty_have_no_partner(spark):
+    passed, unmatched = joins._sieve(spark.range(100), spark.range(1), "id", blocks=50, probes=3)
+    assert rows_of(passed) == [(0,)] and unmatched.count() == 99
+
+
 def test_components_of_a_chain_a_hub_and_random_links(spark):
     chance = random.Random(1)
     chain = chance.sample(range(40), 40)

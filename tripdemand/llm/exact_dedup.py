@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tripdemand.functions.columns import quoted, record
 from tripdemand.llm.batches import limit_batches, list_array, ragged_bytes
 from tripdemand.llm.bit_codes import golomb_decode, golomb_encode
-from tripdemand.llm.joins import salted_join, small_or_shuffled
+from tripdemand.llm.joins import salted_join, sieved_join
 from tripdemand.llm.rows import keep_rows, row_key, type_of
 from tripdemand.llm.storage import store
 from tripdemand.session import fixed_partitions
@@ -108,7 +108,7 @@ def _mark_suspects(texts: DataFrame, spare_bits: int) -> DataFrame:
 def _verified_groups(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """The groups of suspects whose bytes are equal, labelled by ``sha256``. Each task sends a text only once."""
     places = store(suspects.groupBy("row_key").agg(F.max("place").alias("place")), "suspects")
-    compared = texts.join(small_or_shuffled(places), "row_key").select(
+    compared = sieved_join(texts, places, "row_key").select(
         F.arrow_udf(_normalized, "binary")("text").alias("bytes"),
         record(id=F.col("row_key.id"), place=F.col("place")).alias("candidate"),
     )

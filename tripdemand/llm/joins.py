@@ -1,13 +1,16 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Joins that stay even when one key holds a large share of the rows, and that move few wide rows."""
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripdemand.functions.numbers import all_of
+from tripdemand.llm.storage import store
 from tripdemand.session import fixed_partitions
 from tripdemand.workspace import MAX_BROADCAST_ROWS
 
@@ -17,12 +20,57 @@ MAX_SALTED_KEYS = 20_000
 # Salts are hashed to partitions, so it takes several for each to load them evenly.
 SALTS_PER_PARTITION = 4
 
+# With ten bits a key, one row in a hundred passes a Bloom filter by chance.
+FILTER_BITS_PER_KEY = 10
+MAX_FILTER_BYTES = 64 << 20
+
+# The size of the bitmaps that Spark aggregates.
+_BLOCK_BITS = 32_768
+
 
 def small_or_shuffled(stored: DataFrame) -> DataFrame:
     """A narrow stored table as one side of a join: counted, and broadcast only if it is small."""
     return stored.hint("broadcast" if stored.count() <= MAX_BROADCAST_ROWS else "shuffle_merge")
 
 
+def sieved_join(wide: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, ``left_semi`` or ``left_anti`` join that leaves nearly all ``wide`` rows without a partner in place.
+
+    The narrow table ``stored``, whose key must be of the same type, is broadcast if it is small. Otherwise a Bloom
+    filter of its keys is, and only rows that pass it are shuffled and matched exactly. The filter has at most
+    ``MAX_FILTER_BYTES``, so it lets more through as it fills; with less than a bit a key, all rows are shuffled.
+    """
+    count = stored.count()
+    if count <= MAX_BROADCAST_ROWS:
+        return wide.join(stored.hint("broadcast"), key, how)
+    bits = min(count * FILTER_BITS_PER_KEY, MAX_FILTER_BYTES * 8)
+    if bits < count:
+        return wide.join(stored.hint("shuffle_merge"), key, how)
+
+    probes = round(math.log(2) * bits / count)
+    passed, unmatched = _sieve(wide, stored, key, math.ceil(bits / _BLOCK_BITS), probes)
+    joined = passed.join(stored.hint("shuffle_merge"), key, how)
+    return joined.unionByName(unmatched) if how == "left_anti" else joined
+
+
+def _sieve(rows: DataFrame, keys: DataFrame, key: str, blocks: int, probes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``keys``, and those that cannot. A key sets ``probes`` bits of one block."""
+    block = F.pmod(F.xxhash64(key), F.lit(blocks)).alias("_block")
+    places = [F.pmod(F.xxhash64(key, F.lit(probe)), F.lit(_BLOCK_BITS)) for probe in range(probes)]
+    # Bits are shuffled before they are aggregated, or every task would send a whole filter.
+    marks = keys.select(block, F.array(*places).alias("places")).repartition("_block")
+    bitmaps = marks.withColumn("place", F.explode("places")).groupBy("_block").agg(F.bitmap_construct_agg("place"))
+    bloom = F.broadcast(store(bitmaps.toDF("_block", "_bitmap"), "key-filter"))
+
+    def is_set(place: Column) -> Column:
+        byte = F.substring("_bitmap", F.shiftright(place, 3) + 1, 1)
+        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), place % 8) == 1
+
+    tested = rows.select("*", block).join(bloom, "_block", "left")
+    passes = F.col("_bitmap").isNotNull() & all_of(is_set(place.cast("int")) for place in places)
+    return tested.where(passes).drop(*bloom.columns), tested.where(~passes).drop(*bloom.columns)
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, key: str, *, sizes: DataFrame, spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripdemand.functions.columns import record
 from tripdemand.llm.batches import limit_batches, readable_text
 from tripdemand.llm.components import connected_components, merge_components
-from tripdemand.llm.joins import salted_join, small_or_shuffled
+from tripdemand.llm.joins import salted_join, sieved_join, small_or_shuffled
 from tripdemand.llm.rows import keep_rows, row_key
 from tripdemand.llm.shingles import Similarity, least_difference, parity_bitmap
 from tripdemand.llm.storage import Store, in_few_files, scratch_tables, store
@@ -219,7 +219,7 @@ class _Suspects:
         cls, nodes: DataFrame, entries: DataFrame, texts: DataFrame, similarity: Similarity, keep: Store
     ) -> _Suspects:
         listed = nodes.join(small_or_shuffled(keep(entries.select("node").distinct())), "node")
-        found = texts.join(small_or_shuffled(listed.select("first.row_key", "node")), "row_key")
+        found = sieved_join(texts, listed.select("first.row_key", "node"), "row_key")
         table = found.dropDuplicates(["node"]).join(listed, "node").select("node", "sketch", "text")
         return cls(keep(table), similarity, keep)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripdemand.functions.columns import quoted, record
-from tripdemand.llm.joins import small_or_shuffled
+from tripdemand.llm.joins import sieved_join
 from tripdemand.llm.storage import store
 
 
@@ -29,9 +29,9 @@ def keep_rows(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
     tallies = verdicts.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
     contested = store(tallies.where(~F.col("kept") | (F.col("copies") > 1)), "dropped-rows")
     rows = docs.select(key, whole_row(docs))
-    kept = rows.join(small_or_shuffled(contested), "row_key", "left_anti")
+    kept = sieved_join(rows, contested, "row_key", "left_anti")
 
     repeated = contested.where("kept")
     if not repeated.isEmpty():
-        kept = kept.union(rows.join(small_or_shuffled(repeated), "row_key", "left_semi").dropDuplicates(["row_key"]))
+        kept = kept.union(sieved_join(rows, repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
     return kept.select("row.*")
