@@ -47,7 +47,8 @@ def ingest_trips(spark: SparkSession, raw_path: str, output: str, rules: Cleanin
     added = {IS_CLEAN: is_clean(rules), MONTH: F.date_format(PICKUP_TIME, MONTH_FORMAT)}
     trips = reduce(DataFrame.union, labelled).withColumns(added)
 
-    trips.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(output)
+    with files.own_output(spark, output):
+        trips.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(output)
     stored = spark.read.schema(trips.schema).parquet(output)
 
     rows = dict(stored.groupBy(SOURCE).count().collect())

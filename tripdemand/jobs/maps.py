@@ -47,8 +47,10 @@ def export_frames(
     predictions = read_predictions(spark, predictions_path)
     shown = current_predictions(predictions) if latest_only else predictions
     index = frame_index(shown, entries_per_part)
-    demand_frames(shown, entries_per_part, index).write.mode("overwrite").json(f"{output}/frames")
-    index.orderBy("window_start").drop("window_start").write.mode("overwrite").json(f"{output}/timeline")
+    frames, timeline = f"{output}/frames", f"{output}/timeline"
+    with files.own_output(spark, frames), files.own_output(spark, timeline):
+        demand_frames(shown, entries_per_part, index).write.mode("overwrite").json(frames)
+        index.orderBy("window_start").drop("window_start").write.mode("overwrite").json(timeline)
 
 
 def read_frames(spark: SparkSession, export: str) -> DataFrame:

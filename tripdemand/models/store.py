@@ -22,7 +22,8 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str, **facts: An
 
     The file lies inside the model's folder, so it can never describe an earlier model.
     """
-    model.write().overwrite().save(path)
+    with files.own_output(spark, path):
+        model.write().overwrite().save(path)
     inputs = {"features": list(FEATURES), "unused_features": unused_features(model), "label": LABEL}
     files.write_json(spark, _metadata_path(path), {**facts, **inputs})
 

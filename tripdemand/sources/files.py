@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 _OBJECT_STORE_SCHEMES = ("cos", "gs", "oss", "s3", "s3a", "s3n", "wasb", "wasbs")
 
+# Marks a folder that this package has filled. Spark's readers skip such names.
+_OWNER_MARK = "_TRIPDEMAND"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -101,6 +104,24 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def own_output(spark: SparkSession, path: str) -> Iterator[str]:
+    """Guard a write that replaces a folder, so that a mistaken path cannot cost raw data or anyone else's files.
+
+    The folder must be new or empty, or hold an earlier result of this package or only an unfinished write.
+    """
+    system, location = _locate(spark, path)
+    mark, unfinished = (_locate(spark, f"{path}/{name}")[1] for name in (_OWNER_MARK, "_temporary"))
+    if system.exists(location) and not system.exists(mark):
+        if len(system.listStatus(location)) > int(system.exists(unfinished)):
+            raise FileExistsError(f"{path} holds files that tripdemand did not write; choose a new or empty folder")
+    try:
+        yield path
+    finally:
+        if system.exists(location):
+            system.createNewFile(mark)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document, such as settings or metadata."""
     system, location = _locate(spark, path)

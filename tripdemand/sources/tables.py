@@ -35,8 +35,9 @@ def stream_parquet(
 
 
 def overwrite(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` by ``rows`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    """Store ``rows`` as Parquet in place of any earlier result, never of other files, and return them as stored."""
+    with files.own_output(rows.sparkSession, path):
+        rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
