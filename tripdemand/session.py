@@ -34,8 +34,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def create_session(name: str) -> SparkSession:
-    """A configured session; master, memory and the checkpoint folder are left to ``spark-submit``."""
-    return configure(SparkSession.builder.appName(name).getOrCreate())
+    """A configured session without a web page; master, memory and the checkpoint folder are ``spark-submit``'s."""
+    return configure(SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate())
 
 
 def is_local(spark: SparkSession) -> bool:
