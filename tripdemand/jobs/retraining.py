@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripdemand.functions.accuracy import accuracy_metrics
 from tripdemand.models.dataset import model_frame
-from tripdemand.models.families import Params, TrainingSet, with_defaults
+from tripdemand.models.families import Params, TrainingSet, cached_bytes, fits_at_once, with_defaults
 from tripdemand.models.scoring import predict, spread_for
 from tripdemand.models.selection import METRICS
 from tripdemand.models.store import save_model
@@ -47,9 +47,11 @@ def backtest_retraining(
     frame = model_frame(read_features(spark, features_path))
     frame = frame.withColumn("window_date", F.to_date("window_start").cast("string"))
     days = {day for (day,) in frame.where(~_before(first)).select("window_date").distinct().collect()}
+    bounds = sorted({first, *days})
+    training_sets = run_concurrently(spark, lambda bound: TrainingSet.of(frame.where(_before(bound))), bounds)
 
-    def fit_and_measure(bound: str) -> list[tuple]:
-        training = TrainingSet.of(frame.where(_before(bound)))
+    def fit_and_measure(run: tuple[str, TrainingSet]) -> list[tuple]:
+        bound, training = run
         if not training.size:
             return []
         model = training.fit(family, params)
@@ -62,7 +64,9 @@ def backtest_retraining(
         frozen = [(day, FROZEN, training.size, *metrics) for day, *metrics in by_day if bound == first]
         return daily + frozen
 
-    rows = [row for found in run_concurrently(spark, fit_and_measure, sorted({first, *days})) for row in found]
+    runs = zip(bounds, training_sets, strict=True)
+    at_once = fits_at_once(spark, (cached_bytes(training.size, family, params) for training in training_sets))
+    rows = [row for found in run_concurrently(spark, fit_and_measure, runs, at_once) for row in found]
     log.info("Measured %s on %d dates from %s on; the models are in %s/models", family, len(days), first, output)
     return overwrite(literal_table(spark, sorted(rows), _RESULT), f"{output}/metrics")
 

@@ -20,6 +20,8 @@ from tripdemand.models.families import (
     Params,
     TrainingSet,
     build_estimator,
+    cached_bytes,
+    fits_at_once,
     with_defaults,
 )
 from tripdemand.models.scoring import predict, spread_for
@@ -75,15 +77,17 @@ def _fit_and_measure(family: str, params: Params, training: TrainingSet, measure
 def compare_models(splits: Splits, params: Mapping[str, Params] = DEFAULT_PARAMS) -> list[Candidate]:
     """Fit every family in ``params`` on the training rows and measure it there and on validation.
 
-    A tree ensemble leaves most cores idle between its many short jobs, so the families are fitted side by side.
+    A tree ensemble leaves most cores idle between its many short jobs, so the families are fitted side by side,
+    as far as memory allows.
     """
     for family, settings in params.items():
         build_estimator(family, settings)
-    training = TrainingSet.of(splits.train)
+    spark, training = splits.rows.sparkSession, TrainingSet.of(splits.train)
     return run_concurrently(
-        splits.rows.sparkSession,
+        spark,
         lambda family: _fit_and_measure(family, params[family], training, splits.train_validation),
         params,
+        fits_at_once(spark, (cached_bytes(training.size, family, settings) for family, settings in params.items())),
     )
 
 

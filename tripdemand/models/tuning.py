@@ -18,7 +18,15 @@ from pyspark.sql.types import BooleanType
 
 from tripdemand.functions.accuracy import accuracy_metrics
 from tripdemand.models.dataset import LABEL
-from tripdemand.models.families import EmptySplitError, Params, TrainingSet, build_estimator, with_defaults
+from tripdemand.models.families import (
+    EmptySplitError,
+    Params,
+    TrainingSet,
+    build_estimator,
+    cached_bytes,
+    fits_at_once,
+    with_defaults,
+)
 from tripdemand.models.scoring import predict
 from tripdemand.models.selection import error_order
 from tripdemand.operators.literals import literal_table
@@ -108,7 +116,10 @@ def cross_validate(
 
     # The costliest families come last in the grids. Starting with them leaves the short fits to fill the gaps.
     runs = list(product(reversed(settings), folds))
-    errors = dict(zip(runs, run_concurrently(spark, held_out_error, runs), strict=True))
+    needs = (
+        cached_bytes(training[fold].size, family, grids[family].trial_params(value)) for (family, value), fold in runs
+    )
+    errors = dict(zip(runs, run_concurrently(spark, held_out_error, runs, fits_at_once(spark, needs)), strict=True))
     return [
         Trial(
             family,
